@@ -1,6 +1,7 @@
 """Arithmetic in which a missing value stays missing."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ _EXPONENT_OFFSET = 1100
 
 def nan_to_null(value: Column) -> Column:
     """Treat NaN as missing. Spark would otherwise rank it above every number."""
-    return F.when(~F.isnan(value), value)
+    return F.nanvl(value, F.lit(None))
 
 
 def finite_or_null(value: Column) -> Column:
@@ -51,6 +52,12 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def stack_numbers(columns: Sequence[str]) -> Column:
+    """Generate one row per column, with its name and its value as a double. NaN becomes null."""
+    cells = [(F.lit(name), nan_to_null(F.col(name).cast("double"))) for name in columns]
+    return F.stack(F.lit(len(cells)), *(part for cell in cells for part in cell))
+
+
 def magnitude_bucket(value: Column, bits: int) -> Column:
     """Map doubles to ordered buckets, ``2 ** bits`` of them for each power of two.
 

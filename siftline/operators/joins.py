@@ -28,11 +28,11 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        self.fits_broadcast = _measure_bytes(self.table) <= MAX_BROADCAST_BYTES
+        self.size_bytes = _measure_bytes(self.table)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's other columns to ``rows``; they are null where no key matches."""
-        if self.fits_broadcast:
+        if self.size_bytes <= MAX_BROADCAST_BYTES:
             return left_join(rows, F.broadcast(self.table), self.keys)
         return self._attach_salted(rows)
 
@@ -40,7 +40,8 @@ class Lookup:
         key_hash = F.xxhash64(*self.keys)
         # The sketch reports at most 2 / HOT_KEY_SHARE hashes.
         hot_hashes = [hot.item for hot in heavy_hitters(rows, key_hash, HOT_KEY_SHARE).collect()]
-        salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+        tasks = shuffle_partitions(rows.sparkSession)
+        salts = F.when(key_hash.isin(hot_hashes), tasks).otherwise(1)
         # The input partition separates even identical rows, and a retried task repeats it.
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

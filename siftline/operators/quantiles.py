@@ -2,9 +2,9 @@
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here one scan
 reduces the rows to counts per value, which removes repeats before the shuffle. A group that still
-has too many values is then narrowed: ordered buckets are counted in parallel, and each run of
-buckets that holds no wanted rank is merged into a single value. That moves no wanted rank, so the
-result is exact, and no task ever sorts more than a bounded number of rows for one group.
+has too many values is then narrowed: ordered buckets are counted in parallel, and only the few
+buckets that hold a wanted rank are looked into. So the result is exact, and no task ever sorts
+more than a bounded number of rows for one group.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siftline.functions.numeric import magnitude_bucket, nan_to_null
+from siftline.functions.numeric import magnitude_bucket, stack_numbers
 from siftline.operators.joins import Lookup
-from siftline.workspace import checkpoint
+from siftline.workspace import scratch_table
 
 MEDIAN = (0.5,)
 OUTER_QUARTILES = (0.25, 0.75)
@@ -48,12 +48,9 @@ class Distribution:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
         """Count the values of ``columns`` in one scan. NaN counts as missing."""
-        numbers = {f"_{name}": name for name in columns}
-        cells = [part for alias, name in numbers.items() for part in (F.lit(name), F.col(alias))]
-        counts = checkpoint(
-            rows.withColumns({alias: F.col(name).cast("double") for alias, name in numbers.items()})
-            .select(*by, F.stack(F.lit(len(columns)), *cells).alias("column_name", "value"))
-            .groupBy(*by, "column_name", nan_to_null(F.col("value")).alias("value"))
+        counts = scratch_table(
+            rows.select(*by, stack_numbers(columns).alias("column_name", "value"))
+            .groupBy(*by, "column_name", "value")
             .agg(F.count("*").alias("weight"))
         )
         return cls(counts, tuple(columns), tuple(by), counts.count())
@@ -74,9 +71,12 @@ class Distribution:
         if not all(0 <= probability <= 1 for probability in probabilities):
             raise ValueError(f"probabilities must lie from 0 to 1: {probabilities}")
         keys = [*self.by, "column_name"]
-        counts = self.counts.where(F.col("value").isNotNull())
+        counts = self.counts.where(F.col("value").isNotNull()).withColumns(
+            {"skipped": F.lit(0).cast("bigint"), "total": F.lit(None).cast("bigint")}
+        )
         if self.max_rows > MAX_VALUES_PER_TASK:
-            counts = _narrow_crowded_groups(counts, keys, probabilities)
+            narrow = _narrow_crowded_groups if self.by else _narrow
+            counts = narrow(counts, keys, probabilities)
         return (
             _with_ranks(counts, keys)
             .groupBy(*keys)
@@ -97,13 +97,24 @@ def estimate_quantiles(
     return F.percentile_approx(column, list(probabilities), round(1 / rank_error))
 
 
+def _so_far(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _whole_group(keys: Sequence[str]) -> WindowSpec:
+    return _so_far(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``through``, the weight up to and including each value, and the group's ``total``."""
-    ordered = Window.partitionBy(*keys).orderBy("value")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Add ``through``, the group's weight up to and including each value, and its ``total``.
+
+    The rows of a narrowed group bring the total along, and the weight ``skipped`` below them.
+    """
     return counts.withColumns(
-        {"through": F.sum("weight").over(so_far), "total": F.sum("weight").over(everything)}
+        {
+            "through": F.col("skipped") + F.sum("weight").over(_so_far(keys)),
+            "total": F.coalesce("total", F.sum("weight").over(_whole_group(keys))),
+        }
     )
 
 
@@ -128,36 +139,36 @@ def _holds_rank(probability: float) -> Column:
 def _narrow_crowded_groups(
     counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]
 ) -> DataFrame:
-    """Return counts with the same quantiles in which every group suits one task."""
-    settled = []
+    """Narrow only the groups that need it, since there may be very many that do not."""
+    sizes = counts.groupBy(*keys).agg(F.count("*").alias("crowd"))
+    crowded = Lookup(sizes.where(F.col("crowd") > MAX_VALUES_PER_TASK), keys)
+    if crowded.size_bytes == 0:
+        return counts
+    sized, is_crowded = crowded.attach(counts), F.col("crowd").isNotNull()
+    narrowed = _narrow(sized.where(is_crowded).drop("crowd"), keys, probabilities)
+    return sized.where(~is_crowded).drop("crowd").unionByName(narrowed)
+
+
+def _narrow(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
+    """Keep the values in ever finer buckets around the wanted ranks, until few enough are left."""
+    stretch = [*keys, "skipped", "total"]
     for bits in _BUCKET_BITS:
-        sizes = counts.groupBy(*keys).agg(F.count("*").alias("crowd"))
-        crowded = Lookup(sizes.where(F.col("crowd") > MAX_VALUES_PER_TASK), keys)
-        if crowded.table.isEmpty():
-            break
-        sized = crowded.attach(counts)
-        settled.append(sized.where(F.col("crowd").isNull()).drop("crowd"))
-        counts = _narrow(sized.where(F.col("crowd").isNotNull()), keys, probabilities, bits)
-    return reduce(DataFrame.unionByName, settled, counts)
-
-
-def _narrow(
-    counts: DataFrame, keys: Sequence[str], probabilities: Sequence[float], bits: int
-) -> DataFrame:
-    """Keep the values of buckets that hold a wanted rank and merge each gap between them."""
-    merge = (F.min("value").alias("value"), F.sum("weight").alias("weight"))
-    bucketed = counts.withColumn("bucket", magnitude_bucket(F.col("value"), bits))
-    buckets = checkpoint(
-        _with_ranks(bucketed.groupBy(*keys, "bucket").agg(*merge), keys)
-        .withColumn("wanted", reduce(or_, map(_holds_rank, probabilities)))
-        .withColumn("gap", F.count_if("wanted").over(Window.partitionBy(*keys).orderBy("value")))
-    )
-    gaps = buckets.where(~F.col("wanted")).groupBy(*keys, "gap").agg(*merge).drop("gap")
-    wanted = Lookup(buckets.where("wanted").select(*keys, "bucket", "wanted"), [*keys, "bucket"])
-    kept = (
-        wanted.attach(bucketed)
-        .where("wanted")
-        .groupBy(*keys, "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    return checkpoint(kept.unionByName(gaps))
+        bucketed = counts.withColumn("bucket", magnitude_bucket(F.col("value"), bits))
+        buckets = bucketed.groupBy(*stretch, "bucket").agg(
+            F.min("value").alias("value"),
+            F.sum("weight").alias("weight"),
+            F.count("*").alias("size"),
+        )
+        wanted = _with_ranks(buckets, keys).where(reduce(or_, map(_holds_rank, probabilities)))
+        skipped = (F.col("through") - F.sum("weight").over(_so_far(keys))).alias("skipped")
+        left = F.sum("size").over(_whole_group(keys)).alias("left")
+        lookup = Lookup(wanted.select(*keys, "bucket", "total", skipped, left), [*keys, "bucket"])
+        counts = (
+            lookup.attach(bucketed.drop("skipped", "total"))
+            .where(F.col("total").isNotNull())
+            .select(*stretch, "value", "weight")
+        )
+        if lookup.table.where(F.col("left") > MAX_VALUES_PER_TASK).isEmpty():
+            return counts
+    # What still crowds now is a value that many pooled groups share.
+    return counts.groupBy(*stretch, "value").agg(F.sum("weight").alias("weight"))

@@ -221,9 +221,12 @@ def _error(location: Column, kind: str, message: str) -> Column:
     )
 
 
-def _with_outcome(read: DataFrame, keep: Sequence[str], record: Column, errors: Column) -> DataFrame:
-    inspected = read.select(*keep, record.alias("record"), errors.alias("errors"))
-    return with_column_once(inspected, "errors", F.array_compact("errors"))
+def _with_outcome(
+    read: DataFrame, keep: Sequence[str], record: Column, errors: Column
+) -> DataFrame:
+    # array_compact is interpreted together with its argument, so it gets only the finished array.
+    inspected = with_column_once(read.withColumn("record", record), "errors", errors)
+    return inspected.select(*keep, "record", F.array_compact("errors").alias("errors"))
 
 
 def _inspect_record(schema: Record, parent: Path) -> tuple[Column, Column]:

@@ -62,7 +62,9 @@ def explode_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
     """
     opened = open_envelopes(pages)
     if not with_text:
-        return opened.select("page_id", F.posexplode("elements").alias("idx", "element"))
+        # Before a plain posexplode, Catalyst would build the array twice more to test its size.
+        elements = F.posexplode_outer("elements").alias("idx", "element")
+        return opened.select("page_id", elements).where(F.col("idx").isNotNull())
     texts = F.from_json("body", f"{RECORDS_KEY} array<string>")[RECORDS_KEY]
     pairs = F.arrays_zip(F.col("elements").alias("element"), texts.alias("text"))
     element = F.col("pair.element")

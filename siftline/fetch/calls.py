@@ -91,7 +91,9 @@ class Caller:
         waited = self._policy.wait_before(attempt)
         try:
             return Outcome(True, attempt, _as_text(await self._make(call)), None, None, waited)
-        except Exception as failure:
+        except (Exception, asyncio.CancelledError) as failure:
+            if asyncio.current_task().cancelling():
+                raise
             if attempt == self._policy.max_attempts:
                 return Outcome(False, attempt, None, *_describe(failure, call), waited)
         if self._waits:
@@ -109,7 +111,7 @@ class Caller:
         return await asyncio.wait_for(asyncio.shield(running), call.timeout_s)
 
 
-def _describe(failure: Exception, call: Call) -> tuple[str, str]:
+def _describe(failure: BaseException, call: Call) -> tuple[str, str]:
     if isinstance(failure, TimeoutError):
         return "timeout", f"no answer within {call.timeout_s:g} s"
     kind = failure.kind if isinstance(failure, FetchError) else type(failure).__name__

@@ -40,11 +40,14 @@ class RecordedService(Service):
 
     def distribute(self, requests: DataFrame, key: str, tasks: int, attempts: int) -> DataFrame:
         reply = F.struct("call_no", "latency_ms", "http_status", "body").alias("_reply")
-        replies = self.replies.select(key, "call_no", reply).hint("merge")
-        call_numbers = F.sequence(F.col(PRIOR_CALLS) + 1, F.col(PRIOR_CALLS) + attempts)
+        replies = self.replies.select(F.col(key).alias("_key"), "call_no", reply).hint("merge")
+        first, last = F.col(PRIOR_CALLS) + 1, F.col(PRIOR_CALLS) + attempts
+        same_call = (F.col(key) == F.col("_key")) & (F.col("_call_no") == F.col("call_no"))
+        # The range is implied, but where it is the same for all keys it filters the scan.
+        in_range = F.col("call_no").between(first, last)
         return (
-            requests.withColumn("call_no", F.explode(call_numbers))
-            .join(replies, [key, "call_no"], "left")
+            requests.withColumn("_call_no", F.explode(F.sequence(first, last)))
+            .join(replies, same_call & in_range, "left")
             .repartition(tasks, key)
             .groupBy(*requests.columns)
             .agg(F.collect_list("_reply").alias(CONTEXT))

@@ -53,7 +53,8 @@ def parse_whole_number(text: Column) -> Column:
     whole = F.when(F.abs(rough) < _EXACT_DOUBLE_LIMIT, rough.try_cast("bigint")).when(
         exact == F.floor(exact), exact.try_cast("bigint")
     )
-    return F.coalesce(parse_integer(text), F.when(text.rlike(DECIMAL_TEXT) & is_whole(rough), whole))
+    readable = text.rlike(DECIMAL_TEXT) & is_whole(rough)
+    return F.coalesce(parse_integer(text), F.when(readable, whole))
 
 
 def parse_date(text: Column) -> Column:

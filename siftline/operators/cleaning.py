@@ -1,12 +1,13 @@
-"""Filling missing values and clipping outliers. No operator here drops a row."""
+"""Filling missing values, which are nulls, and clipping outliers. No row is ever dropped."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from siftline.functions.numeric import clip
 from siftline.functions.times import from_epoch_seconds, to_epoch_seconds
@@ -39,8 +40,9 @@ class NumericCleaner:
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> NumericCleaner:
-        """Scan ``columns``, in which missing values are null, grouped by ``by``."""
-        return cls(rows, Distribution.of(rows, columns, by))
+        """Scan ``columns``, which hold numbers or zone-less timestamps, grouped by ``by``."""
+        seconds = {name: to_epoch_seconds(F.col(name)) for name in columns if _is_time(rows, name)}
+        return cls(rows, Distribution.of(rows.withColumns(seconds), columns, by))
 
     def fill_group_medians(self, columns: Sequence[str] | None = None) -> NumericCleaner:
         """Fill missing values with their group's median. A null key belongs to no group."""
@@ -53,17 +55,14 @@ class NumericCleaner:
         medians = self.distribution.quantiles(MEDIAN).dropna(subset=by).groupBy(by).agg(*per_column)
         lookup = Lookup(medians, by)
         fills = {name: F.col(alias) for name, alias in aliases.items()}
-        rows = lookup.attach(self.rows).withColumns(
-            {name: F.coalesce(name, fill) for name, fill in fills.items()}
-        )
-        return NumericCleaner(rows.drop(*aliases.values()), self.distribution.filled(fills, lookup))
+        rows = _fill(lookup.attach(self.rows), fills).drop(*aliases.values())
+        return NumericCleaner(rows, self.distribution.filled(fills, lookup))
 
     def fill_overall_medians(self) -> NumericCleaner:
         """Fill missing values with the median of the whole column, as filled so far."""
         medians = self.distribution.overall(MEDIAN)
         fills = {name: F.lit(median) for name, (median,) in medians.items()}
-        rows = self.rows.withColumns({name: F.coalesce(name, fill) for name, fill in fills.items()})
-        return NumericCleaner(rows, self.distribution.filled(fills))
+        return NumericCleaner(_fill(self.rows, fills), self.distribution.filled(fills))
 
     def winsorize(
         self, columns: Sequence[str] | None = None, width: float = FENCE_WIDTH
@@ -81,10 +80,7 @@ def impute_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -
 
 def impute_median_time(rows: DataFrame, column: str) -> DataFrame:
     """Fill missing zone-less timestamps with the median one, which may lie between two."""
-    seconds = rows.withColumn("_seconds", to_epoch_seconds(F.col(column)))
-    filled = NumericCleaner.of(seconds, ["_seconds"]).fill_overall_medians().rows
-    moment = F.coalesce(column, from_epoch_seconds(F.col("_seconds")))
-    return filled.withColumn(column, moment).drop("_seconds")
+    return NumericCleaner.of(rows, [column]).fill_overall_medians().rows
 
 
 def repair_nonpositive(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -116,3 +112,16 @@ def clip_to_fences(rows: DataFrame, quartiles: Quartiles, width: float = FENCE_W
             for name, (q1, q3) in quartiles.items()
         }
     )
+
+
+def _is_time(rows: DataFrame, column: str) -> bool:
+    return isinstance(rows.schema[column].dataType, TimestampNTZType)
+
+
+def _fill(rows: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
+    return rows.withColumns(
+        {
+            name: F.coalesce(name, from_epoch_seconds(number) if _is_time(rows, name) else number)
+            for name, number in numbers.items()
+        }
+    )

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from siftline.workspace import shuffle_partitions
+
 TOTAL = "total"
 
 # The sketch errs by at most 3.5 / counters of all rows, so this keeps it below a fifth of a share.
@@ -57,14 +59,16 @@ def heavy_hitters(rows: DataFrame, item: Column, share: float) -> DataFrame:
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    sketch = F.call_function(
-        "approx_top_k",
-        item,
-        F.lit(math.ceil(2 / share)),
-        F.lit(math.ceil(_COUNTERS_PER_SHARE / share)),
-    )
+    # The tasks' sketches are merged in two steps, so that no single task has to read them all.
+    shard = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
+    sketch = f"approx_top_k_accumulate(item, {math.ceil(_COUNTERS_PER_SHARE / share)})"
+    candidates = f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(2 / share)})"
     return (
-        rows.agg(sketch.alias("candidates"), F.count("*").alias("total"))
+        rows.select(item.alias("item"), shard.alias("shard"))
+        .groupBy("shard")
+        .agg(F.expr(sketch).alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit(True))
+        .agg(F.expr(candidates).alias("candidates"), F.sum("n").alias("total"))
         .select(F.inline("candidates").alias("item", "est_cnt"), "total")
         .where(F.col("est_cnt") >= 0.75 * share * F.col("total"))
     )

@@ -16,6 +16,6 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a few, heavy rows. Input that is split enough is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
     return rows.repartition(cores, unique_key)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -10,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siftline.errors import TooManyValuesError
+from siftline.operators.joins import Lookup
+from siftline.operators.ranking import number_rows
 from siftline.workspace import checkpoint
 
 MAX_HEADINGS_SETTING = "spark.sql.pivotMaxValues"
@@ -17,57 +18,61 @@ MAX_HEADINGS_SETTING = "spark.sql.pivotMaxValues"
 
 @dataclass(frozen=True)
 class CrossTab:
-    """Sums by two keys. ``matrix`` has one array of ``cells`` per row key, one cell per heading."""
+    """The non-empty ``sums`` by two keys, and the second key's values as numbered ``headings``."""
 
-    matrix: DataFrame
+    sums: DataFrame
+    headings: DataFrame
     row_key: str
     column_key: str
-    headings: list[str]
 
     @classmethod
     def of(cls, rows: DataFrame, row_key: str, column_key: str, value: str) -> CrossTab:
-        """Sum ``value`` by both keys, leaving out rows in which either is null.
-
-        The values of the text column ``column_key`` become headings. As with Spark's ``pivot``,
-        more than ``spark.sql.pivotMaxValues`` of them are an error.
-        """
+        """Sum ``value`` by both keys in one scan, leaving out rows in which either is null."""
         sums = checkpoint(
             rows.dropna(subset=[row_key, column_key])
             .groupBy(row_key, column_key)
-            .agg(F.sum(value).alias("cell"))
-        )
-        limit = int(rows.sparkSession.conf.get(MAX_HEADINGS_SETTING))
-        headings = sorted(row[0] for row in sums.select(column_key).distinct().take(limit + 1))
-        if len(headings) > limit:
-            raise TooManyValuesError(
-                f"{column_key} has more than {limit} values; raise {MAX_HEADINGS_SETTING}"
-            )
-        present = F.map_from_entries(F.collect_list(F.struct(column_key, "cell")))
-        matrix = (
-            sums.groupBy(row_key)
-            .agg(present.alias("present"))
-            .withColumn("headings", F.from_json(F.lit(json.dumps(headings)), "array<string>"))
-            .withColumn(
-                "cells",
-                F.transform("headings", lambda key: F.coalesce(F.col("present")[key], F.lit(0))),
-            )
+            .agg(F.sum(value).alias("_sum"))
         )
-        return cls(matrix.drop("present"), row_key, column_key, headings)
+        headings = number_rows(sums.select(column_key).distinct(), [column_key], "_column_no")
+        return cls(sums, headings, row_key, column_key)
 
     def long(self, value_name: str) -> DataFrame:
-        """Return one row per cell."""
-        cells = F.inline(F.arrays_zip("headings", "cells")).alias(self.column_key, value_name)
-        return self.matrix.select(self.row_key, cells)
+        """Return one row per cell, for any number of rows and headings."""
+        column_numbers = F.sequence(F.lit(1), F.lit(self.headings.count()))
+        blank = (
+            self.sums.select(self.row_key)
+            .distinct()
+            .withColumn("_column_no", F.explode(column_numbers))
+        )
+        keys = [self.row_key, self.column_key]
+        return (
+            Lookup(self.headings, ["_column_no"])
+            .attach(blank)
+            .join(self.sums, keys, "left")
+            .select(*keys, F.zeroifnull("_sum").alias(value_name))
+        )
 
     def wide(self) -> DataFrame:
         """Return one row per row key and one column per heading.
 
-        Spark's column names ignore case, so a heading that would clash with an earlier one gets a
-        number: ``Toys``, ``toys (2)``.
+        As with Spark's ``pivot``, more than ``spark.sql.pivotMaxValues`` headings are an error.
+        Column names ignore case, so a heading that would clash with an earlier one gets a number:
+        ``Toys``, ``toys (2)``.
         """
-        names = _distinct_names([self.row_key, *self.headings])[1:]
-        cells = (F.col("cells")[index].alias(name) for index, name in enumerate(names))
-        return self.matrix.select(self.row_key, *cells)
+        limit = int(self.sums.sparkSession.conf.get(MAX_HEADINGS_SETTING))
+        headings = sorted(self.headings.select("_column_no", self.column_key).take(limit + 1))
+        if len(headings) > limit:
+            raise TooManyValuesError(
+                f"{self.column_key} has more than {limit} values; raise {MAX_HEADINGS_SETTING}"
+            )
+        matrix = (
+            self.sums.join(F.broadcast(self.headings), self.column_key)
+            .groupBy(self.row_key)
+            .pivot("_column_no", [number for number, _ in headings])
+            .agg(F.first("_sum"))
+        )
+        names = _distinct_names([self.row_key, *(str(heading) for _, heading in headings)])
+        return matrix.fillna(0, matrix.columns[1:]).toDF(*names)
 
 
 def _distinct_names(wishes: Iterable[str]) -> list[str]:

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -79,6 +77,7 @@ class Distribution:
             counts = narrow(counts, keys, probabilities)
         return (
             _with_ranks(counts, keys)
+            .where(_holds_a_rank(probabilities))
             .groupBy(*keys)
             .agg(F.array(*map(_interpolate, probabilities)).alias("quantiles"))
         )
@@ -118,22 +117,24 @@ def _with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _position(probability: float) -> Column:
-    return (F.col("total") - 1) * float(probability)
+def _position(probability: float) -> str:
+    return f"((total - 1) * {float(probability)!r}D)"
 
 
 def _interpolate(probability: float) -> Column:
     position = _position(probability)
-    below = F.min(F.when(F.col("through") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("through") > F.ceil(position), F.col("value")))
-    fraction = F.first(position % 1)
-    return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)
+    below = f"min(value) FILTER (WHERE through > floor({position}))"
+    above = f"min(value) FILTER (WHERE through > ceil({position}))"
+    fraction = f"first({position} % 1)"
+    between = f"{below} * (1 - {fraction}) + {above} * {fraction}"
+    return F.expr(f"if({below} = {above}, {below}, {between})")
 
 
-def _holds_rank(probability: float) -> Column:
-    position = _position(probability)
-    first_rank = F.col("through") - F.col("weight")
-    return (first_rank <= F.ceil(position)) & (F.col("through") > F.floor(position))
+def _holds_a_rank(probabilities: Sequence[float]) -> str:
+    return " OR ".join(
+        f"(through > floor({position}) AND through - weight <= ceil({position}))"
+        for position in map(_position, probabilities)
+    )
 
 
 def _narrow_crowded_groups(
@@ -159,7 +160,7 @@ def _narrow(counts: DataFrame, keys: Sequence[str], probabilities: Sequence[floa
             F.sum("weight").alias("weight"),
             F.count("*").alias("size"),
         )
-        wanted = _with_ranks(buckets, keys).where(reduce(or_, map(_holds_rank, probabilities)))
+        wanted = _with_ranks(buckets, keys).where(_holds_a_rank(probabilities))
         skipped = (F.col("through") - F.sum("weight").over(_so_far(keys))).alias("skipped")
         left = F.sum("size").over(_whole_group(keys)).alias("left")
         lookup = Lookup(wanted.select(*keys, "bucket", "total", skipped, left), [*keys, "bucket"])

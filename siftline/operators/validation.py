@@ -246,7 +246,8 @@ def _inspect_field(field: Field, path: Path) -> tuple[Column, Column]:
         value, failure = _apply_rules(typed, failure, field.rules, location)
         return value, F.array(failure)
     if isinstance(field.type, Record):
-        value, inner_errors = _inspect_record(field.type, path)
+        members, inner_errors = _inspect_record(field.type, path)
+        value = F.when(typed, members)
     else:
         value, inner_errors = _inspect_items(typed, field.type.item, field.rules, location)
     return value, F.when(typed.isNull(), F.array(failure)).otherwise(inner_errors)

@@ -81,6 +81,11 @@ def convert_events(
     return save_parquet(read_events(spark, event_dir, **layout), f"{output_dir}/events")
 
 
+def event_summary_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise the stored events per event type with the SQL form of the query."""
+    return spark.sql(SUMMARY_QUERY, events=SHOP_EVENTS.load(spark, data_dir))
+
+
 def event_summary_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and average the positive amounts per user and event type."""
     return summarize_amounts(SHOP_EVENTS.load(spark, data_dir), "user_id", "event_type")

@@ -10,6 +10,11 @@ money_events AS (
     SELECT * REPLACE (nullif(event_type, '') AS event_type) FROM known_events WHERE amount > 0
 )"""
 
+SUMMARY_BY_TYPE = f"""
+WITH {MONEY_EVENTS}
+SELECT event_type, count(*) AS cnt, avg(amount) AS avg_amount FROM money_events GROUP BY ALL
+"""
+
 SUMMARY_BY_USER = f"""
 WITH {MONEY_EVENTS}
 SELECT user_id, event_type, count(*) AS cnt, avg(amount) AS avg_amount

@@ -11,7 +11,8 @@ def decimal(text: str) -> str:
     """Read decimal text as a finite double."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"try_cast(trim({text}) AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    readable = f"regexp_full_match({text}, '{pattern}') AND isfinite({value})"
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
 def whole(text: str) -> str:

@@ -28,7 +28,7 @@ def read_logs(
     """Read CSV logs. Without a ``line_no`` column, lines are numbered in the order read."""
     logs = read_text_csv(spark, log_dir, ["ip", "path", "status", time_column], **layout)
     numbered = "line_no" in logs.columns
-    line_no = F.col("line_no").cast("bigint") if numbered else F.monotonically_increasing_id()
+    line_no = F.col("line_no").try_cast("bigint") if numbered else F.monotonically_increasing_id()
     return logs.withColumns({"line_no": line_no, "ts": F.col(time_column)})
 
 

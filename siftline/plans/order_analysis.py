@@ -1,6 +1,7 @@
 """Analysing the cleaned order export by category, region and manager."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,11 @@ from siftline.plans.order_cleaning import (
     fill_region,
     normalize_types,
     type_orders,
-    value_orders,
 )
 from siftline.sources.csv_files import read_text_csv
 from siftline.sources.sinks import save_parquet, save_tables
 from siftline.sources.tables import ORDER_EXPORT, ORDER_FEED, REGION_MANAGERS
-from siftline.workspace import scratch_table
+from siftline.workspace import run_together, scratch_table
 
 HIGH_VALUE_AMOUNT = 1_000_000
 
@@ -115,11 +115,18 @@ def run_sales_analysis(
     orders = attach_managers(with_high_value_flag(clean_orders(typed)), managers)
     enforce(check_orders(orders, "cleaned", typed, complete=["region", "unit_price"]))
     orders = save_parquet(orders, f"{output_dir}/orders")
-    cross_tab = cross_tabulate(orders)
+    profile, categories, cross_tab = run_together(
+        spark,
+        [
+            partial(profile_table, typed.select(*ORDER_COLUMNS)),
+            partial(summarize_categories, orders),
+            partial(cross_tabulate, orders),
+        ],
+    )
     summaries = {
-        "profile": profile_table(typed.select(*ORDER_COLUMNS)),
+        "profile": profile,
         "cleaning_audit": audit_cleaning(typed, orders),
-        "category_summary": summarize_categories(orders),
+        "category_summary": categories,
         "region_category": cross_tab.long("total_amount"),
         "region_category_wide": cross_tab.wide(),
         "control": control_figures(typed, orders),
@@ -131,8 +138,8 @@ def _count_missing() -> Column:
     return F.count_if(F.col("region").isNull()) + F.count_if(F.col("unit_price").isNull())
 
 
-def _valued(spark: SparkSession, data_dir: str) -> DataFrame:
-    return value_orders(normalize_types(spark, data_dir))
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean_orders(normalize_types(spark, data_dir).drop("order_date"))
 
 
 def head_rows(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
@@ -147,23 +154,22 @@ def order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what cleaning does to the missing and the largest values."""
-    typed = normalize_types(spark, data_dir)
-    return audit_cleaning(typed, value_orders(typed))
+    return audit_cleaning(normalize_types(spark, data_dir), _cleaned(spark, data_dir))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the cleaned amounts per category."""
-    return summarize_categories(_valued(spark, data_dir))
+    return summarize_categories(_cleaned(spark, data_dir))
 
 
 def region_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cleaned amount of every region in every category, one row per cell."""
-    return cross_tabulate(_valued(spark, data_dir)).long("total_amount")
+    return cross_tabulate(_cleaned(spark, data_dir)).long("total_amount")
 
 
 def region_category_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the cleaned amounts with one row per region and one column per category."""
-    return cross_tabulate(_valued(spark, data_dir)).wide()
+    return cross_tabulate(_cleaned(spark, data_dir)).wide()
 
 
 def flag_high_value(
@@ -172,13 +178,13 @@ def flag_high_value(
     """Flag the high-value orders, and show what one region's amounts would be if scaled."""
     amount = F.col("amount")
     scaled = F.when(F.col("region") == scaled_region, amount * factor).otherwise(amount)
-    flagged = with_high_value_flag(_valued(spark, data_dir))
+    flagged = with_high_value_flag(_cleaned(spark, data_dir))
     return flagged.select("row_no", "region", "amount", "flag", scaled.alias("scaled_amount"))
 
 
 def manager_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every cleaned order its regional manager, and fail if that changed the row count."""
-    orders = attach_managers(_valued(spark, data_dir), REGION_MANAGERS.load(spark, data_dir))
+    orders = attach_managers(_cleaned(spark, data_dir), REGION_MANAGERS.load(spark, data_dir))
     enforce(count_violations(orders, "lookup", {}, same_size_as=ORDER_EXPORT.load(spark, data_dir)))
     return orders.select("row_no", "order_id", "region", "amount", "manager")
 
@@ -198,7 +204,7 @@ def manager_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report order count, total, mean and best category per manager, the unassigned included."""
     measures = {"n_rows": F.count("*"), "n_amounts": F.count("amount"), "amount": F.sum("amount")}
     cells = (
-        _valued(spark, data_dir)
+        _cleaned(spark, data_dir)
         .groupBy("region", "category")
         .agg(*(measure.alias(name) for name, measure in measures.items()))
     )

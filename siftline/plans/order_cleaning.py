@@ -79,15 +79,17 @@ def net_amount() -> Column:
     return round_half_even(F.col("quantity") * F.col("unit_price") * (1 - F.col("discount")))
 
 
-def value_orders(typed: DataFrame) -> DataFrame:
-    """Fill missing regions and numbers, clip outliers and add the net ``amount``.
+def clean_orders(typed: DataFrame) -> DataFrame:
+    """Fill what is missing, clip outliers and add the net ``amount``, keeping every row.
 
     Numbers take their category's median, or else the overall one. Negative prices count towards
-    the medians and quartiles and are raised to zero only afterwards.
+    the medians and quartiles and are raised to zero only afterwards. Dates take the overall
+    median; a caller who has no use for them can leave that column out.
     """
+    dates = [name for name in typed.columns if name == "order_date"]
     return (
-        NumericCleaner.of(fill_region(typed), NUMERIC_COLUMNS, by=["category"])
-        .fill_group_medians()
+        NumericCleaner.of(fill_region(typed), [*NUMERIC_COLUMNS, *dates], by=["category"])
+        .fill_group_medians(NUMERIC_COLUMNS)
         .fill_overall_medians()
         .winsorize(CLIPPED_COLUMNS)
         .transform(floor_price)
@@ -95,11 +97,6 @@ def value_orders(typed: DataFrame) -> DataFrame:
     )
 
 
-def clean_orders(typed: DataFrame) -> DataFrame:
-    """Give undated orders the median date, and value all orders. Every row is kept."""
-    return value_orders(impute_median_time(typed, "order_date"))
-
-
 def check_orders(
     orders: DataFrame, stage: str, export: DataFrame, complete: Sequence[str] = ()
 ) -> DataFrame:
@@ -164,10 +161,10 @@ def cap_outliers_integer(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_invariants(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Check the orders before and after cleaning. With ``strict``, any violation is an error."""
     export = ORDER_EXPORT.load(spark, data_dir)
-    typed = type_orders(export)
+    typed = type_orders(export).drop("order_date")
     complete = ["region", "category", "quantity", "unit_price"]
     checks = check_orders(typed, "typed", export, complete).union(
-        check_orders(value_orders(typed), "cleaned", export, complete)
+        check_orders(clean_orders(typed), "cleaned", export, complete)
     )
     if strict:
         enforce(checks)

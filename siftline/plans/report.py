@@ -166,6 +166,21 @@ def publish_report(
     return snapshots.read([run_no])
 
 
+def try_publish_report(
+    orders: DataFrame,
+    output_dir: str,
+    settings: ReportSettings = ReportSettings(),
+    run_no: int | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Like ``publish_report``, but a refusal is logged and gives no rows."""
+    try:
+        return publish_report(orders, output_dir, settings, run_no, as_of)
+    except ReportRefusedError as refusal:
+        logger.warning("no sales report for run %s: %s", run_no, refusal)
+        return snapshot_table(orders.sparkSession, output_dir).read([])
+
+
 def run_sales_report(
     spark: SparkSession,
     input_dir: str,
@@ -184,10 +199,7 @@ def publish_after_each_delivery(
     """Publish the report as of each ``delivered_on`` that has no snapshot yet; return them all."""
     for (day,) in sorted(feed.select("delivered_on").distinct().collect()):
         delivered = feed.where(F.col("delivered_on") <= day)
-        try:
-            publish_report(delivered, output_dir, settings, batch_of_day(day), as_of=day)
-        except ReportRefusedError as refusal:
-            logger.warning("no sales report as of %s: %s", day, refusal)
+        try_publish_report(delivered, output_dir, settings, batch_of_day(day), as_of=day)
     return snapshot_table(feed.sparkSession, output_dir).read()
 
 
@@ -213,6 +225,15 @@ def daily_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_report_display(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the report of the stored feed and return its figures as a reader sees them."""
+    output_dir = output_dir or scratch_path(spark, "report")
+    snapshot = try_publish_report(ORDER_FEED.load(spark, data_dir), output_dir)
+    return snapshot.select("title", "place", "category", *(f"{n}_text" for n in DISPLAY_DECIMALS))
+
+
 def sales_report_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

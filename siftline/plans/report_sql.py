@@ -54,3 +54,14 @@ GROUP BY order_date
 """
 
 HISTORY_WITHOUT_STAMPS = f"WITH {REPORT_RUNS} SELECT * FROM snapshots"
+
+DISPLAYED_REPORT = f"""
+WITH {REPORT_RUNS}
+SELECT 'Daily sales report' AS title, place, category,
+    format('{{:,.1f}}', category_amount) AS category_amount_text,
+    format('{{:,}}', total_amount::BIGINT) AS total_amount_text,
+    format('{{:,}}', order_count) AS order_count_text,
+    format('{{:,.1f}}', avg_order_amount) AS avg_order_amount_text
+FROM snapshots
+WHERE as_of = (SELECT max(delivered_on) FROM order_feed)
+"""

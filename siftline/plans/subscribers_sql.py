@@ -33,7 +33,8 @@ typed AS (SELECT {TYPED_FEATURES}, {whole("churn")} AS churn FROM subscribers),
 labelled AS (SELECT * FROM typed WHERE churn IN (0, 1)),
 numeric_features AS (SELECT unnest({list(NUMERIC)}) AS feature),
 categorical_features AS (
-    SELECT unnest(['gender', 'contract', 'payment_method']) AS feature, unnest([1, 2, 3]) AS position
+    SELECT unnest(['gender', 'contract', 'payment_method']) AS feature,
+        unnest([1, 2, 3]) AS position
 ),
 numbers AS (
     SELECT churn, unnest({list(NUMERIC)}) AS feature,

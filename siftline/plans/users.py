@@ -32,10 +32,10 @@ from siftline.operators.validation import (
     validate_json,
 )
 from siftline.sources.json_documents import (
-    explode_elements,
-    open_envelopes,
+    is_record,
     read_json_documents,
     require_usable,
+    unpack_pages,
     unusable_pages,
 )
 from siftline.sources.sinks import save_tables
@@ -92,23 +92,23 @@ class ValidatedUsers:
         )
 
 
-def validate_pages(pages: DataFrame, schema: Record = USER, with_text: bool = False) -> DataFrame:
+def validate_pages(pages: DataFrame, schema: Record = USER) -> DataFrame:
     """Return the position, typed ``record`` and ``errors`` of every usable page's records."""
-    return validate_json(explode_elements(pages, with_text), "element", schema)
+    records = unpack_pages(pages).where(is_record()).select(*POSITION, "element")
+    return validate_json(records, "element", schema)
 
 
 def sort_out_pages(pages: DataFrame, schema: Record = USER) -> ValidatedUsers:
-    """Split responses into typed users, rejected records and unusable pages."""
-    pages = spread(pages, "page_id")
+    """Split responses into typed users, rejected records and unusable pages, in one pass."""
+    unpacked = unpack_pages(spread(pages, "page_id"), with_text=True)
+    rejected_text = F.when(~is_valid(), F.col("record_json"))
     validated = checkpoint(
-        validate_pages(pages, schema, with_text=True).withColumn(
-            "record_json", F.when(~is_valid(), F.col("record_json"))
-        )
+        validate_json(unpacked, "element", schema).withColumn("record_json", rejected_text)
     )
     return ValidatedUsers(
         users=valid_records(validated, *POSITION),
-        quarantine=rejected_records(validated, *POSITION, "record_json"),
-        unusable_pages=unusable_pages(pages),
+        quarantine=rejected_records(validated.where(is_record()), *POSITION, "record_json"),
+        unusable_pages=unusable_pages(validated),
     )
 
 
@@ -130,7 +130,8 @@ def run_user_validation(
 def describe_elements(pages: DataFrame) -> DataFrame:
     """Return the position, JSON type, number of keys and text of every usable page's records."""
     members = F.col("element").try_cast("map<string, variant>")
-    return explode_elements(pages, with_text=True).select(
+    records = unpack_pages(pages, with_text=True).where(is_record())
+    return records.select(
         *POSITION,
         json_type(F.col("element")).alias("json_type"),
         F.array_size(F.map_keys(members)).alias("n_keys"),
@@ -148,9 +149,10 @@ def validate_users(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store_validated(USER_PAGES.load(spark, data_dir), output_dir).verdicts()
 
 
-def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records of the responses as they came, before any validation."""
-    return describe_elements(_pages(spark, data_dir))
+def scan_json_envelope(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """List the responses' records as they came. With ``strict``, an unusable page is an error."""
+    pages = _pages(spark, data_dir)
+    return describe_elements(require_usable(pages) if strict else pages)
 
 
 def valid_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,12 +169,9 @@ def user_validation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each response's verdict and its numbers of valid and invalid records."""
-    elements = open_envelopes(_pages(spark, data_dir)).select(
-        "page_id", "verdict", F.posexplode_outer("elements").alias("idx", "element")
-    )
     n_records, n_valid = F.count("idx"), F.count_if(is_valid())
     return (
-        validate_json(elements, "element", USER)
+        validate_json(unpack_pages(_pages(spark, data_dir)), "element", USER)
         .groupBy("page_id", "verdict")
         .agg(
             n_records.alias("n_records"),

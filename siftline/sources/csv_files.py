@@ -1,5 +1,6 @@
 """Headed UTF-8 CSV files, read by column name and written so that they read back unchanged."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -25,6 +26,8 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def read_text_csv(
     spark: SparkSession,
@@ -43,10 +46,11 @@ def read_text_csv(
     at the price of an extra pass; without it, such a file fails the job.
     """
     options = {**READ_OPTIONS, "multiLine": not single_line}
-    layouts = _files_by_header(spark, path) if mixed_headers else [path]
-    parts = [spark.read.options(**options).csv(files) for files in layouts]
-    for part in parts:
-        require_columns(part.columns, required)
+    parts = []
+    for files in _files_by_header(spark, path) if mixed_headers else [path]:
+        header = spark.read.options(**_DIALECT).csv(files).schema
+        require_columns(header.names, required)
+        parts.append(spark.read.schema(header).options(**options).csv(files))
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
@@ -84,5 +88,5 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     )
     groups: dict[int, list[str]] = {}
     for file, header in sorted(layouts.collect()):
-        groups.setdefault(header, []).append(file)
+        groups.setdefault(header, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", file))
     return list(groups.values()) or [[path]]

@@ -3,7 +3,7 @@
 The functions take a table with the columns ``page_id`` and ``body``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import DataError
@@ -20,59 +20,62 @@ def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).withColumnsRenamed({"file_id": "page_id", "text": "body"})
 
 
-def open_envelopes(pages: DataFrame) -> DataFrame:
-    """Add each page's ``elements``, an array of variants, and its ``verdict``.
+def unpack_pages(pages: DataFrame, with_text: bool = False) -> DataFrame:
+    """Return one row per record, and one with a null ``idx`` for each page without records.
 
-    The verdict is ``ok``, or why there are no elements: ``not_json``, ``not_object`` or
-    ``no_results``.
+    The columns are ``page_id``, the page's ``verdict``, ``idx`` from 0, the variant ``element``,
+    and ``unusable_page``, a struct of the input row unless the verdict is ``ok``. The other
+    verdicts are ``not_json``, ``not_object`` and ``no_results``.
+
+    ``with_text`` adds ``record_json``. That takes a second parse, because a variant would print
+    ``1.0`` as ``1`` and so hide the very reason for which a record is rejected.
     """
-    document = F.col("_document")
-    verdict = (
-        F.when(document.isNull(), "not_json")
-        .when(~is_object(document), "not_object")
-        .when(F.col("elements").isNull(), "no_results")
-        .otherwise(USABLE)
+    page = ("page_id", "verdict", "unusable_page")
+    opened = _open_envelopes(pages)
+    if not with_text:
+        return opened.select(*page, F.posexplode_outer("elements").alias("idx", "element"))
+    texts = F.from_json("body", f"{RECORDS_KEY} array<string>")[RECORDS_KEY]
+    pairs = F.arrays_zip(F.col("elements").alias("element"), texts.alias("text"))
+    element = F.col("pair.element")
+    # from_json gives a string element without its quotes, and a null element as no text at all.
+    needs_printing = ~is_object(element) & (
+        F.is_variant_null(element) | as_string(element).isNotNull()
     )
-    return (
-        with_column_once(pages, "_document", parse_strictly(F.col("body")))
-        .withColumn("elements", as_array(member(document, RECORDS_KEY)))
-        .withColumn("verdict", verdict)
-        .drop("_document")
+    text = F.when(needs_printing, F.to_json(element)).otherwise(F.col("pair.text"))
+    return opened.select(*page, F.posexplode_outer(pairs).alias("idx", "pair")).select(
+        *page, "idx", element, text.alias("record_json")
     )
 
 
-def unusable_pages(pages: DataFrame) -> DataFrame:
-    """Return the pages that hold no array of records, each with its ``verdict``."""
-    return open_envelopes(pages).where(F.col("verdict") != USABLE).drop("elements")
+def is_record() -> Column:
+    """Tell whether a row of ``unpack_pages`` stands for a record."""
+    return F.col("idx").isNotNull()
+
+
+def unusable_pages(unpacked: DataFrame) -> DataFrame:
+    """Return, of unpacked pages, those that hold no array of records, with their ``verdict``."""
+    return unpacked.where(F.col("verdict") != USABLE).select("unusable_page.*", "verdict")
 
 
 def require_usable(pages: DataFrame) -> DataFrame:
     """Return ``pages``, or raise ``DataError`` naming one that is unusable."""
-    example = unusable_pages(pages).drop("body").first()
+    example = unusable_pages(_open_envelopes(pages)).drop("body").first()
     if example is not None:
         raise DataError(f"unusable JSON document: {example.asDict()}")
     return pages
 
 
-def explode_elements(pages: DataFrame, with_text: bool = False) -> DataFrame:
-    """Return ``page_id``, ``idx`` from 0 and the variant ``element`` of each usable page's records.
-
-    ``with_text`` adds ``record_json``. That takes a second parse, because a variant would print
-    ``1.0`` as ``1`` and so hide the very reason for which a record is rejected.
-    """
-    opened = open_envelopes(pages)
-    if not with_text:
-        # Before a plain posexplode, Catalyst would build the array twice more to test its size.
-        elements = F.posexplode_outer("elements").alias("idx", "element")
-        return opened.select("page_id", elements).where(F.col("idx").isNotNull())
-    texts = F.from_json("body", f"{RECORDS_KEY} array<string>")[RECORDS_KEY]
-    pairs = F.arrays_zip(F.col("elements").alias("element"), texts.alias("text"))
-    element = F.col("pair.element")
-    # from_json gives a string element without its quotes, and a null element as no text at all.
-    needs_printing = ~is_object(element) & (
-        F.is_variant_null(element) | as_string(element).isNotNull()
+def _open_envelopes(pages: DataFrame) -> DataFrame:
+    document = F.col("_document")
+    verdict = (
+        F.when(document.isNull(), "not_json")
+        .when(~is_object(document), "not_object")
+        .when(F.col("elements").isNull(), "no_results")
+        .otherwise(USABLE)
     )
-    text = F.when(needs_printing, F.to_json(element)).otherwise(F.col("pair.text"))
-    return opened.select("page_id", F.posexplode(pairs).alias("idx", "pair")).select(
-        "page_id", "idx", element, text.alias("record_json")
+    return (
+        with_column_once(pages, "_document", parse_strictly(F.col("body")))
+        .withColumn("elements", as_array(member(document, RECORDS_KEY)))
+        .withColumn("verdict", verdict)
+        .withColumn("unusable_page", F.when(F.col("verdict") != USABLE, F.struct(*pages.columns)))
     )

@@ -4,19 +4,14 @@ New orders move the medians and fences by which the earlier ones were valued, so
 be updated in place. Each batch is landed in a table, and the report is made anew from that table.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siftline.errors import ReportRefusedError
-from siftline.plans.report import ReportSettings, publish_report, snapshot_table
+from siftline.plans.report import ReportSettings, snapshot_table, try_publish_report
 from siftline.sources.batch_tables import BatchTable
 from siftline.sources.tables import ORDER_FEED
 from siftline.streaming.arrivals import Arrivals
 
-logger = logging.getLogger(__name__)
-
 
 def landed_orders(spark: SparkSession, output_dir: str) -> BatchTable:
     """Open the table of all orders received so far."""
@@ -34,10 +29,7 @@ def refresh_report(
 
     def refresh(batch: int, rows: DataFrame) -> None:
         landed.write(batch, rows)
-        try:
-            publish_report(landed.read(), output_dir, settings, run_no=batch)
-        except ReportRefusedError as refusal:
-            logger.warning("no sales report after batch %d: %s", batch, refusal)
+        try_publish_report(landed.read(), output_dir, settings, run_no=batch)
 
     return orders.consume(orders.read(spark, ORDER_FEED.schema), output_dir, refresh)
 

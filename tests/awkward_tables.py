@@ -22,7 +22,7 @@ ARROW_TYPES = {
 BIG_ID = 2**53 + 1
 ODD_TEXTS = [None, "", " ", "a,b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf", "\tx", "🐌", "ｚ"]
 ODD_NUMBERS = [None, "", " 7 ", "+3", ".5", "5.", "-4", "0", "-0", "1.5e2", "2.0", "2.5", "90000"]
-NOT_NUMBERS = ["NaN", "Infinity", "1e999", "3f", "1,200", "8%", "１２", "7\n", "\t7", "0x10", "-", "."]
+NOT_NUMBERS = ["NaN", "Infinity", "1e999", "3f", "1,200", "8%", "１２", "7\n", "\t7", "0x10", *"-."]
 ODD_DATES = [None, "", "2026", "2026-02-30", "2026-3-2", " 2026-03-02", "0000-01-01", "1582-10-10"]
 BROKEN_JSON = [
     None,
@@ -83,12 +83,13 @@ class RowMaker(random.Random):
         return rows + rows[:5] + [rows[7]] * 30
 
     def access_logs(self):
+        times = [f"2026-05-0{day}T{hour}:00:00" for day in (4, 5) for hour in range(10, 14)]
         odd_times = [None, "", "-", "2026-05-04", "2026-05-04T0", "🐌026-05-04T07:00:00"]
         return [
             (
                 1000 - number,
                 self.mostly(f"192.0.2.{self.randint(1, 40)}", ODD_TEXTS),
-                self.mostly(f"2026-05-0{self.randint(4, 5)}T1{self.randint(0, 3)}:00:00", odd_times),
+                self.mostly(self.choice(times), odd_times),
                 self.mostly("GET", ODD_TEXTS),
                 self.mostly(f"/{self.choice('aAbcdefg')}", ODD_TEXTS),
                 self.mostly("200", [None, "", "500", "503", " 500", "5xx", "404"], 0.5),
@@ -99,7 +100,8 @@ class RowMaker(random.Random):
         ]
 
     def order_fields(self):
-        category = self.mostly(self.choice(["Toys", "Pantry"]), ODD_TEXTS + ["toys", "region", "a.`b"])
+        odd_categories = [*ODD_TEXTS, "toys", "region", "a.`b"]
+        category = self.mostly(self.choice(["Toys", "Pantry"]), odd_categories)
         return [
             self.mostly(f"W{self.randint(1, 150)}", [None, ""], 0.05),
             self.mostly(f"2026-03-{self.randint(1, 20):02}", ODD_DATES),
@@ -137,10 +139,10 @@ class RowMaker(random.Random):
         fixed = [
             None,
             "",
-            "﻿",
+            "\ufeff",
             "\n\r\n",
             "order_id,category,quantity,unit_price",
-            '﻿\r\n"order_id",category,quantity,"unit_price"\r\n\r\n""\r\n,\r\n \r\n',
+            '\ufeff\r\n"order_id",category,quantity,"unit_price"\r\n\r\n""\r\n,\r\n \r\n',
             "n,big,x,day,none,\n+1,9223372036854775808,1e3,2024-02-29,,\n 2 ,1,2,,\n",
             '"line\nbreak",order_id\n"""",""""""\n',
         ]
@@ -164,7 +166,7 @@ class RowMaker(random.Random):
             fields = [record[name] or "" for name in header]
             lines.append(line(self.mostly(fields, [fields[:3], fields + ["surplus"], []])))
         ending = self.choice(["\n", "\r\n"])
-        return self.choice(["", "﻿"]) + ending.join(lines) + ending * self.randint(0, 2)
+        return self.choice(["", "\ufeff"]) + ending.join(lines) + ending * self.randint(0, 2)
 
     def region_managers(self):
         return [("Norvale", "Ada"), ("Estmoor", "Ada"), (" ", "Bo"), ("", "Cy"), ("Nowhere", "Di")]
@@ -195,7 +197,7 @@ class RowMaker(random.Random):
         )
         return self.json_object(
             id=field(self.randint(1, 99), -1, BIG_ID, 1.0, "1", True, 1e22),
-            username=field("ada", "", " 　", 'a "b" \\', 5, {}),
+            username=field("ada", "", " \u3000", 'a "b" \\', 5, {}),
             email=field("a@b.example", "a@b", "a@@b.c", "a@b.c\n", "a b@c.d", "é@b..", "", 1),
             age=field(33, 0, 120, -1, 121, 2**40, 33.0, "33", False),
             is_active=field(self.random() < 0.5, 1, "true"),
@@ -237,7 +239,7 @@ class RowMaker(random.Random):
             self.json_object(
                 id=field(12, 12.0, "12", " 12 ", "1.2e1", 12.5, "x", BIG_ID, str(BIG_ID), [12]),
                 name=field("Lamp", "", ' 9" x, "y"\n', 5),
-                category=field(" Toys ", "\tTOYS\n", " Décor　", "  ", "a  b", ["x"]),
+                category=field(" Toys ", "\tTOYS\n", " Décor\u3000", "  ", "a  b", ["x"]),
                 price=field(self.randint(1, 99) / 4, 0, -1, "2.5", " 1e1 ", "-2", "1,5", "NaN", 7),
             )
         )

@@ -44,3 +44,18 @@ def data_dir(request):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings until the end of the test."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            changed.append(name)
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

@@ -1,7 +1,9 @@
 """Reading results and comparing them with SQL."""
 
+import itertools
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow.parquet as pq
@@ -9,6 +11,24 @@ import pyarrow.parquet as pq
 from tests.awkward_tables import TABLES
 
 
+class Stopped(Exception):
+    """Stands for whatever ends a job in the middle of its work."""
+
+
+def stop_at_call(owner, name, number, after=False):
+    """Patch a function so that its n-th call raises ``Stopped``, before or after doing its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != number:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    return mock.patch.object(owner, name, stopping)
+
+
 def raw_rows(data_dir, table):
     """Read a raw table without Spark, as dictionaries."""
     return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()

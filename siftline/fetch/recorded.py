@@ -38,7 +38,7 @@ class RecordedService(Service):
         super().__init__(fetcher)
         self.replies = replies
 
-    def distribute(self, requests: DataFrame, key: str, tasks: int, attempts: int) -> DataFrame:
+    def prepare(self, requests: DataFrame, key: str, attempts: int) -> DataFrame:
         reply = F.struct("call_no", "latency_ms", "http_status", "body").alias("_reply")
         replies = self.replies.select(F.col(key).alias("_key"), "call_no", reply).hint("merge")
         first, last = F.col(PRIOR_CALLS) + 1, F.col(PRIOR_CALLS) + attempts
@@ -48,7 +48,6 @@ class RecordedService(Service):
         return (
             requests.withColumn("_call_no", F.explode(F.sequence(first, last)))
             .join(replies, same_call & in_range, "left")
-            .repartition(tasks, key)
             .groupBy(*requests.columns)
             .agg(F.collect_list("_reply").alias(CONTEXT))
         )

@@ -1,11 +1,13 @@
 """Calling a service for every key of a table.
 
-The limit on calls in flight holds for the whole cluster: there are never more tasks than the
-limit, and each gets its share. Calls are made at least once, since Spark repeats a lost task, so
-keep ``spark.speculation`` off.
+The limit on calls in flight holds for the whole cluster: no more tasks run at a time than the limit
+allows, and each gets its share. Many keys are fetched in waves of such tasks, so that a lost task
+never takes more than a bounded number of calls with it. Spark repeats those calls, which is also
+why ``spark.speculation`` should stay off.
 """
 
 import asyncio
+import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -19,10 +21,11 @@ from pyspark.sql.types import StructType
 import siftline
 from siftline.fetch.calls import OUTCOME_SCHEMA, Call, Caller, Fetcher, FetchPolicy
 from siftline.operators.joins import Lookup
-from siftline.workspace import scratch_table, shuffle_partitions
+from siftline.workspace import checkpoint, scratch_path, scratch_table, shuffle_partitions
 
 PRIOR_CALLS = "prior_calls"
 CONTEXT = "context"
+KEYS_PER_TASK = 20_000
 
 # Tasks carry the little code that they need, so executors run without this package installed.
 cloudpickle.register_pickle_by_value(siftline)
@@ -36,17 +39,36 @@ class Service:
     def __init__(self, fetcher: Fetcher):
         self.fetcher = fetcher
 
-    def distribute(self, requests: DataFrame, key: str, tasks: int, attempts: int) -> DataFrame:
-        """Deal the requests to exactly ``tasks`` partitions and add the fetcher's ``context``."""
-        return requests.repartition(tasks, key).withColumn(CONTEXT, F.lit(None).cast("string"))
+    def prepare(self, requests: DataFrame, key: str, attempts: int) -> DataFrame:
+        """Add the ``context`` that the fetcher gets with each of a key's next calls."""
+        return requests.withColumn(CONTEXT, F.lit(None).cast("string"))
 
 
 def call_service(requests: DataFrame, key: str, service: Service, policy: FetchPolicy) -> DataFrame:
     """Add the outcome columns to ``requests``, which has one row per key and its ``prior_calls``.
 
-    The result is lazy and makes its calls whenever it is computed, so store it right away.
+    The result may make its calls whenever it is computed, so store it right away.
     """
-    tasks = min(policy.max_concurrent, shuffle_partitions(requests.sparkSession))
+    spark = requests.sparkSession
+    tasks = min(policy.max_concurrent, shuffle_partitions(spark))
+    prepared = checkpoint(service.prepare(requests, key, policy.max_attempts))
+    waves = math.ceil(prepared.count() / (tasks * KEYS_PER_TASK))
+    if waves <= 1:
+        return _fetch_wave(prepared, key, service, policy, tasks)
+
+    due, done = scratch_path(spark, "requests"), scratch_path(spark, "outcomes")
+    dealt = prepared.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))
+    dealt.repartition("wave", F.hash(key) % tasks).write.partitionBy("wave").parquet(due)
+    stored = spark.read.schema(dealt.schema).parquet(due)
+    for wave in range(waves):
+        its_turn = stored.where(F.col("wave") == wave).drop("wave")
+        _fetch_wave(its_turn, key, service, policy, tasks).write.mode("append").parquet(done)
+    return spark.read.parquet(done)
+
+
+def _fetch_wave(
+    prepared: DataFrame, key: str, service: Service, policy: FetchPolicy, tasks: int
+) -> DataFrame:
     fetcher, waits = service.fetcher, service.waits_between_attempts
     outcome_fields = StructType.fromDDL(OUTCOME_SCHEMA)
     arrow_fields = to_arrow_schema(outcome_fields)
@@ -66,9 +88,8 @@ def call_service(requests: DataFrame, key: str, service: Service, policy: FetchP
                     settled = settled.append_column(field, pa.array(values, field.type))
                 yield settled
 
-    dealt = service.distribute(requests, key, tasks, policy.max_attempts)
-    schema = StructType([*dealt.drop(CONTEXT).schema, *outcome_fields])
-    return dealt.mapInArrow(fetch_partition, schema)
+    schema = StructType([*prepared.drop(CONTEXT).schema, *outcome_fields])
+    return prepared.repartition(tasks, key).mapInArrow(fetch_partition, schema)
 
 
 def first_requests(rows: DataFrame, key: str) -> DataFrame:

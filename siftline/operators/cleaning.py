@@ -18,6 +18,7 @@ from siftline.operators.quantiles import (
     OUTER_QUARTILES,
     Distribution,
     estimate_quantiles,
+    few_sketches,
 )
 
 FENCE_WIDTH = 1.5
@@ -101,7 +102,8 @@ def estimate_outer_quartiles(
     sketches = (
         estimate_quantiles(name, OUTER_QUARTILES, rank_error).alias(name) for name in columns
     )
-    return {name: pair for name, pair in rows.agg(*sketches).first().asDict().items() if pair}
+    estimates = few_sketches(rows).agg(*sketches).first().asDict()
+    return {name: pair for name, pair in estimates.items() if pair}
 
 
 def clip_to_fences(rows: DataFrame, quartiles: Quartiles, width: float = FENCE_WIDTH) -> DataFrame:

@@ -67,6 +67,7 @@ def heavy_hitters(rows: DataFrame, item: Column, share: float) -> DataFrame:
         rows.select(item.alias("item"), shard.alias("shard"))
         .groupBy("shard")
         .agg(F.expr(sketch).alias("sketch"), F.count("*").alias("n"))
+        # A constant key gives no row for empty input, where there is no sketch to read.
         .groupBy(F.lit(True))
         .agg(F.expr(candidates).alias("candidates"), F.sum("n").alias("total"))
         .select(F.inline("candidates").alias("item", "est_cnt"), "total")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from siftline.functions.numeric import magnitude_bucket, stack_numbers
 from siftline.operators.joins import Lookup
-from siftline.workspace import scratch_table
+from siftline.workspace import scratch_table, shuffle_partitions
 
 MEDIAN = (0.5,)
 OUTER_QUARTILES = (0.25, 0.75)
@@ -68,9 +68,13 @@ class Distribution:
         """Return the array ``quantiles`` for each group and column that has values."""
         if not all(0 <= probability <= 1 for probability in probabilities):
             raise ValueError(f"probabilities must lie from 0 to 1: {probabilities}")
-        keys = [*self.by, "column_name"]
-        counts = self.counts.where(F.col("value").isNotNull()).withColumns(
-            {"skipped": F.lit(0).cast("bigint"), "total": F.lit(None).cast("bigint")}
+        # Aliases keep a group column such as "size" or "total" apart from the working columns.
+        aliases = {name: f"_key_{position}" for position, name in enumerate(self.by)}
+        keys = [*aliases.values(), "column_name"]
+        counts = (
+            self.counts.withColumnsRenamed(aliases)
+            .where("value IS NOT NULL")
+            .selectExpr("*", "0L AS skipped", "bigint(NULL) AS total")
         )
         if self.max_rows > MAX_VALUES_PER_TASK:
             narrow = _narrow_crowded_groups if self.by else _narrow
@@ -80,6 +84,7 @@ class Distribution:
             .where(_holds_a_rank(probabilities))
             .groupBy(*keys)
             .agg(F.array(*map(_interpolate, probabilities)).alias("quantiles"))
+            .toDF(*self.by, "column_name", "quantiles")
         )
 
     def overall(self, probabilities: Sequence[float]) -> dict[str, list[float]]:
@@ -96,6 +101,16 @@ def estimate_quantiles(
     return F.percentile_approx(column, list(probabilities), round(1 / rank_error))
 
 
+def few_sketches(rows: DataFrame) -> DataFrame:
+    """Prepare rows for ``estimate_quantiles`` by joining their partitions, without a shuffle.
+
+    Every task makes a sketch per group, and one task merges them. This way their number follows
+    the size of the cluster and not that of the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def _so_far(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
 

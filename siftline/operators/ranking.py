@@ -46,7 +46,7 @@ def first_rows(rows: DataFrame, order: Order, top_n: int) -> DataFrame:
 
 
 def top_rows(rows: DataFrame, order: Order, top_n: int) -> DataFrame:
-    """Return ``first_rows`` with their ``place`` from 1."""
+    """Return ``first_rows`` with their ``place`` from 1. Only those rows enter the window."""
     place = F.row_number().over(Window.orderBy(*order))
     return first_rows(rows, order, top_n).withColumn("place", place)
 

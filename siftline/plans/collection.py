@@ -1,7 +1,7 @@
 """Collecting one raw record per product key: in one go, or day by day into a growing table."""
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,9 +77,8 @@ def collect_day(
     batch = batch_of_day(day)
     if batch in table.batches():
         return
-    requested_at = F.col("requested_at")
     due = (
-        requests.where((requested_at >= day) & (requested_at < day + timedelta(days=1)))
+        requests.where(F.col("requested_at").cast("date") == day)
         .select(KEY)
         .distinct()
         .join(table.current(), KEY, "left")

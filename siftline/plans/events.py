@@ -13,7 +13,12 @@ from siftline.operators.cleaning import clip_to_fences, estimate_outer_quartiles
 from siftline.operators.groups import with_group_median
 from siftline.operators.invariants import count_violations, enforce
 from siftline.operators.profiling import describe_groups
-from siftline.operators.quantiles import DEFAULT_RANK_ERROR, QUARTILES, estimate_quantiles
+from siftline.operators.quantiles import (
+    DEFAULT_RANK_ERROR,
+    QUARTILES,
+    estimate_quantiles,
+    few_sketches,
+)
 from siftline.operators.ranking import number_rows, top_rows, with_place
 from siftline.operators.reconciliation import MATCH, reconcile
 from siftline.sources.csv_files import read_typed_csv
@@ -116,7 +121,7 @@ def approx_event_quartiles(
     """Give each event type's five-number summary in a single pass, with estimated quartiles."""
     quartiles = estimate_quantiles("amount", QUARTILES, rank_error)
     return (
-        money_events(SHOP_EVENTS.load(spark, data_dir))
+        few_sketches(money_events(SHOP_EVENTS.load(spark, data_dir)))
         .groupBy("event_type")
         .agg(
             F.count("*").alias("cnt"),

@@ -1,11 +1,13 @@
 """Analysing the cleaned order export by category, region and manager."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siftline.errors import TooManyValuesError
 from siftline.functions.numeric import percent, round_half_even
 from siftline.functions.parsing import empty_to_null, parse_decimal
 from siftline.operators.invariants import count_violations, enforce
@@ -25,7 +27,9 @@ from siftline.plans.order_cleaning import (
 from siftline.sources.csv_files import read_text_csv
 from siftline.sources.sinks import save_parquet, save_tables
 from siftline.sources.tables import ORDER_EXPORT, ORDER_FEED, REGION_MANAGERS
-from siftline.workspace import run_together, scratch_table
+from siftline.workspace import run_together, scratch_path, scratch_table
+
+logger = logging.getLogger(__name__)
 
 HIGH_VALUE_AMOUNT = 1_000_000
 
@@ -76,6 +80,17 @@ def cross_tabulate(cleaned: DataFrame) -> CrossTab:
     return CrossTab.of(cleaned, "region", "category", "amount")
 
 
+def save_cross_tab(cleaned: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Write the matrix as ``region_category`` and, if it can be, as ``region_category_wide``."""
+    cross_tab = cross_tabulate(cleaned)
+    forms = {"region_category": cross_tab.long("total_amount")}
+    try:
+        forms["region_category_wide"] = cross_tab.wide()
+    except TooManyValuesError as reason:
+        logger.warning("only the long form of the matrix is written: %s", reason)
+    return save_tables(forms, output_dir)
+
+
 def control_figures(typed: DataFrame, orders: DataFrame) -> DataFrame:
     """Return the one row by which a reader can tell that an analysis is whole."""
     categories = orders.groupBy("category").agg(
@@ -115,23 +130,21 @@ def run_sales_analysis(
     orders = attach_managers(with_high_value_flag(clean_orders(typed)), managers)
     enforce(check_orders(orders, "cleaned", typed, complete=["region", "unit_price"]))
     orders = save_parquet(orders, f"{output_dir}/orders")
-    profile, categories, cross_tab = run_together(
+    profile, categories, matrix_forms = run_together(
         spark,
         [
             partial(profile_table, typed.select(*ORDER_COLUMNS)),
             partial(summarize_categories, orders),
-            partial(cross_tabulate, orders),
+            partial(save_cross_tab, orders, output_dir),
         ],
     )
     summaries = {
         "profile": profile,
         "cleaning_audit": audit_cleaning(typed, orders),
         "category_summary": categories,
-        "region_category": cross_tab.long("total_amount"),
-        "region_category_wide": cross_tab.wide(),
         "control": control_figures(typed, orders),
     }
-    return {"orders": orders, **save_tables(summaries, output_dir)}
+    return {"orders": orders, **matrix_forms, **save_tables(summaries, output_dir)}
 
 
 def _count_missing() -> Column:
@@ -162,9 +175,12 @@ def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_categories(_cleaned(spark, data_dir))
 
 
-def region_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the cleaned amount of every region in every category, one row per cell."""
-    return cross_tabulate(_cleaned(spark, data_dir)).long("total_amount")
+def region_category_pivot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the cleaned amounts by region and category, and return one row per cell."""
+    output_dir = output_dir or scratch_path(spark, "analysis")
+    return save_cross_tab(_cleaned(spark, data_dir), output_dir)["region_category"]
 
 
 def region_category_wide(spark: SparkSession, data_dir: str) -> DataFrame:

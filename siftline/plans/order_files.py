@@ -17,6 +17,16 @@ from siftline.sources.tables import ORDER_FILES
 from siftline.workspace import scratch_path
 
 
+def scan_files(files: DataFrame) -> DataFrame:
+    """Return the records of all files, each read by its own header, with every field as text."""
+    return read_records(spread(files, "file_id"), [*ORDER_COLUMNS, "note"])
+
+
+def scan_folder(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Apply ``scan_files`` to a folder of uploaded order files."""
+    return scan_files(read_csv_documents(spark, input_dir))
+
+
 def ingest_files(files: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
     """Write the typed table ``orders`` and the table ``refused_files``; return the stored orders.
 
@@ -43,8 +53,7 @@ def run_order_ingest(
 
 def scan_csv_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the records of all uploaded files by column name, with every field as text."""
-    files = spread(ORDER_FILES.load(spark, data_dir), "file_id")
-    return read_records(files, [*ORDER_COLUMNS, "note"])
+    return scan_files(ORDER_FILES.load(spark, data_dir))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +61,12 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(spread(ORDER_FILES.load(spark, data_dir), "file_id"))
 
 
-def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each file whether it has the columns that the report needs, and which it lacks."""
-    return with_absent_columns(ORDER_FILES.load(spark, data_dir), REQUIRED_COLUMNS).select(
+def check_required_columns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Tell which of the report's columns each file lacks. With ``strict``, any lack is an error."""
+    files = ORDER_FILES.load(spark, data_dir)
+    if strict:
+        require_header_columns(files, REQUIRED_COLUMNS)
+    return with_absent_columns(files, REQUIRED_COLUMNS).select(
         "file_id",
         "file_name",
         (F.size("absent_columns") == 0).alias("accepted"),

@@ -18,7 +18,12 @@ from siftline.functions.numeric import nan_to_null, round_half_even
 from siftline.functions.parsing import empty_to_null, null_to_empty, parse_decimal
 from siftline.operators.cleaning import NumericCleaner, clip_to_fences, estimate_outer_quartiles
 from siftline.operators.joins import Lookup
-from siftline.operators.quantiles import DEFAULT_RANK_ERROR, MEDIAN, estimate_quantiles
+from siftline.operators.quantiles import (
+    DEFAULT_RANK_ERROR,
+    MEDIAN,
+    estimate_quantiles,
+    few_sketches,
+)
 from siftline.operators.ranking import top_rows
 from siftline.plans.order_cleaning import CLIPPED_COLUMNS, REQUIRED_COLUMNS
 from siftline.sources.batch_tables import BatchTable, batch_of_day
@@ -249,7 +254,7 @@ def approx_sales_report(
     """Total the report's amounts per category from estimated quantiles, and show the estimates."""
     orders = type_report_rows(ORDER_FEED.load(spark, data_dir))
     medians = (
-        orders.dropna(subset="category")
+        few_sketches(orders.dropna(subset="category"))
         .groupBy("category")
         .agg(estimate_quantiles("unit_price", MEDIAN, rank_error)[0].alias("fill_price"))
     )

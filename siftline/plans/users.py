@@ -120,11 +120,10 @@ def store_validated(pages: DataFrame, output_dir: str, schema: Record = USER) ->
 
 
 def run_user_validation(
-    spark: SparkSession, input_dir: str, output_dir: str, strict: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, **reading: bool
 ) -> ValidatedUsers:
-    """Validate a folder of JSON responses. With ``strict``, an unusable one fails the job."""
-    pages = read_json_documents(spark, input_dir)
-    return store_validated(require_usable(pages) if strict else pages, output_dir)
+    """Validate a folder of JSON responses, read with the options of ``read_json_documents``."""
+    return store_validated(read_json_documents(spark, input_dir, **reading), output_dir)
 
 
 def describe_elements(pages: DataFrame) -> DataFrame:
@@ -139,6 +138,11 @@ def describe_elements(pages: DataFrame) -> DataFrame:
     )
 
 
+def scan_folder(spark: SparkSession, input_dir: str, **reading: bool) -> DataFrame:
+    """Apply ``describe_elements`` to a folder of JSON responses."""
+    return describe_elements(read_json_documents(spark, input_dir, **reading))
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(USER_PAGES.load(spark, data_dir), "page_id")
 

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH = "batch"
-
-# Every batch at a multiple of this position holds the whole of a keyed table.
-FULL_COPY_INTERVAL = 16
+MAX_UNMERGED_BATCHES = 16
 
 
 def batch_of_day(day: date) -> int:
@@ -71,37 +69,36 @@ class BatchTable:
 class KeyedTable:
     """A table with one row per key, in which a later batch's row replaces an earlier one's.
 
-    Most batches store only their changes, and a reader merges them. Now and then one stores the
-    merged table, which bounds the number of batches that a reader needs.
+    A batch stores only its ``changes``. Now and then the whole table is stored as ``merged``, so a
+    reader needs only the last such copy and the few batches after it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self._stored = BatchTable(spark, path, schema)
+        self._changes = BatchTable(spark, f"{path}/changes", schema)
+        self._merged = BatchTable(spark, f"{path}/merged", schema)
 
     def batches(self) -> list[int]:
         """Return the numbers of the batches applied so far, in order."""
-        return self._stored.batches()
+        return self._changes.batches()
 
     def upsert(self, batch: int, changes: DataFrame) -> None:
-        """Apply rows with distinct keys. Only the last batch may be applied again."""
-        earlier = [no for no in self.batches() if no != batch]
-        if earlier and earlier[-1] > batch:
-            raise ValueError(f"batch {batch} comes too late: {earlier[-1]} is already stored")
-        if earlier and len(earlier) % FULL_COPY_INTERVAL == 0:
-            changes = self._merge(
-                self._versions(earlier).unionByName(changes.withColumn(BATCH, F.lit(batch)))
-            )
-        self._stored.write(batch, changes)
+        """Apply rows with distinct keys. The last batch may be repeated, with the same rows."""
+        latest = max(self.batches(), default=batch)
+        if latest > batch:
+            raise ValueError(f"batch {batch} comes too late: {latest} is already stored")
+        self._changes.write(batch, changes)
+        _, unmerged = self._needed_batches()
+        if len(unmerged) >= MAX_UNMERGED_BATCHES:
+            self._merged.write(batch, self.current())
 
     def current(self) -> DataFrame:
         """Return the latest row of every key."""
-        return self._merge(self._versions(self.batches()))
-
-    def _versions(self, batches: Sequence[int]) -> DataFrame:
-        last_full_copy = (len(batches) - 1) // FULL_COPY_INTERVAL * FULL_COPY_INTERVAL
-        return self._stored.read(batches[last_full_copy:])
-
-    def _merge(self, versions: DataFrame) -> DataFrame:
+        last_copy, unmerged = self._needed_batches()
+        versions = self._merged.read(last_copy).unionByName(self._changes.read(unmerged))
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", BATCH)
+
+    def _needed_batches(self) -> tuple[list[int], list[int]]:
+        last_copy = self._merged.batches()[-1:]
+        return last_copy, [no for no in self.batches() if all(no > copy for copy in last_copy)]

@@ -26,6 +26,8 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+MIN_BYTES_WORTH_SPLITTING = 16 * 1024 * 1024
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -41,11 +43,13 @@ def read_text_csv(
 
     A missing path or an absent ``required`` column fails before any record is processed.
 
-    ``single_line`` promises that no value holds a line break, which lets Spark split one large
-    file over many tasks. ``mixed_headers`` accepts files whose columns differ in order or number,
-    at the price of an extra pass; without it, such a file fails the job.
+    ``mixed_headers`` accepts files whose columns differ in order or number, at the price of an
+    extra pass; without it, such a file fails the job.
+
+    Spark can split a file over many tasks only if no value holds a line break. If one file is big
+    enough to hold up the job, a quick pass finds that out; ``single_line`` promises it instead.
     """
-    options = {**READ_OPTIONS, "multiLine": not single_line}
+    options = _read_options(spark, path, single_line)
     parts = []
     for files in _files_by_header(spark, path) if mixed_headers else [path]:
         header = spark.read.options(**_DIALECT).csv(files).schema
@@ -67,7 +71,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str, **layout: bool)
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files of unknown schema, with types that Spark infers in an extra pass."""
-    return spark.read.options(**READ_OPTIONS, inferSchema=True).csv(path)
+    return spark.read.options(**_read_options(spark, path), inferSchema=True).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -75,6 +79,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def _read_options(spark: SparkSession, path: str, single_line: bool = False) -> dict:
+    split = single_line or (_has_outsized_file(spark, path) and not _has_open_quote(spark, path))
+    return {**READ_OPTIONS, "multiLine": not split}
+
+
+def _has_outsized_file(spark: SparkSession, path: str) -> bool:
+    """Tell, from the listing alone, whether one file is over twice a core's share of the input."""
+    files = spark.read.format("binaryFile").load(path)
+    largest, total = files.agg(F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))).first()
+    fair_share = total / spark.sparkContext.defaultParallelism
+    return largest > max(2 * fair_share, MIN_BYTES_WORTH_SPLITTING)
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """Tell whether some line ends inside a quoted field."""
+    closed_field = r'(?:"[^"]*+")*+(?!")[^,]*+'
+    ends_open = F.col("value").rlike(rf'\A(?:{closed_field},)*+(?:"[^"]*+")*+"[^"]*+\z')
+    return not spark.read.text(path).where(F.col("value").contains('"') & ends_open).isEmpty()
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """Group the files by their first line. Only file names are collected, as in Spark's listing."""
     file_name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))

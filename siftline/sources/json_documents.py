@@ -15,9 +15,21 @@ RECORDS_KEY = "results"
 USABLE = "ok"
 
 
-def read_json_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder with one response per file as ``page_id``, ``file_name`` and ``body``."""
-    return read_documents(spark, folder).withColumnsRenamed({"file_id": "page_id", "text": "body"})
+def read_json_documents(
+    spark: SparkSession, folder: str, json_lines: bool = False, strict: bool = False
+) -> DataFrame:
+    """Read a folder of responses as ``page_id``, ``file_name`` and ``body``.
+
+    Each file is one response or, with ``json_lines``, each non-empty line is. With ``strict``, an
+    unusable response is an error.
+    """
+    if json_lines:
+        lines = spark.read.text(folder, recursiveFileLookup=True).where(F.col("value") != "")
+        documents = lines.select(F.monotonically_increasing_id(), "_metadata.file_path", "value")
+    else:
+        documents = read_documents(spark, folder)
+    pages = documents.toDF("page_id", "file_name", "body")
+    return require_usable(pages) if strict else pages
 
 
 def unpack_pages(pages: DataFrame, with_text: bool = False) -> DataFrame:

@@ -1,9 +1,9 @@
 """Log and event aggregates that stay current as files arrive."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siftline.operators.counting import count_dimensions
+from siftline.operators.counting import count_dimensions, ensure_total
 from siftline.plans.events import summarize_amounts
 from siftline.plans.logs import DIMENSIONS, error_rates, log_keys
 from siftline.sources.batch_tables import KeyedTable
@@ -23,6 +23,11 @@ def track_log_counts(spark: SparkSession, logs: Arrivals, output_dir: str) -> St
     return logs.keep_current(counts, output_dir, log_counts_table(spark, output_dir))
 
 
+def current_log_counts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Return the stored counters, with a total of zero before the first request."""
+    return ensure_total(log_counts_table(spark, output_dir).current())
+
+
 def hourly_errors_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """Open the table that ``track_hourly_errors`` keeps."""
     schema = "log_day string, log_hour string, cnt bigint, errors_5xx bigint, error_pct double"

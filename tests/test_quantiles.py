@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from siftline.operators import joins, quantiles
 from siftline.operators.groups import transform_by_group
 from siftline.operators.quantiles import Distribution
-from tests.helpers import column
+from tests.helpers import column, tuples
 
 PROBABILITIES = (0.0, 0.25, 0.5, 0.9, 1.0)
 
@@ -64,6 +64,12 @@ def test_narrowing_leaves_few_values_for_the_final_sort(spark, monkeypatch):
     assert ranked[-1].count() <= 50
 
 
+def test_group_columns_may_have_everyday_names(spark):
+    table = spark.range(4).selectExpr("id", "'XL' AS size", "id > 0 AS total")
+    medians = Distribution.of(table, ["id"], by=["size", "total"]).quantiles([0.5])
+    assert tuples(medians) == [("XL", False, "id", [0.0]), ("XL", True, "id", [2.0])]
+
+
 def test_a_probability_outside_the_unit_interval_is_refused(spark):
     with pytest.raises(ValueError, match="from 0 to 1"):
         Distribution.of(spark.range(3), ["id"]).quantiles([25])

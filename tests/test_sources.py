@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 
 from siftline.errors import MissingColumnsError
 from siftline.plans.diagnosis import run_csv_profile
-from siftline.sources import batch_tables
+from siftline.sources import batch_tables, csv_files
 from siftline.sources.batch_tables import BatchTable, KeyedTable
 from siftline.sources.csv_files import read_text_csv, read_typed_csv, write_csv
 from siftline.sources.documents import read_documents
@@ -30,6 +30,25 @@ def test_files_with_differing_headers_are_never_bound_by_position(spark, tmp_pat
     assert tuples(mixed) == [("1", "2", None), ("3", "4", None), ("5", "6", "x")]
 
 
+@pytest.mark.parametrize(
+    ("last_line", "last_row", "is_split"),
+    [
+        ('5" disk,"a,""b"""', ('5" disk', 'a,"b"'), True),
+        ('"two\nlines",x', ("two\nlines", "x"), False),
+        ('5" disk,"a""\n"', ('5" disk', 'a"\n'), False),
+    ],
+)
+def test_a_big_file_is_split_unless_a_value_spans_lines(
+    spark, tmp_path, monkeypatch, set_conf, last_line, last_row, is_split
+):
+    monkeypatch.setattr(csv_files, "MIN_BYTES_WORTH_SPLITTING", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+    rows = read_text_csv(spark, write_files(tmp_path, big="a,b\n" + "1,2\n" * 999 + last_line))
+    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert tuples(rows) == [("1", "2")] * 999 + [last_row]
+
+
 def test_a_missing_path_or_column_fails_at_once(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_text_csv(spark, str(tmp_path / "absent"))
@@ -82,15 +101,17 @@ def test_a_batch_counts_only_when_complete_and_can_be_written_again(spark, out):
 
 
 def test_a_keyed_table_keeps_the_latest_row_and_reads_few_batches(spark, out, monkeypatch):
-    monkeypatch.setattr(batch_tables, "FULL_COPY_INTERVAL", 2)
+    monkeypatch.setattr(batch_tables, "MAX_UNMERGED_BATCHES", 2)
     schema = "key string, version int"
     table = KeyedTable(spark, out, schema, ["key"])
     expected = {}
-    for batch, keys in [(0, ["a", None]), (1, ["b", ""]), (2, ["a"]), (2, ["a"]), (5, [None])]:
+    changes = {0: ["a", None], 1: ["b", ""], 2: ["a"], 5: [None], 7: ["b"]}
+    for batch in [0, 1, 1, 2, 2, 5, 7]:
+        keys = changes[batch]
         table.upsert(batch, spark.createDataFrame([(key, batch) for key in keys], schema))
         expected |= dict.fromkeys(keys, batch)
         assert sorted(tuples(table.current()), key=str) == sorted(expected.items(), key=str)
     folders = {Path(file).parent.name for file in table.current().inputFiles()}
-    assert folders == {"batch=2", "batch=5"}
+    assert folders == {"batch=5", "batch=7"}
     with pytest.raises(ValueError, match="too late"):
         table.upsert(3, table.current())

@@ -131,6 +131,15 @@ def test_the_job_accounts_for_every_record_and_every_file(spark, tmp_path, out):
     assert verdicts == [("not_json",), ("not_json",), ("not_object",)]
 
 
+def test_responses_can_come_one_per_line(spark, tmp_path, out):
+    page = json.dumps({"results": [user(), user(age=121)]})
+    folder = write_files(tmp_path / "in", one=f"{page}\n\n{page}\n", two=f"{page[:-1]}\r\n{page}")
+    result = users.run_user_validation(spark, folder, out, json_lines=True)
+    assert tuples(result.counts()) == [(6, 3, 3)]
+    assert len({row.page_id for row in result.users.collect()}) == 3
+    assert tuples(result.unusable_pages.select("body", "verdict")) == [(page[:-1], "not_json")]
+
+
 def test_the_strict_job_names_an_unusable_file(spark, tmp_path, out):
     folder = write_files(tmp_path / "in", good='{"results": []}', odd_one='{"results": {}}')
     with pytest.raises(DataError, match="odd_one.*no_results"):

@@ -101,9 +101,13 @@ class Caller:
         return await self._settle(call._replace(number=call.number + 1), attempt + 1)
 
     async def _make(self, call: Call) -> Any:
-        if self._is_async:
-            async with self._slots:
-                return await asyncio.wait_for(self._fetcher(call), call.timeout_s)
+        answer = self._fetcher(call) if self._is_async else await self._make_in_thread(call)
+        if not inspect.isawaitable(answer):
+            return answer
+        async with self._slots:
+            return await asyncio.wait_for(answer, call.timeout_s)
+
+    async def _make_in_thread(self, call: Call) -> Any:
         # A thread cannot be stopped, so a call that is given up keeps its slot until it ends.
         await self._slots.acquire()
         running = asyncio.get_running_loop().run_in_executor(self._threads, self._fetcher, call)

@@ -101,6 +101,7 @@ def run_incremental_collection(
 ) -> DataFrame:
     """Make one run for each day of ``requested_at`` that is not done yet; return the table."""
     table = collected_table(requests.sparkSession, output_dir)
+    # One row per calendar day, however many requests there are.
     days = requests.select(F.col("requested_at").cast("date")).distinct().collect()
     for (day,) in sorted(days):
         collect_day(requests, day, table, service, policy)

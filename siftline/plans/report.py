@@ -202,6 +202,7 @@ def publish_after_each_delivery(
     feed: DataFrame, output_dir: str, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:
     """Publish the report as of each ``delivered_on`` that has no snapshot yet; return them all."""
+    # One row per calendar day, however many orders there are.
     for (day,) in sorted(feed.select("delivered_on").distinct().collect()):
         delivered = feed.where(F.col("delivered_on") <= day)
         try_publish_report(delivered, output_dir, settings, batch_of_day(day), as_of=day)

@@ -50,11 +50,16 @@ def read_text_csv(
     enough to hold up the job, a quick pass finds that out; ``single_line`` promises it instead.
     """
     options = _read_options(spark, path, single_line)
+    header = _header(spark, path)
+    if not mixed_headers and not _may_be_renamed(header):
+        require_columns(header.names, required)
+        return spark.read.schema(header).options(**options).csv(path)
+
     parts = []
-    for files in _files_by_header(spark, path) if mixed_headers else [path]:
-        header = spark.read.options(**_DIALECT).csv(files).schema
+    for files in _files_by_header(spark, path):
+        header = _header(spark, files)
         require_columns(header.names, required)
-        parts.append(spark.read.schema(header).options(**options).csv(files))
+        parts.append(spark.read.schema(header).options(**options).csv(files, enforceSchema=True))
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
@@ -71,7 +76,10 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str, **layout: bool)
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read files of unknown schema, with types that Spark infers in an extra pass."""
-    return spark.read.options(**_read_options(spark, path), inferSchema=True).csv(path)
+    options = {**_read_options(spark, path), "inferSchema": True}
+    if _may_be_renamed(_header(spark, path)) and len(_files_by_header(spark, path)) == 1:
+        options["enforceSchema"] = True
+    return spark.read.options(**options).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -79,6 +87,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
+def _header(spark: SparkSession, files: str | list[str]) -> StructType:
+    return spark.read.options(**_DIALECT).csv(files).schema
+
+
+def _may_be_renamed(header: StructType) -> bool:
+    """Spark appends their position to empty and repeated names, which then fail its own check."""
+    return any(name.endswith(str(position)) for position, name in enumerate(header.names))
+
+
 def _read_options(spark: SparkSession, path: str, single_line: bool = False) -> dict:
     split = single_line or (_has_outsized_file(spark, path) and not _has_open_quote(spark, path))
     return {**READ_OPTIONS, "multiLine": not split}

@@ -49,6 +49,12 @@ def test_a_big_file_is_split_unless_a_value_spans_lines(
     assert tuples(rows) == [("1", "2")] * 999 + [last_row]
 
 
+def test_unnamed_and_repeated_columns_do_not_get_in_the_way(spark, tmp_path):
+    folder = write_files(tmp_path, one=",a,note,note\n0,1,x,y\n", two="note,,note,a\nx,0,y,2\n")
+    assert tuples(read_text_csv(spark, folder, ["a"]).select("a")) == [("1",), ("2",)]
+    assert len(run_csv_profile(spark, f"{folder}/one").collect()) == 4
+
+
 def test_a_missing_path_or_column_fails_at_once(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_text_csv(spark, str(tmp_path / "absent"))

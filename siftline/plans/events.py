@@ -21,7 +21,7 @@ from siftline.operators.quantiles import (
 )
 from siftline.operators.ranking import number_rows, top_rows, with_place
 from siftline.operators.reconciliation import MATCH, reconcile
-from siftline.sources.csv_files import read_typed_csv
+from siftline.sources.csv_files import CsvLayout, read_typed_csv
 from siftline.sources.sinks import save_parquet
 from siftline.sources.tables import SHOP_EVENTS
 
@@ -35,9 +35,9 @@ ORDER BY cnt DESC, event_type NULLS LAST
 """
 
 
-def read_events(spark: SparkSession, event_dir: str, **layout: bool) -> DataFrame:
+def read_events(spark: SparkSession, event_dir: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read CSV events with typed columns."""
-    return read_typed_csv(spark, event_dir, SHOP_EVENTS.schema, **layout)
+    return read_typed_csv(spark, event_dir, SHOP_EVENTS.schema, layout)
 
 
 def money_events(events: DataFrame) -> DataFrame:
@@ -63,14 +63,14 @@ def rank_event_types(events: DataFrame) -> DataFrame:
 
 
 def run_event_summary(
-    spark: SparkSession, event_dir: str, verify: bool = True, **layout: bool
+    spark: SparkSession, event_dir: str, verify: bool = True, layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
     """Summarise a folder of CSV events per event type.
 
     ``verify`` also runs ``SUMMARY_QUERY``, at the price of a second scan, and fails unless the two
     forms agree.
     """
-    events = read_events(spark, event_dir, **layout)
+    events = read_events(spark, event_dir, layout)
     summary = rank_event_types(events)
     if verify:
         by_sql = spark.sql(SUMMARY_QUERY, events=events)
@@ -80,10 +80,10 @@ def run_event_summary(
 
 
 def convert_events(
-    spark: SparkSession, event_dir: str, output_dir: str, **layout: bool
+    spark: SparkSession, event_dir: str, output_dir: str, layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
     """Convert CSV events into the typed Parquet table ``events`` and return what it holds."""
-    return save_parquet(read_events(spark, event_dir, **layout), f"{output_dir}/events")
+    return save_parquet(read_events(spark, event_dir, layout), f"{output_dir}/events")
 
 
 def event_summary_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:

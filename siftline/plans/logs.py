@@ -13,7 +13,7 @@ from siftline.functions.times import iso_day, iso_hour
 from siftline.operators.counting import TOTAL, count_dimensions, ensure_total, heavy_hitters
 from siftline.operators.groups import fill_with_median, transform_by_group
 from siftline.operators.ranking import top_rows_per_group
-from siftline.sources.csv_files import read_text_csv, read_typed_csv, write_csv
+from siftline.sources.csv_files import CsvLayout, read_text_csv, read_typed_csv, write_csv
 from siftline.sources.tables import ACCESS_LOGS
 from siftline.workspace import checkpoint, scratch_path
 
@@ -24,10 +24,10 @@ HEAVY_SHARE = 0.002
 
 
 def read_logs(
-    spark: SparkSession, log_dir: str, time_column: str = "ts", **layout: bool
+    spark: SparkSession, log_dir: str, time_column: str = "ts", layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
     """Read CSV logs. Without a ``line_no`` column, lines are numbered in the order read."""
-    logs = read_text_csv(spark, log_dir, ["ip", "path", "status", time_column], **layout)
+    logs = read_text_csv(spark, log_dir, ["ip", "path", "status", time_column], layout)
     numbered = "line_no" in logs.columns
     line_no = F.col("line_no").try_cast("bigint") if numbered else F.monotonically_increasing_id()
     return logs.withColumns({"line_no": line_no, "ts": F.col(time_column)})
@@ -97,10 +97,14 @@ def summarize_logs(logs: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 
 def run_log_report(
-    spark: SparkSession, log_dir: str, top_n: int = TOP_N, time_column: str = "ts", **layout: bool
+    spark: SparkSession,
+    log_dir: str,
+    top_n: int = TOP_N,
+    time_column: str = "ts",
+    layout: CsvLayout = CsvLayout(),
 ) -> DataFrame:
     """Summarise a folder of CSV logs: totals, 5xx rate, hours and the busiest paths and clients."""
-    return summarize_logs(read_logs(spark, log_dir, time_column, **layout), top_n)
+    return summarize_logs(read_logs(spark, log_dir, time_column, layout), top_n)
 
 
 def _leaders(counts: DataFrame, within: list[str], top_n: int) -> DataFrame:

@@ -24,7 +24,7 @@ from siftline.plans.order_cleaning import (
     normalize_types,
     type_orders,
 )
-from siftline.sources.csv_files import read_text_csv
+from siftline.sources.csv_files import CsvLayout, read_text_csv
 from siftline.sources.sinks import save_parquet, save_tables
 from siftline.sources.tables import ORDER_EXPORT, ORDER_FEED, REGION_MANAGERS
 from siftline.workspace import run_together, scratch_path, scratch_table
@@ -118,7 +118,11 @@ def control_figures(typed: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def run_sales_analysis(
-    spark: SparkSession, input_dir: str, managers: Managers, output_dir: str, **layout: bool
+    spark: SparkSession,
+    input_dir: str,
+    managers: Managers,
+    output_dir: str,
+    layout: CsvLayout = CsvLayout(),
 ) -> dict[str, DataFrame]:
     """Diagnose, clean and summarise a CSV export, and return the stored tables by name.
 
@@ -126,7 +130,7 @@ def run_sales_analysis(
     ``region_category``, ``region_category_wide`` and ``control``. Nothing is written unless the
     cleaned orders are complete, free of negative prices and as many as the export's.
     """
-    typed = scratch_table(type_orders(read_text_csv(spark, input_dir, ORDER_COLUMNS, **layout)))
+    typed = scratch_table(type_orders(read_text_csv(spark, input_dir, ORDER_COLUMNS, layout)))
     orders = attach_managers(with_high_value_flag(clean_orders(typed)), managers)
     enforce(check_orders(orders, "cleaned", typed, complete=["region", "unit_price"]))
     orders = save_parquet(orders, f"{output_dir}/orders")

@@ -27,7 +27,7 @@ from siftline.operators.quantiles import (
 from siftline.operators.ranking import top_rows
 from siftline.plans.order_cleaning import CLIPPED_COLUMNS, REQUIRED_COLUMNS
 from siftline.sources.batch_tables import BatchTable, batch_of_day
-from siftline.sources.csv_files import read_text_csv
+from siftline.sources.csv_files import CsvLayout, read_text_csv
 from siftline.sources.tables import ORDER_FEED
 from siftline.workspace import checkpoint, scratch_path
 
@@ -191,10 +191,10 @@ def run_sales_report(
     input_dir: str,
     output_dir: str,
     settings: ReportSettings = ReportSettings(),
-    **layout: bool,
+    layout: CsvLayout = CsvLayout(),
 ) -> DataFrame:
     """Publish a snapshot of the orders in a folder of CSV files."""
-    orders = read_text_csv(spark, input_dir, REQUIRED_COLUMNS, **layout)
+    orders = read_text_csv(spark, input_dir, REQUIRED_COLUMNS, layout)
     return publish_report(orders, output_dir, settings)
 
 

@@ -120,10 +120,14 @@ def store_validated(pages: DataFrame, output_dir: str, schema: Record = USER) ->
 
 
 def run_user_validation(
-    spark: SparkSession, input_dir: str, output_dir: str, **reading: bool
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    json_lines: bool = False,
+    strict: bool = False,
 ) -> ValidatedUsers:
     """Validate a folder of JSON responses, read with the options of ``read_json_documents``."""
-    return store_validated(read_json_documents(spark, input_dir, **reading), output_dir)
+    return store_validated(read_json_documents(spark, input_dir, json_lines, strict), output_dir)
 
 
 def describe_elements(pages: DataFrame) -> DataFrame:
@@ -138,9 +142,11 @@ def describe_elements(pages: DataFrame) -> DataFrame:
     )
 
 
-def scan_folder(spark: SparkSession, input_dir: str, **reading: bool) -> DataFrame:
+def scan_folder(
+    spark: SparkSession, input_dir: str, json_lines: bool = False, strict: bool = False
+) -> DataFrame:
     """Apply ``describe_elements`` to a folder of JSON responses."""
-    return describe_elements(read_json_documents(spark, input_dir, **reading))
+    return describe_elements(read_json_documents(spark, input_dir, json_lines, strict))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from pyspark.sql.types import DoubleType, StructType
 from siftline.errors import require_columns
 from siftline.functions.numeric import nan_to_null
 
-# RFC 4180: a quote inside quotes is doubled, and a backslash is an ordinary character.
-_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8"}
+# RFC 4180: a quote inside quotes is doubled, and neither a backslash nor a NUL escapes anything.
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 # Without enforceSchema=false, Spark would bind a file with another header by position.
 READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
@@ -31,17 +32,9 @@ MIN_BYTES_WORTH_SPLITTING = 16 * 1024 * 1024
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def read_text_csv(
-    spark: SparkSession,
-    path: str,
-    required: Sequence[str] = (),
-    *,
-    single_line: bool = False,
-    mixed_headers: bool = False,
-) -> DataFrame:
-    """Read a file or folder with every field as text. An empty field is null.
-
-    A missing path or an absent ``required`` column fails before any record is processed.
+@dataclass(frozen=True)
+class CsvLayout:
+    """What the caller knows about a set of CSV files.
 
     ``mixed_headers`` accepts files whose columns differ in order or number, at the price of an
     extra pass; without it, such a file fails the job.
@@ -49,9 +42,21 @@ def read_text_csv(
     Spark can split a file over many tasks only if no value holds a line break. If one file is big
     enough to hold up the job, a quick pass finds that out; ``single_line`` promises it instead.
     """
-    options = _read_options(spark, path, single_line)
+
+    single_line: bool = False
+    mixed_headers: bool = False
+
+
+def read_text_csv(
+    spark: SparkSession, path: str, required: Sequence[str] = (), layout: CsvLayout = CsvLayout()
+) -> DataFrame:
+    """Read a file or folder with every field as text. An empty field is null.
+
+    A missing path or an absent ``required`` column fails before any record is processed.
+    """
+    options = _read_options(spark, path, layout.single_line)
     header = _header(spark, path)
-    if not mixed_headers and not _may_be_renamed(header):
+    if not layout.mixed_headers and not _may_be_renamed(header):
         require_columns(header.names, required)
         return spark.read.schema(header).options(**options).csv(path)
 
@@ -63,7 +68,9 @@ def read_text_csv(
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: str, **layout: bool) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, schema: str, layout: CsvLayout = CsvLayout()
+) -> DataFrame:
     """Read the columns of ``schema`` by name. NaN and values of the wrong type become null."""
     fields = StructType.fromDDL(schema)
     columns = []
@@ -71,7 +78,7 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str, **layout: bool)
         value = F.col(field.name).try_cast(field.dataType)
         value = nan_to_null(value) if isinstance(field.dataType, DoubleType) else value
         columns.append(value.alias(field.name))
-    return read_text_csv(spark, path, fields.names, **layout).select(columns)
+    return read_text_csv(spark, path, fields.names, layout).select(columns)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -25,14 +25,21 @@ def shared_folder(spark: SparkSession) -> str:
     because its executors could not see one another's files.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        _checkpoint_below(context, configured)
+    elif context.getCheckpointDir() is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or _local_folder().name)
+        _checkpoint_below(context, _local_folder().name)
     return context.getCheckpointDir()
 
 
+@functools.cache
+def _checkpoint_below(context: SparkContext, folder: str) -> None:
+    """Point the context at a folder, only once, since Spark makes a new subfolder each time."""
+    context.setCheckpointDir(folder)
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="siftline-", ignore_cleanup_errors=True)
@@ -67,4 +74,7 @@ def run_together(
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        try:
+            return [action.result() for action in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

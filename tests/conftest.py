@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         # A zone with daylight saving shows up any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }

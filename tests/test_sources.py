@@ -8,7 +8,7 @@ from siftline.errors import MissingColumnsError
 from siftline.plans.diagnosis import run_csv_profile
 from siftline.sources import batch_tables, csv_files
 from siftline.sources.batch_tables import BatchTable, KeyedTable
-from siftline.sources.csv_files import read_text_csv, read_typed_csv, write_csv
+from siftline.sources.csv_files import CsvLayout, read_text_csv, read_typed_csv, write_csv
 from siftline.sources.documents import read_documents
 from siftline.sources.sinks import save_parquet
 from tests.helpers import tuples, write_files
@@ -17,7 +17,7 @@ from tests.helpers import tuples, write_files
 @pytest.mark.parametrize("single_line", [False, True])
 def test_csv_is_read_by_name_with_byte_order_mark_and_either_line_end(spark, tmp_path, single_line):
     folder = write_files(tmp_path, a='\ufeffb,a\r\n" x ",1\r\n\r\n', b='b,a\n"q""\\",\n')
-    rows = read_text_csv(spark, folder, ["a", "b"], single_line=single_line)
+    rows = read_text_csv(spark, folder, ["a", "b"], CsvLayout(single_line))
     assert tuples(rows.select("a", "b")) == [(None, 'q"\\'), ("1", " x ")]
 
 
@@ -26,7 +26,8 @@ def test_files_with_differing_headers_are_never_bound_by_position(spark, tmp_pat
     folder = write_files(tmp_path, **files)
     with pytest.raises(Exception, match="CSV header"):
         read_text_csv(spark, folder).collect()
-    mixed = read_text_csv(spark, folder, ["a", "b"], mixed_headers=True).select("a", "b", "c")
+    layout = CsvLayout(mixed_headers=True)
+    mixed = read_text_csv(spark, folder, ["a", "b"], layout).select("a", "b", "c")
     assert tuples(mixed) == [("1", "2", None), ("3", "4", None), ("5", "6", "x")]
 
 

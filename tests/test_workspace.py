@@ -31,6 +31,7 @@ def test_intermediate_results_go_below_the_configured_folder(spark):
 
 def test_a_folder_configured_after_start_up_is_used():
     session = fake_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    session.sparkContext.setCheckpointDir("file:///elsewhere")
     assert shared_folder(session) == "hdfs:///shared"
 
 

@@ -42,6 +42,15 @@ def clip(value: Column, lower: float | None = None, upper: float | None = None)
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
 
 
+def money_sum(amount: Column) -> Column:
+    """Sum amounts so that the order of the rows does not tip a figure that is rounded later.
+
+    The whole units add up exactly, and the fractions are too small to gather a visible error.
+    """
+    units = F.rint(amount)
+    return F.sum(units) + F.sum(amount - units)
+
+
 def percent(part: Column, whole: Column) -> Column:
     """Return ``100 * part / whole``, or null if ``whole`` is zero."""
     return F.try_divide(part * 100.0, whole)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import ReportRefusedError, require_at_least_one, require_columns
-from siftline.functions.numeric import nan_to_null, round_half_even
+from siftline.functions.numeric import money_sum, nan_to_null, round_half_even
 from siftline.functions.parsing import empty_to_null, null_to_empty, parse_decimal
 from siftline.operators.cleaning import NumericCleaner, clip_to_fences, estimate_outer_quartiles
 from siftline.operators.joins import Lookup
@@ -116,13 +116,13 @@ def build_report(orders: DataFrame, top_n: int = 10) -> DataFrame:
         prepare_orders(orders)
         .groupBy("category")
         .agg(
-            F.sum("amount").alias("category_amount"),
+            money_sum(F.col("amount")).alias("category_amount"),
             F.count("*").alias("n_rows"),
             F.count_if(incomplete).alias("n_incomplete"),
         )
     )
     total, n_rows, n_incomplete = categories.agg(
-        F.sum("category_amount"), F.sum("n_rows"), F.sum("n_incomplete")
+        money_sum(F.col("category_amount")), F.sum("n_rows"), F.sum("n_incomplete")
     ).first()
     if not n_rows:
         raise ReportRefusedError("there are no orders")

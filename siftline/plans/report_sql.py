@@ -24,16 +24,16 @@ clipped AS (
 valued AS (SELECT *, quantity * unit_price AS amount FROM clipped),
 latest AS (SELECT * FROM valued WHERE as_of = (SELECT max(delivered_on) FROM order_feed)),
 kpis AS (
-    SELECT as_of, {half_even("sum(amount)")} AS total_amount, count(*) AS order_count,
-        {half_even("avg(amount)", 1)} AS avg_order_amount
+    SELECT as_of, {half_even("fsum(amount)")} AS total_amount, count(*) AS order_count,
+        {half_even("fsum(amount) / count(*)", 1)} AS avg_order_amount
     FROM valued
     GROUP BY as_of
     HAVING bool_and(amount IS NOT NULL AND category <> '')
 ),
 leaders AS (
     SELECT as_of,
-        (row_number() OVER (PARTITION BY as_of ORDER BY sum(amount) DESC, category))::INT AS place,
-        category, sum(amount) AS category_amount
+        (row_number() OVER (PARTITION BY as_of ORDER BY fsum(amount) DESC, category))::INT AS place,
+        category, fsum(amount) AS category_amount
     FROM valued
     GROUP BY as_of, category
     QUALIFY place <= 10

@@ -56,6 +56,13 @@ def test_halves_round_to_even(check):
     check(lambda value: numeric.round_half_even(value, 2), {1.015: 1.01, 0.125: 0.12}, "double")
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_money_adds_up_to_the_last_digit_in_any_order(spark, partitions):
+    rows = spark.range(50_000, numPartitions=partitions)
+    total = rows.agg(numeric.money_sum(F.col("id") * 7 + 0.45)).first()[0]
+    assert total == math.fsum(number * 7 + 0.45 for number in range(50_000))
+
+
 def test_clipping_keeps_missing_values_missing(check):
     expected = {-1.0: 0.0, 0.5: 0.5, 9.0: 1.0, None: None}
     check(lambda value: numeric.clip(value, 0.0, 1.0), expected, "double")

@@ -3,6 +3,8 @@
 The functions take a table with the columns ``page_id`` and ``body``.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from siftline.sources.documents import read_documents
 RECORDS_KEY = "results"
 USABLE = "ok"
 
+_BEYOND_A_DOUBLE = r"[0-9](?:[0-9.]{16}|[eE][-+]?[0-9]{3})"
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-+.0-9eE]++)'
+_SHIELD = f"number-{uuid.uuid4().hex}:"
+
 
 def read_json_documents(
     spark: SparkSession, folder: str, json_lines: bool = False, strict: bool = False
@@ -46,14 +52,14 @@ def unpack_pages(pages: DataFrame, with_text: bool = False) -> DataFrame:
     opened = _open_envelopes(pages)
     if not with_text:
         return opened.select(*page, F.posexplode_outer("elements").alias("idx", "element"))
-    texts = F.from_json("body", f"{RECORDS_KEY} array<string>")[RECORDS_KEY]
-    pairs = F.arrays_zip(F.col("elements").alias("element"), texts.alias("text"))
+    texts = F.from_json(_shield_numbers(F.col("body")), f"{RECORDS_KEY} array<string>")
+    pairs = F.arrays_zip(F.col("elements").alias("element"), texts[RECORDS_KEY].alias("text"))
     element = F.col("pair.element")
     # from_json gives a string element without its quotes, and a null element as no text at all.
     needs_printing = ~is_object(element) & (
         F.is_variant_null(element) | as_string(element).isNotNull()
     )
-    text = F.when(needs_printing, F.to_json(element)).otherwise(F.col("pair.text"))
+    text = F.when(needs_printing, F.to_json(element)).otherwise(_unshield(F.col("pair.text")))
     return opened.select(*page, F.posexplode_outer(pairs).alias("idx", "pair")).select(
         *page, "idx", element, text.alias("record_json")
     )
@@ -91,3 +97,14 @@ def _open_envelopes(pages: DataFrame) -> DataFrame:
         .withColumn("verdict", verdict)
         .withColumn("unusable_page", F.when(F.col("verdict") != USABLE, F.struct(*pages.columns)))
     )
+
+
+def _shield_numbers(body: Column) -> Column:
+    """Turn numbers into marked strings if ``from_json``, which prints doubles, would change one."""
+    shielded = F.regexp_replace(body, _NEXT_NUMBER, f'$1"{_SHIELD}$2"')
+    return F.when(body.rlike(_BEYOND_A_DOUBLE), shielded).otherwise(body)
+
+
+def _unshield(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"?{_SHIELD}([^"]++)"?', "$1")
+    return F.when(text.contains(_SHIELD), restored).otherwise(text)

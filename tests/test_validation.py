@@ -24,7 +24,7 @@ from siftline.operators.validation import (
 )
 from siftline.plans import users
 from siftline.sources.tables import USER_PAGES
-from tests.helpers import physical_plan, raw_rows, tuples, write_files
+from tests.helpers import column, physical_plan, raw_rows, tuples, write_files
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
@@ -146,6 +146,13 @@ def test_the_strict_job_names_an_unusable_file(spark, tmp_path, out):
         users.run_user_validation(spark, folder, out, strict=True)
 
 
+def test_the_text_of_a_record_keeps_numbers_that_no_double_holds(spark):
+    records = ['{"a":1e400,"1 \\"2":[-0.123456789012345678901,1.0,"3",false]}', "1e-400", '"7"']
+    body = f'{{"count": 3, "results": [{", ".join(records)}]}}'
+    pages = spark.createDataFrame([(1, body)], "page_id bigint, body string")
+    assert column(users.describe_elements(pages), "record_json", "idx") == records
+
+
 def test_records_are_unpacked_as_pythons_json_reader_sees_them(spark, data_dir):
     def elements(body):
         try:

@@ -1,6 +1,8 @@
 """Token ids from a ``tokenizers`` file, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import re
+import struct
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import batched
 from pathlib import Path
@@ -20,6 +22,8 @@ ID_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 _TEXTS_PER_CALL = 256
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,]?)")
 
 
 def split_into_pieces(
@@ -47,7 +51,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         probe = b" One,  two\tthree's\r\n\n4 .\v5\fsix "
         by_word = self._encode([probe])[0] == b"".join(self._encode(probe.split()))
-        self._memo = WordMemo(self._encode) if by_word else None
+        self._memo = WordMemo(self._word_encoder()) if by_word else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return all ids in a row, and the offsets of the texts among them."""
@@ -62,6 +66,30 @@ class _Encoder:
         offsets = offsets_of(pc.binary_length(parts).to_numpy())[bounds] // ID_TYPE.itemsize
         return np.frombuffer(parts.buffers()[2], ID_TYPE, offsets[-1]), offsets
 
+    def _word_encoder(self) -> Callable[[list[bytes]], list[bytes]]:
+        """Hand plain words straight to the tokenizer's model, if a trial shows that this is safe.
+
+        Normalising and splitting take two thirds of the time, yet only respell such a word.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return self._encode
+        splits = (splitter.pre_tokenize_str(normalizer.normalize_str(c)) for c in _LATIN_LETTERS)
+        spellings = ["".join(part for part, _ in split) for split in splits]
+        spelling = dict(zip(map(ord, _LATIN_LETTERS), spellings))
+        endings = dict(zip(("", ".", ","), self._encode([b"", b".", b","])))
+        tokenize = self._tokenizer.model.tokenize
+
+        def encode_word(word: bytes) -> bytes:
+            if (plain := _PLAIN_WORD.fullmatch(word.decode())) is None:
+                return self._encode([word])[0]
+            ids = [token.id for token in tokenize(plain[1].translate(spelling))]
+            return struct.pack(f"<{len(ids)}I", *ids) + endings[plain[2]]
+
+        trial = [f"{c}Te{c}{end}".encode() for c in _LATIN_LETTERS for end in endings]
+        is_safe = list(map(encode_word, trial)) == self._encode(trial)
+        return (lambda words: list(map(encode_word, words))) if is_safe else self._encode
+
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         return [
             np.array(encoding.ids, ID_TYPE).tobytes()

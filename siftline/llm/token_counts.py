@@ -33,6 +33,8 @@ def token_count(text: Column, model_path: str) -> Column:
     piece starts earlier wins. A character without a piece counts once per byte if the model has
     byte pieces; otherwise a run of them counts once. A null or empty text has no tokens.
 
+    Scores are added in double precision from the start of each word. SentencePiece adds them in
+    single precision along the whole text, so its rounding can prefer a path that is a little worse.
     A model whose pieces span several words, or that has no piece for a space, is refused.
     """
     model = Path(model_path).read_bytes()

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.arrays import as_lists, list_sizes, offsets_of
+from siftline.llm.arrays import as_lists, as_objects, list_sizes, offsets_of
 
 # The split pattern that goes with the common byte-level rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -27,12 +27,14 @@ MAX_FOLDED_BYTES = 512
 
 Ranks = Mapping[bytes, int]
 
-_NO_RANK = 2**30
-_START_BITS = 32
-_RANKS_PER_BUCKET = 3
+# A pair of ids is one number, with the left id in the low bits. The largest id marks a word's ends.
+_ID_BITS = 24
+_EDGE = 2**_ID_BITS - 1
+_UNRANKED = 2 ** (2 * _ID_BITS)
+
+_PAIRS_PER_BUCKET = 4
 _BLOCK_SCHEMA = (
-    "documents array<struct<doc_id: bigint, places: array<int>>>, "
-    "words array<string>, long_word_ids array<array<int>>"
+    "documents array<struct<doc_id: bigint, places: array<int>>>, words array<array<bigint>>"
 )
 
 
@@ -51,16 +53,12 @@ def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
     equals first, until no pair has a rank. There are no special tokens. A null or empty text has no
     ids, null and repeated ids pass through, and other columns are ignored.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("a byte-level vocabulary must rank each of the 256 bytes")
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _EDGE:
+        raise ValueError(f"a vocabulary must rank each of the 256 bytes, and stay below {_EDGE}")
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){pattern}"), 0)
     split = documents.select(F.col("doc_id").cast("bigint"), words.alias("words"))
     blocks = split.mapInArrow(partial(_gather_blocks, dict(ranks)), _BLOCK_SCHEMA)
-
-    rank_of = _rank_lookup(ranks)
-    ids_of_words = F.zip_with(
-        "words", "long_word_ids", lambda word, ids: F.coalesce(ids, _word_ids(word, rank_of))
-    )
+    ids_of_words = F.transform("words", _word_encoder(ranks))
 
     def assemble(word_ids: Column) -> Column:
         def with_ids(document: Column) -> Column:
@@ -93,71 +91,64 @@ def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``, which Spark does not do in lambdas."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
 
 
-def _rank_lookup(ranks: Ranks) -> Callable[[Column], Column]:
-    """Make a function from hexadecimal bytes to their rank, or null.
+def _word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
+    """Make the function that folds the merges over a word, given as its pairs of adjacent bytes.
 
-    Spark searches a map from its start, so the literal is divided into many tiny maps by a hash.
+    The state has one number per piece: the rank of merging it with the next piece, above its own id.
+    So the smallest number is the next merge, and that rank is the id of the merged piece.
     """
-    buckets = [{} for _ in range(len(ranks) // _RANKS_PER_BUCKET)]
+    of_bytes, of_longer = {}, {}
     for token, rank in ranks.items():
-        if digits := token.hex().upper():
-            buckets[zlib.crc32(digits.encode()) % len(buckets)][digits] = rank
-    listed = F.lit(json.dumps(buckets, separators=(",", ":")))
-    table = F.from_json(listed, "array<map<string, int>>").cast("array<map<binary, int>>")
-    return lambda digits: table[(F.crc32(digits) % len(buckets)).cast("int")][digits]
-
-
-def _word_ids(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """Fold the merges over one word.
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                merges = of_bytes if len(token) == 2 else of_longer
+                merges[right << _ID_BITS | left] = rank << _ID_BITS | left
+    rank_bytes, rank_longer = _rank_map(of_bytes), _rank_map(of_longer)
+
+    def merge_best(pieces: Column, _: Column) -> Column:
+        def merge_with_previous(second: Column) -> Column:
+            before, best = pieces[second - 2], pieces[second - 1]
+            after = F.coalesce(F.get(pieces, second + 1), F.lit(_EDGE))
+            new_pairs = F.array(
+                best.bitwiseAND(~_EDGE).bitwiseOR(before.bitwiseAND(_EDGE)),
+                F.shiftleft(after.bitwiseAND(_EDGE), _ID_BITS) + F.shiftright(best, _ID_BITS),
+            )
+            merged = F.concat(
+                F.slice(pieces, 1, second - 2),
+                F.transform(new_pairs, rank_longer),
+                F.slice(pieces, second + 2, MAX_FOLDED_BYTES),
+            )
+            return F.when(best < _UNRANKED, merged).otherwise(pieces)
+
+        return _let(F.array_position(pieces, F.array_min(pieces)).cast("int"), merge_with_previous)
+
+    def ids(pieces: Column) -> Column:
+        real = F.slice(pieces, 2, F.size(pieces))
+        return F.transform(real, lambda piece: piece.bitwiseAND(_EDGE).cast("int"))
+
+    def fold(pairs: Column) -> Column:
+        most_merges = F.when(F.size(pairs) <= MAX_FOLDED_BYTES + 1, F.size(pairs) - 2).otherwise(0)
+        steps = F.array_repeat(F.lit(0), most_merges)
+        return F.aggregate(steps, F.transform(pairs, rank_bytes), merge_best, ids)
+
+    return fold
+
+
+def _rank_map(merges: Mapping[int, int]) -> Callable[[Column], Column]:
+    """Make a function that looks a pair up in a literal map, and marks it if it is not there.
 
-    The state has one number per piece: the rank of merging it with the next piece, above its start.
-    The smallest number is therefore the next merge. Dashes at both ends of the word's hexadecimal
-    bytes never merge and give every real piece two neighbours.
+    Spark searches a map from its start, so the literal is divided into many tiny maps by a hash.
     """
-    size = F.octet_length(word)
-
-    def start(pieces: Column, number: Column) -> Column:
-        return pieces[number].bitwiseAND(2**_START_BITS - 1).cast("int")
-
-    def fold(digits: Column) -> Column:
-        def rank_between(first: Column, stop: Column) -> Column:
-            return _let(F.substring(digits, first, stop - first), rank_of)
-
-        def piece(first: Column, pair_stop: Column) -> Column:
-            rank = F.coalesce(rank_between(first, pair_stop), F.lit(_NO_RANK))
-            return F.shiftleft(rank.cast("bigint"), _START_BITS) + first
-
-        def merge_best(pieces: Column, _: Column) -> Column:
-            def merge_with_previous(second: Column) -> Column:
-                before, merged, after, beyond = (start(pieces, second + n) for n in (-2, -1, 1, 2))
-                return F.concat(
-                    F.slice(pieces, 1, second - 2),
-                    F.array(piece(before, after), piece(merged, beyond)),
-                    F.slice(pieces, second + 2, MAX_FOLDED_BYTES),
-                )
-
-            def merge_if_ranked(best: Column) -> Column:
-                merged = _let(F.array_position(pieces, best).cast("int"), merge_with_previous)
-                return F.when(best < _NO_RANK << _START_BITS, merged).otherwise(pieces)
-
-            return _let(F.array_min(pieces), merge_if_ranked)
-
-        def ids(pieces: Column) -> Column:
-            real = F.sequence(F.lit(1), F.size(pieces) - 3)
-            return F.transform(real, lambda n: rank_between(start(pieces, n), start(pieces, n + 1)))
-
-        def merged_unless_whole(whole: Column) -> Column:
-            starts = F.sequence(F.lit(1), 2 * size + 5, F.lit(2))
-            single_bytes = F.transform(starts, lambda first: piece(first, first + 4))
-            merged = F.aggregate(F.array_repeat(F.lit(0), size - 1), single_bytes, merge_best, ids)
-            return F.when(whole.isNull(), merged).otherwise(F.array(whole))
-
-        return _let(rank_between(F.lit(3), 2 * size + 3), merged_unless_whole)
-
-    return _let(F.concat(F.lit("--"), F.hex(word), F.lit("--")).cast("binary"), fold)
+    buckets = [{} for _ in range(len(merges) // _PAIRS_PER_BUCKET | 1)]
+    for pair, ranked in merges.items():
+        buckets[pair % len(buckets)][pair] = ranked
+    listed = F.lit(json.dumps(buckets, separators=(",", ":")))
+    table = F.from_json(listed, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
+    return lambda pair: F.coalesce(table[pair % len(buckets)][pair], pair.bitwiseOR(_UNRANKED))
 
 
 def _gather_blocks(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,19 +157,36 @@ def _gather_blocks(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[
         words = batch["words"].flatten().dictionary_encode()
         places = as_lists(words.indices, offsets_of(list_sizes(batch["words"])))
         documents = pa.StructArray.from_arrays([batch["doc_id"], places], ["doc_id", "places"])
-        sizes = pc.binary_length(words.dictionary).to_numpy()
-        long_word_ids = [None] * len(sizes)
-        for place in np.flatnonzero(sizes > MAX_FOLDED_BYTES):
-            long_word_ids[place] = _long_word_ids(words.dictionary[place].as_py().encode(), ranks)
-        columns = (documents, words.dictionary, pa.array(long_word_ids, pa.list_(pa.int32())))
-        block = [as_lists(values, [0, len(values)]) for values in columns]
-        yield pa.record_batch(block, names=["documents", "words", "long_word_ids"])
+        pairs = _adjacent_pairs(as_objects(words.dictionary.cast(pa.binary())), ranks)
+        block = [as_lists(values, [0, len(values)]) for values in (documents, pairs)]
+        yield pa.record_batch(block, names=["documents", "words"])
+
+
+def _adjacent_pairs(words: list[bytes], ranks: Ranks) -> pa.ListArray:
+    """Spell each word in the ids of its bytes, between two edges, and pair the neighbours.
+
+    A word that is a token, or too long to fold, is spelled in its final ids instead.
+    """
+    finished = {
+        number: [ranks[word]] if word in ranks else _long_word_ids(word, ranks)
+        for number, word in enumerate(words)
+        if word in ranks or len(word) > MAX_FOLDED_BYTES
+    }
+    for number, ids in finished.items():
+        words[number] = bytes(len(ids))
+    offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+    spelled = byte_ids[np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)]
+    spelled[offsets] = _EDGE
+    for number, ids in finished.items():
+        spelled[offsets[number] + 1 : offsets[number + 1]] = ids
+    pairs = np.left_shift(spelled[1:], _ID_BITS, dtype=np.int64)
+    pairs |= spelled[:-1]
+    return as_lists(pairs, offsets)
 
 
 def _long_word_ids(word: bytes, ranks: Ranks) -> list[int]:
     """Make the same merges as the fold, taking the next one from a heap."""
-    if word in ranks:
-        return [ranks[word]]
     stop_of = {first: first + 1 for first in range(len(word))}
     first_of = {stop: first for first, stop in stop_of.items()}
     pairs: list[tuple[int, int, int, int]] = []

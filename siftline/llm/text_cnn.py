@@ -1,9 +1,9 @@
 """A small convolutional text classifier in NumPy.
 
-A word's vector is the sum of three rows of one table, chosen by two hashes of the word and one of
-its first letters. So there is no vocabulary, two words hardly ever collide in full, and unseen forms
-share a row with their stem. Filters of several widths slide over the whole text, each keeps its
-largest response, and a logistic unit weighs those.
+A word's vector is the sum of a few rows of one table, chosen by two hashes each of the word and of
+its stems, which are its first letters. So there is no vocabulary, two words hardly ever collide in
+full, and unseen forms share rows with known ones. Filters of several widths slide over the whole
+text, each keeps its largest response, and a logistic unit weighs those.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,9 @@ import xxhash
 
 from siftline.llm.words import NON_ALPHANUMERIC, Words, text_slices
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
+_ROWS_PER_WORD = 2 * (1 + len(_STEM_BYTES))
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_AT_ONCE = 16_384
 
 
@@ -28,10 +30,12 @@ class NetworkSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 400
+    steps: int = 300
     texts_per_class_and_step: int = 16
     learning_rate: float = 0.02
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.005
+    initial_noise: float = 0.01
+    label_noise: float = 0.05
     seed: int = 42
 
 
@@ -71,13 +75,15 @@ class TextCnn:
         return pa.array(self._head(pooled)[1])
 
     def gradients(
-        self, texts: Sequence[np.ndarray], labels: np.ndarray
+        self, texts: Sequence[np.ndarray], labels: np.ndarray, label_noise: float
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Differentiate the mean log loss of texts that are given as their words' table rows.
 
-        Returns the gradients of the dense weights, then table rows and a gradient for each.
+        The loss expects the share ``label_noise`` of labels to be wrong, so it is not worth
+        memorising those. Returns the gradients of the dense weights, then table rows and a
+        gradient for each.
         """
-        padding = np.full((self.span, 3), len(self.table) - 1)
+        padding = np.full((self.span, _ROWS_PER_WORD), len(self.table) - 1)
         peak_rows = []
         for text in texts:
             rows = np.concatenate([padding, text, padding[1:]])
@@ -90,12 +96,14 @@ class TextCnn:
         peak_windows = self.table[peak_rows].sum(axis=3).reshape(len(texts), *self.filters.shape)
 
         hidden, scores = self._head((peak_windows * self.filters).sum(axis=2))
-        at_output = (scores - labels) / len(labels)
+        chances = label_noise + (1 - 2 * label_noise) * np.where(labels, scores, 1 - scores)
+        slopes = (1 - 2 * label_noise) * scores * (1 - scores) * np.where(labels, -1, 1)
+        at_output = slopes / np.maximum(chances, 1e-12) / len(labels)
         at_peaks = np.outer(at_output, self.output) * (hidden > 0)
         at_filters = np.einsum("tf,tfw->fw", at_peaks, peak_windows)
         dense = [at_filters, at_peaks.sum(axis=0), at_output @ hidden, at_output.sum(keepdims=True)]
         at_words = (at_peaks[:, :, None] * self.filters).reshape(-1, self.table.shape[1])
-        return dense, peak_rows.ravel(), np.repeat(at_words, 3, axis=0)
+        return dense, peak_rows.ravel(), np.repeat(at_words, _ROWS_PER_WORD, axis=0)
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
@@ -123,7 +131,8 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Tex
         return model
 
     encoded = _encode(texts, settings.table_rows)
-    # From random weights, max pooling would memorise each text's rare words. So the first dimension
+    model.table[:-1] = rng.normal(0, settings.initial_noise, model.table[:-1].shape)
+    # From noise alone, max pooling would memorise each text's rare words. So the first dimension
     # starts as the evidence that a row carries, and half of the filters start by looking for it.
     model.table[:-1, 0] = _evidence(encoded, classes, settings.table_rows)
     model.filters[::2, 0], model.output[::2] = 1.0, 0.5
@@ -132,10 +141,12 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Tex
     moments = [np.zeros((2, *weight.shape)) for weight in weights]
     for step in range(1, settings.steps + 1):
         batch = np.concatenate([rng.choice(of, settings.texts_per_class_and_step) for of in classes])
-        dense, rows, at_rows = model.gradients([encoded[n] for n in batch], labels[batch])
+        examples = [encoded[number] for number in batch]
+        dense, rows, at_rows = model.gradients(examples, labels[batch], settings.label_noise)
+        rate = settings.learning_rate * min(1, 2 * (1 - step / (settings.steps + 1)))
         dense[0] *= in_use
         for weight, gradient, moment in zip(weights, dense, moments):
-            weight -= settings.learning_rate * _adam(gradient, moment, step)
+            weight -= rate * _adam(gradient, moment, step)
         np.subtract.at(model.table, rows, (settings.embedding_rate * at_rows).astype(np.float32))
         model.table[-1] = 0
     return model
@@ -146,10 +157,13 @@ def _split(texts: pa.Array) -> Words:
 
 
 def _table_rows(words: list[bytes], table_rows: int) -> np.ndarray:
-    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    # The stem's four bytes are one number, which a multiplication by a large odd constant scatters.
-    stems = np.array(words, f"S{_STEM_BYTES}").view("<u4") * np.uint64(0x9E3779B97F4A7C15)
-    return (np.stack([whole, whole >> 32, stems >> 32], axis=1) % table_rows).astype(np.int32)
+    hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))]
+    # A stem's bytes are one number, which multiplications by a large odd constant scatter.
+    heads = np.array(words, "S8").view("<u8")
+    for size in _STEM_BYTES:
+        stems = (heads % 256**size + (size << 56)) * _GOLDEN_RATIO
+        hashes.append((stems ^ stems >> 32) * _GOLDEN_RATIO)
+    return np.stack(hashes, axis=1).view(np.uint32) % table_rows
 
 
 def _encode(texts: pa.Array, table_rows: int) -> list[np.ndarray]:
@@ -172,7 +186,8 @@ def _evidence(encoded: list[np.ndarray], classes: list[np.ndarray], table_rows:
     spread = sigmas * np.sqrt(positive * negative / np.maximum(total, 1) + sigmas**2 / 4)
     wilson_bound = (positive + sigmas**2 / 2 - spread) / (total + sigmas**2)
     usual = (positive.sum() + 1) / (total.sum() + 2)
-    return np.maximum(wilson_bound - usual, 0) / (1 - usual)
+    # It saturates, so one row that a word merely collides with weighs less than two of its own.
+    return np.clip(2 * (wilson_bound - usual) / (1 - usual), 0, 1)
 
 
 def _adam(gradient: np.ndarray, moments: np.ndarray, step: int) -> np.ndarray:

@@ -1,14 +1,15 @@
 """A small convolutional text classifier in NumPy.
 
-A word's vector is the sum of a few rows of one table, chosen by two hashes each of the word and of
-its stems, which are its first letters. So there is no vocabulary, two words hardly ever collide in
-full, and unseen forms share rows with known ones. Filters of several widths slide over the whole
-text, each keeps its largest response, and a logistic unit weighs those.
+A word's vector is the sum of hashed embeddings of the word and of its stems, which are its first
+letters. So there is no vocabulary, and unseen forms share something with known ones. Each embedding
+is the element-wise minimum of two hashed rows, so colliding with a telling word in one of them lends
+nothing. Filters of several widths slide over the whole text, each keeps its largest response, and a
+logistic unit weighs those.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class TextCnn:
         words = _split(texts)
         distinct, places = words.distinct()
         rows = _table_rows(distinct, len(self.table) - 1)
-        vectors = np.vstack([sum(self.table.take(column, 0) for column in rows.T), self.table[-1:]])
+        vectors = np.vstack([self._embed(rows), self.table[-1:]])
         # Padding before every text keeps each window within one text.
         places = np.insert(places, np.repeat(words.bounds, self.span), len(distinct))
         starts = words.bounds[:-1] + self.span * np.arange(len(texts))
@@ -81,19 +82,19 @@ class TextCnn:
 
         The loss expects the share ``label_noise`` of labels to be wrong, so it is not worth
         memorising those. Returns the gradients of the dense weights, then table rows and a
-        gradient for each.
+        gradient for each. Both rows of an embedding move together.
         """
         padding = np.full((self.span, _ROWS_PER_WORD), len(self.table) - 1)
         peak_rows = []
         for text in texts:
             rows = np.concatenate([padding, text, padding[1:]])
-            vectors = sum(self.table.take(column, 0) for column in rows.T)
+            vectors = self._embed(rows)
             count = len(rows) - self.span + 1
             windows = np.hstack([vectors[shift : shift + count] for shift in range(self.span)])
             peaks = (self.filters @ windows.T).argmax(axis=1)
             peak_rows.append(rows[peaks[:, None] + np.arange(self.span)])
         peak_rows = np.stack(peak_rows)
-        peak_windows = self.table[peak_rows].sum(axis=3).reshape(len(texts), *self.filters.shape)
+        peak_windows = self._embed(peak_rows).reshape(len(texts), *self.filters.shape)
 
         hidden, scores = self._head((peak_windows * self.filters).sum(axis=2))
         chances = label_noise + (1 - 2 * label_noise) * np.where(labels, scores, 1 - scores)
@@ -105,6 +106,10 @@ class TextCnn:
         at_words = (at_peaks[:, :, None] * self.filters).reshape(-1, self.table.shape[1])
         return dense, peak_rows.ravel(), np.repeat(at_words, _ROWS_PER_WORD, axis=0)
 
+    def _embed(self, rows: np.ndarray) -> np.ndarray:
+        taken = (self.table.take(column, 0) for column in np.moveaxis(rows, -1, 0))
+        return sum(np.minimum(one, other) for one, other in batched(taken, 2))
+
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
         return hidden, np.exp(-np.logaddexp(0, -(hidden @ self.output + self.output_bias)))
@@ -186,7 +191,7 @@ def _evidence(encoded: list[np.ndarray], classes: list[np.ndarray], table_rows:
     spread = sigmas * np.sqrt(positive * negative / np.maximum(total, 1) + sigmas**2 / 4)
     wilson_bound = (positive + sigmas**2 / 2 - spread) / (total + sigmas**2)
     usual = (positive.sum() + 1) / (total.sum() + 2)
-    # It saturates, so one row that a word merely collides with weighs less than two of its own.
+    # It saturates, so that telling words look alike whether they are common or rare.
     return np.clip(2 * (wilson_bound - usual) / (1 - usual), 0, 1)
 
 

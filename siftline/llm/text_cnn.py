@@ -115,7 +115,9 @@ class TextCnn:
         return hidden, np.exp(-np.logaddexp(0, -(hidden @ self.output + self.output_bias)))
 
 
-def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> TextCnn:
+def train(
+    texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, settings: NetworkSettings
+) -> TextCnn:
     """Fit a network to texts labelled 0 or 1, on batches that hold both classes equally.
 
     Without texts of both classes, every text gets the smoothed share of positive labels.
@@ -135,8 +137,9 @@ def train(texts: pa.Array, labels: np.ndarray, settings: NetworkSettings) -> Tex
         model.output_bias += np.log((len(classes[1]) + 1) / (len(classes[0]) + 1))
         return model
 
-    encoded = _encode(texts, settings.table_rows)
-    model.table[:-1] = rng.normal(0, settings.initial_noise, model.table[:-1].shape)
+    encoded = _EncodedTexts(texts, settings.table_rows)
+    rng.standard_normal(dtype=np.float32, out=model.table[:-1])
+    model.table *= settings.initial_noise
     # From noise alone, max pooling would memorise each text's rare words. So the first dimension
     # starts as the evidence that a row carries, and half of the filters start by looking for it.
     model.table[:-1, 0] = _evidence(encoded, classes, settings.table_rows)
@@ -171,17 +174,23 @@ def _table_rows(words: list[bytes], table_rows: int) -> np.ndarray:
     return np.stack(hashes, axis=1).view(np.uint32) % table_rows
 
 
-def _encode(texts: pa.Array, table_rows: int) -> list[np.ndarray]:
-    encoded = []
-    for part in text_slices(texts):
-        words = _split(texts[part])
-        distinct, places = words.distinct()
-        rows = _table_rows(distinct, table_rows)[places]
-        encoded += [rows[first:stop] for first, stop in pairwise(words.bounds)]
-    return encoded
+class _EncodedTexts:
+    """The table rows of each text's words, stored once per distinct word of a slice."""
+
+    def __init__(self, texts: pa.Array, table_rows: int):
+        self._texts = []
+        for part in text_slices(texts):
+            words = _split(texts[part])
+            distinct, places = words.distinct()
+            rows = _table_rows(distinct, table_rows)
+            self._texts += [(rows, places[first:stop]) for first, stop in pairwise(words.bounds)]
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        rows, places = self._texts[number]
+        return rows.take(places, 0)
 
 
-def _evidence(encoded: list[np.ndarray], classes: list[np.ndarray], table_rows: int) -> np.ndarray:
+def _evidence(encoded: _EncodedTexts, classes: list[np.ndarray], table_rows: int) -> np.ndarray:
     """Tell how far the positive share of each row's texts surely exceeds the usual, from 0 to 1."""
     counts = np.zeros((2, table_rows))
     for label, members in enumerate(classes):

@@ -112,7 +112,7 @@ def fit_classifier(
     within = F.broadcast(sizes.where(F.col("so_far") <= settings.max_bytes_per_class))
     sample = candidates.join(within, list(order), "left_semi").dropDuplicates(list(order))
     sample = sample.toArrow().sort_by([(name, "ascending") for name in order])
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings.network)
+    return train(sample["text"], sample["toxic"].to_numpy(), settings.network)
 
 
 def calibrate_thresholds(

@@ -7,13 +7,11 @@ once, merges those, and puts the documents' ids together from the results.
 import base64
 import heapq
 import json
-import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +95,8 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
     """Make the function that folds the merges over a word, given as its pairs of adjacent bytes.
 
-    The state has one number per piece: the rank of merging it with the next piece, above its own id.
-    So the smallest number is the next merge, and that rank is the id of the merged piece.
+    The state has one number per piece: the rank of merging it with the next piece, above its own
+    id. So the smallest number is the next merge, and that rank is the id of the merged piece.
     """
     of_bytes, of_longer = {}, {}
     for token, rank in ranks.items():

@@ -3,8 +3,8 @@
 The rows are dealt into shards and the queries into blocks, both of bounded size. A task indexes one
 shard as postings and answers one block from it, and the shards' short lists are merged.
 
-Every query term has a bound on what it can add to a score. The terms with the smallest bounds, which
-together cannot reach the k-th best score known, are non-essential. Only the essential terms'
+Every query term has a bound on what it can add to a score. The terms with the smallest bounds,
+which together cannot reach the k-th best score known, are non-essential. Only the essential terms'
 postings are traversed. The others are probed for the rows that are still competitive.
 """
 

@@ -1,4 +1,4 @@
-"""The corpus operators applied to the whole stored tables, with results that are easy to compare."""
+"""The corpus operators applied to the whole stored tables, with results in comparable form."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,7 +113,7 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document. ``predicted`` uses the common threshold, ``rejected`` its language's."""
+    """Score every document. ``predicted`` uses one threshold, ``rejected`` its language's."""
     settings = ToxicitySettings()
     documents, labels = load_documents(spark, data_dir), training_labels(spark, data_dir)
     return screen_toxicity(documents, labels, settings).select(
@@ -129,13 +129,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the 50-word windows that earlier documents hold, and report what each one keeps."""
     spaced = F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
-    return remove_repeated_passages(load_documents(spark, data_dir).select("doc_id", "text")).select(
+    documents = load_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_passages(documents).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256")
     )
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its licence labels, its best score, and the places of the base phrases."""
+    """Give every document its licence labels, its best score and the places of the base phrases."""
     scanned = scan_licenses(load_documents(spark, data_dir))
     base = F.filter("matches", lambda match: match["phrase"].isin(*BASE_PHRASES))
 

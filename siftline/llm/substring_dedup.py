@@ -1,9 +1,9 @@
 """Removal of passages that an earlier document already holds, found by difference-cover anchors.
 
-A difference cover modulo a period is a set of residues whose differences give every residue. However
-two copies of a passage are shifted against each other, less than one period into them both stand at
-a cover position. So only the short anchors at cover positions are hashed, about a fifth of all
-positions, and no repeated window is missed. Anchors that occur again are extended to the whole
+A difference cover modulo a period is a set of residues whose differences give every residue.
+However two copies of a passage are shifted against each other, less than one period into them both
+stand at a cover position. So only the short anchors at cover positions are hashed, about a fifth of
+all positions, and no repeated window is missed. Anchors that occur again are extended to the whole
 windows around them, and only those are compared.
 
 A task settles the repeats within each of its batches, and lets only the batch's earliest occurrence

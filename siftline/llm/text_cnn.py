@@ -2,9 +2,9 @@
 
 A word's vector is the sum of hashed embeddings of the word and of its stems, which are its first
 letters. So there is no vocabulary, and unseen forms share something with known ones. Each embedding
-is the element-wise minimum of two hashed rows, so colliding with a telling word in one of them lends
-nothing. Filters of several widths slide over the whole text, each keeps its largest response, and a
-logistic unit weighs those.
+is the element-wise minimum of two hashed rows, so colliding with a telling word in one of them
+lends nothing. Filters of several widths slide over the whole text, each keeps its largest response,
+and a logistic unit weighs those.
 """
 
 from collections.abc import Sequence
@@ -148,7 +148,7 @@ def train(
     weights = [model.filters, model.filter_bias, model.output, model.output_bias]
     moments = [np.zeros((2, *weight.shape)) for weight in weights]
     for step in range(1, settings.steps + 1):
-        batch = np.concatenate([rng.choice(of, settings.texts_per_class_and_step) for of in classes])
+        batch = np.ravel([rng.choice(each, settings.texts_per_class_and_step) for each in classes])
         examples = [encoded[number] for number in batch]
         dense, rows, at_rows = model.gradients(examples, labels[batch], settings.label_noise)
         rate = settings.learning_rate * min(1, 2 * (1 - step / (settings.steps + 1)))

@@ -1,8 +1,8 @@
 """Token counts under a unigram vocabulary, by a Viterbi search that keeps no pieces.
 
-An Aho-Corasick automaton lists all vocabulary matches of a word in one pass. The search carries only
-the best score and that path's number of tokens, so there is nothing to trace back. No piece reaches
-across the start of a word, so a task searches each distinct word once. Nothing is shuffled.
+An Aho-Corasick automaton lists all vocabulary matches of a word in one pass. The search carries
+only the best score and that path's number of tokens, so there is nothing to trace back. No piece
+reaches across the start of a word, so a task searches each distinct word once. Nothing is shuffled.
 """
 
 import math
@@ -20,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from siftline.llm.arrays import as_binaries, as_objects, offsets_of
 from siftline.llm.words import WordMemo, over_texts
 
-# SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
+# SentencePiece's sign for a space, and how far below the worst piece an unknown character scores.
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
 

@@ -43,7 +43,7 @@ def split_into_pieces(
 
 
 class _Encoder:
-    """Encodes batches of texts. If white space means nothing to it, each distinct word only once."""
+    """Encodes batches of texts. If white space means nothing to it, each distinct word once."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)

@@ -6,7 +6,6 @@ is scored where it is read. The thresholds come from all labels of a fold that t
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

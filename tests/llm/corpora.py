@@ -17,8 +17,9 @@ ODD_TEXTS = [
     "one",
     "Two  Words",
     " it's THEY'LL  we've\n\n1234 5.6  \n ",
-    "Ünïcode ÉÈ é ́x ΟΔΟΣ İ 漢字テスト 👩‍👩‍👧 𝔘𝔫  nbsp em     x",
-    "nul\x00byte \x1c\x1f\x85 <|endoftext|> <s> ▁mark ﻿�",
+    "Ünïcode ÉÈ e\u0301 \u0301x ΟΔΟΣ İ 漢字テスト 👩\u200d👩\u200d👧 𝔘𝔫",
+    "x \u00a0nbsp\u2003em\u2028 \u00a0  x",
+    "nul\x00byte \x1c\x1f\x85 <|endoftext|> <s> ▁mark \ufeff\ufffd",
     "a" * 3001 + " " * 700 + "=-" * 400 + " " + "ab" * 255,
 ]
 

@@ -51,6 +51,24 @@ def stratify(
     return numbered.withColumns(assignment).drop("_number")
 
 
+def stratified_sample(
+    rows: DataFrame, key: str, label: str, sizes: Mapping[int, int], max_rows: int, seed: int = 42
+) -> DataFrame:
+    """Return at most ``max_rows`` of the labelled rows, whose classes have the given ``sizes``.
+
+    Each class gets its share, and at least one row, from those with the smallest seeded hashes of
+    their unique ``key``. So the sample does not depend on the order or partitioning of the rows.
+    """
+    total = sum(sizes.values())
+    if total <= max_rows:
+        return rows
+    rare, common = sorted(CLASSES, key=lambda each: sizes.get(each, 0))
+    quota = math.ceil(Fraction(max_rows * sizes.get(rare, 0), total))
+    order = [F.xxhash64(F.lit("sample"), F.lit(seed), key), key]
+    few, many = (rows.where(F.col(label) == each).orderBy(*order) for each in (rare, common))
+    return few.limit(quota).union(many.limit(max_rows - quota))
+
+
 def _test_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
     n_rows = sum(sizes.values())
     n_test = math.ceil(n_rows * Fraction(str(test_share)))

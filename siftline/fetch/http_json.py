@@ -1,12 +1,21 @@
 """Fetching JSON documents by HTTP GET."""
 
+import io
 import json
-from collections.abc import Mapping
-from http.client import HTTPConnection, HTTPException, HTTPSConnection
+import time
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
+from socket import socket
+from ssl import SSLEOFError
 from typing import Any, NoReturn
 from urllib.parse import quote, urlsplit, urlunsplit
 
-from siftline.fetch.calls import Call, FetchError
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from siftline.fetch.calls import Call, FetchError, FetchPolicy
+from siftline.fetch.service import Service, fetch_keys
 
 _CONNECTIONS = {"http": HTTPConnection, "https": HTTPSConnection}
 
@@ -28,13 +37,16 @@ def _refuse_constant(name: str) -> NoReturn:
 
 
 class HttpJsonFetcher:
-    """Gets ``url_template`` with the escaped key in place of ``{key}``, returning the JSON text.
+    """Gets ``url_template``, with the escaped key for ``{key}`` or ``{id}``, and returns the JSON.
 
-    The calls of a task share a pool of keep-alive connections. Redirects are not followed.
+    The calls of a task share a pool of keep-alive connections. One that the server has closed while
+    it was idle is replaced within the same attempt. The timeout covers the whole response.
+    Redirects are not followed.
     """
 
     def __init__(self, url_template: str, headers: Mapping[str, str] | None = None):
-        url = urlsplit(url_template)
+        self.url_template = url_template.replace("{id}", "{key}")
+        url = urlsplit(self.url_template)
         self._scheme, self._host = url.scheme, url.netloc
         self._target = urlunsplit(("", "", url.path or "/", url.query, ""))
         if self._scheme not in _CONNECTIONS or "{key}" not in self._target:
@@ -43,7 +55,12 @@ class HttpJsonFetcher:
         self._idle: list[HTTPConnection] = []
 
     def __call__(self, call: Call) -> str:
-        status, payload = self._get(call)
+        target = self._target.replace("{key}", quote(str(call.key), safe=""))
+        try:
+            status, payload = self._get(target, time.monotonic() + call.timeout_s)
+        except (OSError, HTTPException) as problem:
+            kind = "timeout" if isinstance(problem, TimeoutError) else "no_reply"
+            raise FetchError(kind, f"GET {target}: {problem!r}") from problem
         try:
             body = payload.decode()
         except UnicodeDecodeError:
@@ -55,19 +72,73 @@ class HttpJsonFetcher:
         """Make a new connection. Override this for a proxy or a particular TLS context."""
         return _CONNECTIONS[self._scheme](self._host, timeout=timeout_s)
 
-    def _get(self, call: Call) -> tuple[int, bytes]:
-        target = self._target.replace("{key}", quote(str(call.key), safe=""))
+    def _get(self, target: str, deadline: float) -> tuple[int, bytes]:
         try:
             connection = self._idle.pop()
-        except IndexError:
-            connection = self.open_connection(call.timeout_s)
-        try:
-            connection.request("GET", target, headers=self._headers)
-            response = connection.getresponse()
+            response = self._ask(connection, target, deadline)
+        except (IndexError, ConnectionError, SSLEOFError):
+            connection = self.open_connection(_time_left(deadline))
+            response = self._ask(connection, target, deadline)
+        with _closed_on_failure(connection):
             reply = response.status, response.read()
-        except (OSError, HTTPException) as problem:
-            connection.close()
-            kind = "timeout" if isinstance(problem, TimeoutError) else "no_reply"
-            raise FetchError(kind, f"GET {target}: {problem!r}") from problem
-        self._idle.append(connection)
+        if not response.will_close:
+            self._idle.append(connection)
         return reply
+
+    def _ask(self, connection: HTTPConnection, target: str, deadline: float) -> HTTPResponse:
+        def timed_response(sock: socket, **details: Any) -> HTTPResponse:
+            response = HTTPResponse(sock, **details)
+            response.fp = io.BufferedReader(_TimedReader(response.fp, sock, deadline))
+            return response
+
+        with _closed_on_failure(connection):
+            connection.response_class = timed_response
+            if connection.sock is not None:
+                connection.sock.settimeout(_time_left(deadline))
+            connection.request("GET", target, headers=self._headers)
+            return connection.getresponse()
+
+
+class _TimedReader(io.RawIOBase):
+    """Gives each read only the time that is left, so a trickling reply cannot outlast it."""
+
+    def __init__(self, source: io.BufferedIOBase, sock: socket, deadline: float):
+        self._source, self._sock, self._deadline = source, sock, deadline
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._sock.settimeout(_time_left(self._deadline))
+        return self._source.readinto1(buffer)
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+
+@contextmanager
+def _closed_on_failure(connection: HTTPConnection) -> Iterator[None]:
+    try:
+        yield
+    except BaseException:
+        connection.close()
+        raise
+
+
+def _time_left(deadline: float) -> float:
+    if (left := deadline - time.monotonic()) <= 0:
+        raise TimeoutError
+    return left
+
+
+def fetch_urls(
+    rows: DataFrame, key: str, service: Service, policy: FetchPolicy = FetchPolicy()
+) -> DataFrame:
+    """Run ``fetch_keys`` on a service with an ``HttpJsonFetcher``, and add each key's ``url``."""
+    escaped = F.url_encode(F.col(key).cast("string"))
+    for form_spelling, path_spelling in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        escaped = F.replace(escaped, F.lit(form_spelling), F.lit(path_spelling))
+    url = F.replace(F.lit(service.fetcher.url_template), F.lit("{key}"), escaped)
+    outcomes = fetch_keys(rows, key, service, policy)
+    return outcomes.select(key, url.alias("url"), *outcomes.columns[1:])

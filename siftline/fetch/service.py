@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 import siftline
 from siftline.fetch.calls import OUTCOME_SCHEMA, Call, Caller, Fetcher, FetchPolicy
 from siftline.operators.joins import Lookup
-from siftline.workspace import checkpoint, scratch_path, scratch_table, shuffle_partitions
+from siftline.sources.batch_tables import BATCH, BatchTable
+from siftline.workspace import scratch_path, shuffle_partitions
 
 PRIOR_CALLS = "prior_calls"
 CONTEXT = "context"
@@ -44,26 +45,39 @@ class Service:
         return requests.withColumn(CONTEXT, F.lit(None).cast("string"))
 
 
-def call_service(requests: DataFrame, key: str, service: Service, policy: FetchPolicy) -> DataFrame:
+def call_service(
+    requests: DataFrame,
+    key: str,
+    service: Service,
+    policy: FetchPolicy,
+    journal_dir: str | None = None,
+) -> DataFrame:
     """Add the outcome columns to ``requests``, which has one row per key and its ``prior_calls``.
 
-    The result may make its calls whenever it is computed, so store it right away.
+    Each wave is written once, to a journal, and the result reads from there. A job that passes the
+    same ``journal_dir`` after a stop calls only the keys that are not in it yet.
     """
     spark = requests.sparkSession
+    schema = f"{requests.schema.toNullable().toDDL()}, {OUTCOME_SCHEMA}"
+    journal = BatchTable(spark, journal_dir or scratch_path(spark, "outcomes"), schema)
+    finished = journal.batches()
+    if finished:
+        called = journal.read(finished).select(F.col(key).alias("_called"))
+        requests = requests.join(called, F.col(key).eqNullSafe(F.col("_called")), "left_anti")
+
     tasks = min(policy.max_concurrent, shuffle_partitions(spark))
-    prepared = checkpoint(service.prepare(requests, key, policy.max_attempts))
-    waves = math.ceil(prepared.count() / (tasks * KEYS_PER_TASK))
-    if waves <= 1:
-        return _fetch_wave(prepared, key, service, policy, tasks)
-
-    due, done = scratch_path(spark, "requests"), scratch_path(spark, "outcomes")
-    dealt = prepared.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))
-    dealt.repartition("wave", F.hash(key) % tasks).write.partitionBy("wave").parquet(due)
-    stored = spark.read.schema(dealt.schema).parquet(due)
+    waves = math.ceil(requests.count() / (tasks * KEYS_PER_TASK))
+    dealt = service.prepare(requests, key, policy.max_attempts).withColumn(
+        "wave", F.pmod(F.xxhash64(key), F.lit(max(waves, 1)))
+    )
+    if waves > 1:
+        due = scratch_path(spark, "requests")
+        dealt.repartition("wave", F.hash(key) % tasks).write.partitionBy("wave").parquet(due)
+        dealt = spark.read.schema(dealt.schema).parquet(due)
     for wave in range(waves):
-        its_turn = stored.where(F.col("wave") == wave).drop("wave")
-        _fetch_wave(its_turn, key, service, policy, tasks).write.mode("append").parquet(done)
-    return spark.read.parquet(done)
+        its_turn = dealt.where(F.col("wave") == wave).drop("wave")
+        journal.write(len(finished) + wave, _fetch_wave(its_turn, key, service, policy, tasks))
+    return journal.read().drop(BATCH)
 
 
 def _fetch_wave(
@@ -105,16 +119,14 @@ def fetch_keys(
     The columns are the key, ``ok``, ``attempts``, ``body``, ``error``, ``reason`` and
     ``backoff_s``. A key that fails every attempt is a row like any other.
     """
-    outcomes = call_service(first_requests(rows, key), key, service, policy)
-    return scratch_table(outcomes.drop(PRIOR_CALLS))
+    return call_service(first_requests(rows, key), key, service, policy).drop(PRIOR_CALLS)
 
 
 def enrich(
     rows: DataFrame, key: str, service: Service, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
     """Add its key's outcome to every row, fetching a repeated key only once."""
-    outcomes = call_service(first_requests(rows, key), key, service, policy)
-    return Lookup(outcomes.drop(PRIOR_CALLS), [key]).attach(rows)
+    return Lookup(fetch_keys(rows, key, service, policy), [key]).attach(rows)
 
 
 def failed_keys(outcomes: DataFrame, key: str) -> DataFrame:

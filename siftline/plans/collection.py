@@ -18,10 +18,10 @@ from siftline.fetch.service import (
     fetch_keys,
 )
 from siftline.functions.numeric import percent
-from siftline.sources.batch_tables import KeyedTable, batch_of_day
+from siftline.sources.batch_tables import KeyedTable
 from siftline.sources.sinks import save_json, save_tables
 from siftline.sources.tables import PRODUCT_REPLIES, PRODUCT_REQUESTS
-from siftline.workspace import scratch_path
+from siftline.workspace import checkpoint, scratch_path, scratch_table
 
 KEY = "product_id"
 DEAD_LETTER_SCHEMA = "id bigint, ok boolean, error string, reason string, attempts int"
@@ -66,48 +66,53 @@ def read_dead_letters(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def collected_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """Open the table that the daily runs keep, with one batch per day."""
+    """Open the table that the daily runs keep, with one batch per run."""
     return KeyedTable(spark, f"{output_dir}/collected", COLLECTED_SCHEMA, [KEY])
 
 
 def collect_day(
-    requests: DataFrame, day: date, table: KeyedTable, service: Service, policy: FetchPolicy
+    keys: DataFrame, day: date, output_dir: str, service: Service, policy: FetchPolicy
 ) -> None:
-    """Fetch the keys requested on ``day`` that have not succeeded yet, unless that day is done."""
-    batch = batch_of_day(day)
-    if batch in table.batches():
+    """Fetch those of a day's distinct keys that have neither succeeded nor been tried since.
+
+    So a finished day makes no calls again, while a key that came late for it is still fetched.
+    """
+    table = collected_table(keys.sparkSession, output_dir)
+    counts = (F.zeroifnull("calls").alias(PRIOR_CALLS), F.zeroifnull("runs").alias("runs"))
+    due = _still_due(keys.withColumn("day", F.lit(day)), table).select(KEY, "day", *counts)
+    due = checkpoint(due)
+    if due.isEmpty():
         return
-    due = (
-        requests.where(F.col("requested_at").cast("date") == day)
-        .select(KEY)
-        .distinct()
-        .join(table.current(), KEY, "left")
-        .where(~F.col("ok").eqNullSafe(True))
-        .select(KEY, F.zeroifnull("calls").alias(PRIOR_CALLS), F.zeroifnull("runs").alias("runs"))
-    )
-    changes = call_service(due, KEY, service, policy).select(
+    run_no = max(table.batches(), default=0) + 1
+    changes = call_service(due, KEY, service, policy, f"{output_dir}/calls/{run_no}").select(
         KEY,
         "ok",
         (F.col("runs") + 1).alias("runs"),
         (F.col(PRIOR_CALLS) + F.col("attempts")).alias("calls"),
-        F.lit(day).alias("last_run_on"),
+        F.col("day").alias("last_run_on"),
         "body",
     )
-    table.upsert(batch, changes)
+    table.upsert(run_no, changes)
 
 
 def run_incremental_collection(
     requests: DataFrame, output_dir: str, service: Service, policy: FetchPolicy = FetchPolicy()
 ) -> DataFrame:
-    """Make one run for each day of ``requested_at`` that is not done yet; return the table."""
+    """Make one run for each day of ``requested_at`` that has keys due, and return the table."""
     table = collected_table(requests.sparkSession, output_dir)
+    asked = requests.select(KEY, F.col("requested_at").cast("date").alias("day")).distinct()
+    pending = scratch_table(_still_due(asked, table).select(KEY, "day"))
     # One row per calendar day, however many requests there are.
-    days = requests.select(F.col("requested_at").cast("date")).distinct().collect()
-    for (day,) in sorted(days):
-        collect_day(requests, day, table, service, policy)
+    for (day,) in sorted(pending.select("day").distinct().collect()):
+        collect_day(pending.where(F.col("day") == day), day, output_dir, service, policy)
     return table.current()
 
 
+def _still_due(asked: DataFrame, table: KeyedTable) -> DataFrame:
+    settled = F.col("ok") | (F.col("last_run_on") >= F.col("day"))
+    return asked.join(table.current(asked), KEY, "left").where(~settled.eqNullSafe(True))
+
+
 async def fetch_recorded_name(call: Call) -> str:
     """Return only the product's name, and treat a reply without one as a failure to retry."""
     product = decode_json_reply(*recorded_reply(call))

@@ -104,7 +104,10 @@ class ProductStore:
     def __init__(self, spark: SparkSession, output_dir: str):
         key = f"{KEY} bigint"
         self.spark = spark
-        self.outcomes = BatchTable(spark, f"{output_dir}/outcomes", f"{key}, {OUTCOME_SCHEMA}")
+        self._journals = f"{output_dir}/calls"
+        self.outcomes = BatchTable(
+            spark, f"{output_dir}/outcomes", f"{key}, {PRIOR_CALLS} int, {OUTCOME_SCHEMA}"
+        )
         self.products = KeyedTable(
             spark, f"{output_dir}/products", f"{key}, {PRODUCT.table_schema}", [KEY]
         )
@@ -115,7 +118,8 @@ class ProductStore:
     def fetch(self, batch: int, requests: DataFrame, service: Service, policy: FetchPolicy) -> None:
         """Call the service and store the outcomes, unless this batch already has them."""
         if batch not in self.outcomes.batches():
-            self.outcomes.write(batch, call_service(requests, KEY, service, policy))
+            journal_dir = f"{self._journals}/{batch}"
+            self.outcomes.write(batch, call_service(requests, KEY, service, policy, journal_dir))
 
     def publish(self, batch: int) -> DataFrame:
         """Save or quarantine a batch's fetched records, and return all its outcomes."""
@@ -138,22 +142,35 @@ def run_dead_letter_replay(
 
     Returns each key's ``outcome`` (``saved``, ``rejected`` or ``dead``), how many ``rounds`` and
     ``calls`` it took, and its saved ``price``. A stopped job goes on from its last stored pass.
+    Keys that an earlier run in the same folder did not have then get their own passes.
     """
     spark = keys.sparkSession
     store = ProductStore(spark, output_dir)
-    store.fetch(1, first_requests(keys, KEY), service, policy)
-    pass_no = store.outcomes.batches()[-1]
+    pass_no = max(store.outcomes.batches(), default=0)
     while True:
-        outcomes = store.publish(pass_no)
-        save_dead_letters(outcomes, output_dir)
-        recovered, dead = outcomes.agg(F.count_if("ok"), F.count_if(~F.col("ok"))).first()
-        if not dead or (pass_no > 1 and not recovered):
-            return _account_for_keys(store, read_dead_letters(spark, output_dir))
-        again = read_dead_letters(spark, output_dir).select(
-            F.col("id").alias(KEY), F.lit(pass_no * policy.max_attempts).alias(PRIOR_CALLS)
-        )
+        due = _publish_pass(store, pass_no, output_dir) if pass_no else None
+        if due is None:
+            due = first_requests(keys.select(KEY).subtract(store.outcomes.read().select(KEY)), KEY)
+            if pass_no and due.isEmpty():
+                return _account_for_keys(store, read_dead_letters(spark, output_dir))
         pass_no += 1
-        store.fetch(pass_no, again, service, policy)
+        store.fetch(pass_no, due, service, policy)
+
+
+def _publish_pass(store: ProductStore, pass_no: int, output_dir: str) -> DataFrame | None:
+    """Publish a stored pass, and return requests for its dead letters if another one is due."""
+    outcomes, history = store.publish(pass_no), store.outcomes.read()
+    latest = history.groupBy(KEY).agg(F.max(BATCH).alias(BATCH))
+    save_dead_letters(history.join(latest, [KEY, BATCH]), output_dir)
+    recovered, dead, prior_calls = outcomes.agg(
+        F.count_if("ok"), F.count_if(~F.col("ok")), F.max(PRIOR_CALLS)
+    ).first()
+    if not dead or (prior_calls and not recovered):
+        return None
+    letters = read_dead_letters(store.spark, output_dir).select(
+        F.col("id").alias(KEY), (F.col("attempts") + prior_calls).alias(PRIOR_CALLS)
+    )
+    return letters.join(outcomes, KEY, "left_semi")
 
 
 def _account_for_keys(store: ProductStore, dead: DataFrame) -> DataFrame:
@@ -167,7 +184,7 @@ def _account_for_keys(store: ProductStore, dead: DataFrame) -> DataFrame:
     effort = (
         store.outcomes.read()
         .groupBy(KEY)
-        .agg(F.max(BATCH).cast("int").alias("rounds"), F.sum("attempts").cast("int").alias("calls"))
+        .agg(F.count("*").cast("int").alias("rounds"), F.sum("attempts").cast("int").alias("calls"))
     )
     return endings.join(effort, KEY).select(KEY, "outcome", "rounds", "calls", "price")
 

@@ -4,6 +4,7 @@ A batch counts once Spark has left its ``_SUCCESS`` marker, and writing a batch
 So a job that repeats its last step neither loses nor doubles rows. One job writes at a time.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -92,13 +93,20 @@ class KeyedTable:
         if len(unmerged) >= MAX_UNMERGED_BATCHES:
             self._merged.write(batch, self.current())
 
-    def current(self) -> DataFrame:
-        """Return the latest row of every key."""
-        last_copy, unmerged = self._needed_batches()
+    def current(self, wanted: DataFrame | None = None, before: float = math.inf) -> DataFrame:
+        """Return the latest row of every key, or only of the keys in ``wanted``.
+
+        ``before`` leaves out that batch and all later ones, for a job that may be repeating it.
+        """
+        last_copy, unmerged = self._needed_batches(before)
         versions = self._merged.read(last_copy).unionByName(self._changes.read(unmerged))
+        if wanted is not None:
+            keys = wanted.select(F.struct(*self.keys).alias("_wanted")).distinct()
+            versions = versions.join(keys, F.struct(*self.keys) == F.col("_wanted"), "left_semi")
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", BATCH)
 
-    def _needed_batches(self) -> tuple[list[int], list[int]]:
-        last_copy = self._merged.batches()[-1:]
-        return last_copy, [no for no in self.batches() if all(no > copy for copy in last_copy)]
+    def _needed_batches(self, before: float = math.inf) -> tuple[list[int], list[int]]:
+        last_copy = [no for no in self._merged.batches() if no < before][-1:]
+        copied = max(last_copy, default=-math.inf)
+        return last_copy, [no for no in self.batches() if copied < no < before]

@@ -7,9 +7,9 @@ from siftline.fetch.calls import FetchPolicy
 from siftline.fetch.service import Service, failed_keys, first_requests
 from siftline.plans.collection import DEAD_LETTER_SCHEMA, KEY
 from siftline.plans.products import ProductStore
-from siftline.sources.batch_tables import BatchTable
-from siftline.sources.tables import PRODUCT_REQUESTS
+from siftline.sources.batch_tables import BatchTable, KeyedTable
 from siftline.streaming.arrivals import Arrivals
+from siftline.workspace import checkpoint
 
 
 def dead_letter_table(spark: SparkSession, output_dir: str) -> BatchTable:
@@ -26,17 +26,20 @@ def fetch_arriving_products(
 ) -> StreamingQuery:
     """Fetch each key when it is first requested, into a ``ProductStore`` or the dead letters.
 
-    Later requests for a key change nothing, even if it failed. They are removed by a join with the
-    stored outcomes; ``dropDuplicates`` on the stream would send all requests for a hot key to one
-    task.
+    Later requests for a key change nothing, even if it failed. They are removed by a join with
+    ``seen_keys``, a table of keys alone that is compacted as it grows; ``dropDuplicates`` on the
+    stream would send all requests for a hot key to one task.
     """
     store = ProductStore(spark, output_dir)
     dead_letters = dead_letter_table(spark, output_dir)
+    seen = KeyedTable(spark, f"{output_dir}/seen_keys", f"{KEY} bigint", [KEY])
 
     def fetch_new_keys(batch: int, rows: DataFrame) -> None:
-        unseen = first_requests(rows, KEY).join(store.outcomes.read(), KEY, "left_anti")
+        asked = checkpoint(first_requests(rows, KEY))
+        unseen = asked.join(seen.current(asked, before=batch), KEY, "left_anti")
         store.fetch(batch, unseen, service, policy)
-        dead_letters.write(batch, failed_keys(store.publish(batch), KEY))
+        outcomes = store.publish(batch)
+        dead_letters.write(batch, failed_keys(outcomes, KEY))
+        seen.upsert(batch, outcomes.select(KEY))
 
-    stream = requests.read(spark, PRODUCT_REQUESTS.schema)
-    return requests.consume(stream, output_dir, fetch_new_keys)
+    return requests.each_batch(spark, f"{KEY} bigint", output_dir, fetch_new_keys)

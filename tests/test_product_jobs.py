@@ -79,7 +79,8 @@ def test_daily_collection_resumes_and_never_repeats_a_finished_day(spark, tmp_pa
     )
     with stop_at_call(KeyedTable, "upsert", 2), pytest.raises(Stopped):
         collection.run_incremental_collection(requests, out, shop.service, NO_WAITS)
-    assert shop.calls() == {1: 1, 2: 3, 3: 3}
+    # The second day's calls are made but not yet in the table, and must not be made again.
+    assert shop.calls() == {1: 1, 2: 5, 3: 3}
 
     for _ in range(2):
         table = collection.run_incremental_collection(requests, out, shop.service, NO_WAITS)
@@ -107,3 +108,18 @@ def test_replay_resumes_without_losing_doubling_or_refetching_a_key(spark, tmp_p
         ]
         assert shop.calls() == {1: 1, 2: 4, 3: 5, 4: 9}
     assert [row.id for row in collection.read_dead_letters(spark, out).collect()] == [4]
+
+    for _ in range(2):
+        grown = tuples(products.run_dead_letter_replay(keys(spark, 5), out, shop.service, NO_WAITS))
+        assert grown[3:] == [(4, "dead", 3, 9, None), (5, "saved", 1, 1, 10.5)]
+        assert shop.calls() == {1: 1, 2: 4, 3: 5, 4: 9, 5: 1}
+
+
+def test_requests_that_come_late_are_fetched_once_and_block_nothing(spark, tmp_path, out):
+    shop, late = Shop(tmp_path, {}), [(1, 2), (2, 2), (3, 1), (4, 3)]
+    for asked in (late[:1], late, late):
+        rows = [(key, datetime(2026, 5, day)) for key, day in asked]
+        requests = spark.createDataFrame(rows, PRODUCT_REQUESTS.schema)
+        table = collection.run_incremental_collection(requests, out, shop.service, NO_WAITS)
+        assert [(row[0], row[4].day) for row in tuples(table)] == asked
+    assert shop.calls() == {1: 1, 2: 1, 3: 1, 4: 1}

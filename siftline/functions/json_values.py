@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from siftline.functions.numeric import finite_or_null
 from siftline.functions.parsing import parse_date, parse_decimal, parse_whole_number
 
+# A little within what Spark's JSON parser accepts: characters of a string and of a name, and depth.
+MAX_STRING_LENGTH = 19_000_000
+MAX_NAME_LENGTH = 16_000
+MAX_DEPTH = 500
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_TOKEN = rf'{_STRING}(?:[ \t\r\n]*+:)?+|[^"\[\]{{}}]++|.'
+
 
 def parse_strictly(text: Column) -> Column:
     """Parse text that is exactly one JSON value; anything else gives null.
@@ -30,6 +38,48 @@ def parse_strictly(text: Column) -> Column:
     return F.element_at(opened, 1)
 
 
+def within_parser_limits(text: Column) -> Column:
+    """Rewrite JSON text that is too much for Spark's parser; give null if it cannot be.
+
+    An overlong name is replaced by its hash. An overlong string becomes JSON null, and so does
+    whatever lies deeper than ``MAX_DEPTH``, without being checked. Everything else stays as it is.
+    """
+
+    def shortened(token: Column) -> Column:
+        long_name = token.endswith(":") & (F.length(token) > MAX_NAME_LENGTH)
+        return (
+            F.when(~token.startswith('"'), token)
+            .when(long_name, F.concat(F.lit('"'), F.sha2(token, 256), F.lit('":')))
+            .when(F.length(token) > MAX_STRING_LENGTH, "null")
+            .otherwise(token)
+        )
+
+    def follow_depth(state: Column, token: Column) -> Column:
+        """Note the numbers of the tokens that open and close what lies too deep."""
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        crosses = depth + state["depth"] == 2 * MAX_DEPTH + 1
+        cuts = F.when(crosses, F.array_append(state["cuts"], state["at"])).otherwise(state["cuts"])
+        return F.struct((state["at"] + 1).alias("at"), depth.alias("depth"), cuts.alias("cuts"))
+
+    def rebuilt(tokens: Column) -> Column:
+        def without_cuts(state: Column) -> Column:
+            def kept(token: Column, number: Column) -> Column:
+                is_inside = F.size(F.filter(state["cuts"], lambda cut: cut < number)) % 2 == 1
+                opens = F.array_contains(state["cuts"], number)
+                return F.when(is_inside, "").when(opens, "null").otherwise(shortened(token))
+
+            return F.array_join(F.transform(tokens, kept), "")
+
+        start = F.struct(F.lit(0), F.lit(0), F.array())
+        start = start.cast("struct<at: int, depth: int, cuts: array<int>>")
+        return F.aggregate(tokens, start, follow_depth, without_cuts)
+
+    may_be_deep = F.regexp_count(text, F.lit(r"[\[{]")) > MAX_DEPTH
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    rewritten = F.transform(F.array(tokens), rebuilt)[0]
+    return F.when((F.length(text) > MAX_NAME_LENGTH) | may_be_deep, rewritten)
+
+
 def member(value: Column, *keys: str) -> Column:
     """Follow object keys. An absent key gives SQL null, unlike a key that holds JSON null."""
     return F.try_variant_get(value, "$" + "".join(f'["{key}"]' for key in keys), "variant")

@@ -1,6 +1,7 @@
 """JSON API responses that wrap their records in an envelope: ``{"results": [...]}``.
 
-The functions take a table with the columns ``page_id`` and ``body``.
+The functions take a table with the columns ``page_id`` and ``body``. One outsized value does not
+cost a page its records: see ``within_parser_limits``.
 """
 
 import uuid
@@ -9,7 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import DataError
-from siftline.functions.json_values import as_array, as_string, is_object, member, parse_strictly
+from siftline.functions.json_values import (
+    as_array,
+    as_string,
+    is_object,
+    member,
+    parse_strictly,
+    within_parser_limits,
+)
 from siftline.operators.evaluation import with_column_once
 from siftline.sources.documents import read_documents
 
@@ -52,7 +60,8 @@ def unpack_pages(pages: DataFrame, with_text: bool = False) -> DataFrame:
     opened = _open_envelopes(pages)
     if not with_text:
         return opened.select(*page, F.posexplode_outer("elements").alias("idx", "element"))
-    texts = F.from_json(_shield_numbers(F.col("body")), f"{RECORDS_KEY} array<string>")
+    body = F.coalesce("_parsed.rewritten", "body")
+    texts = F.from_json(_shield_numbers(body), f"{RECORDS_KEY} array<string>")
     pairs = F.arrays_zip(F.col("elements").alias("element"), texts[RECORDS_KEY].alias("text"))
     element = F.col("pair.element")
     # from_json gives a string element without its quotes, and a null element as no text at all.
@@ -84,7 +93,7 @@ def require_usable(pages: DataFrame) -> DataFrame:
 
 
 def _open_envelopes(pages: DataFrame) -> DataFrame:
-    document = F.col("_document")
+    document = F.col("_parsed.document")
     verdict = (
         F.when(document.isNull(), "not_json")
         .when(~is_object(document), "not_object")
@@ -92,13 +101,27 @@ def _open_envelopes(pages: DataFrame) -> DataFrame:
         .otherwise(USABLE)
     )
     return (
-        with_column_once(pages, "_document", parse_strictly(F.col("body")))
+        with_column_once(pages, "_parsed", _parse_page(F.col("body")))
         .withColumn("elements", as_array(member(document, RECORDS_KEY)))
         .withColumn("verdict", verdict)
         .withColumn("unusable_page", F.when(F.col("verdict") != USABLE, F.struct(*pages.columns)))
     )
 
 
+def _parse_page(body: Column) -> Column:
+    """Return the ``document``, and its ``rewritten`` text if only that gets past the parser."""
+
+    def second_try(rewritten: Column) -> Column:
+        return F.struct(parse_strictly(rewritten).alias("document"), rewritten.alias("rewritten"))
+
+    def unless_refused(document: Column) -> Column:
+        as_it_is = F.struct(document.alias("document"), F.lit(None).alias("rewritten"))
+        again = F.transform(F.array(within_parser_limits(body)), second_try)[0]
+        return F.when(document.isNotNull(), as_it_is).otherwise(again)
+
+    return F.transform(F.array(parse_strictly(body)), unless_refused)[0]
+
+
 def _shield_numbers(body: Column) -> Column:
     """Turn numbers into marked strings if ``from_json``, which prints doubles, would change one."""
     shielded = F.regexp_replace(body, _NEXT_NUMBER, f'$1"{_SHIELD}$2"')

@@ -23,6 +23,7 @@ from siftline.operators.validation import (
     validate_text,
 )
 from siftline.plans import users
+from siftline.sources.json_documents import unpack_pages
 from siftline.sources.tables import USER_PAGES
 from tests.helpers import column, physical_plan, raw_rows, tuples, write_files
 
@@ -174,3 +175,18 @@ def test_records_are_unpacked_as_pythons_json_reader_sees_them(spark, data_dir):
     ]
     found = tuples(users.scan_json_envelope(spark, data_dir))
     assert [(*row, repr(json.loads(text))) for *row, text in found] == sorted(expected)
+
+
+@pytest.mark.parametrize("outsized", ["string", "name", "depth"])
+def test_one_outsized_value_does_not_cost_a_page_its_records(spark, outsized):
+    extra = {
+        "string": f'"x": "{"a" * 21_000_000}"',
+        "name": f'"{"n" * 60_000}" : 1',
+        "depth": f'"x": {"[" * 1001}"]"{"]" * 1001}',
+    }[outsized]
+    body = f'{{"results": [{{"id": 1, {extra}}}, {{"id": 2.0, "s": "[\\""}}]}}'
+    pages = spark.createDataFrame([(1, body), (2, body[:-1])], "page_id bigint, body string")
+    found = unpack_pages(pages, with_text=True).orderBy("page_id", "idx")
+    first, second, broken = found.select("verdict", "record_json").collect()
+    assert json.loads(first.record_json)["id"] == 1
+    assert (second, broken) == (("ok", '{"id":2.0,"s":"[\\""}'), ("not_json", None))

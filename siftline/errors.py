@@ -28,10 +28,6 @@ class InvariantError(DataError):
         super().__init__(f"violated checks: {listed}")
 
 
-class TooManyValuesError(DataError):
-    """A column has too many distinct values to be spread over columns or indicators."""
-
-
 class ReportRefusedError(DataError):
     """The orders are too incomplete for a report."""
 

@@ -37,18 +37,20 @@ def round_half_even(value: Column, decimals: int = 0) -> Column:
     return F.rint(value * 10**decimals) / 10**decimals
 
 
-def clip(value: Column, lower: float | None = None, upper: float | None = None) -> Column:
+def clip(
+    value: Column, lower: Column | float | None = None, upper: Column | float | None = None
+) -> Column:
     """Bound a value. Unlike ``least`` and ``greatest`` alone, this leaves a null as it is."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(lower)), F.lit(upper)))
 
 
-def money_sum(amount: Column) -> Column:
+def money_sum(amount: Column, times: Column | int = 1) -> Column:
     """Sum amounts so that the order of the rows does not tip a figure that is rounded later.
 
     The whole units add up exactly, and the fractions are too small to gather a visible error.
     """
     units = F.rint(amount)
-    return F.sum(units) + F.sum(amount - units)
+    return F.sum(units * times) + F.sum((amount - units) * times)
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,3 +31,15 @@ def has_content(text: Column) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """Join the names whose condition holds with commas, in alphabetical order."""
     return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
+
+
+def distinct_names(wishes: Iterable[str]) -> list[str]:
+    """Number the column names that clash with earlier ones in Spark, which ignores case."""
+    names: dict[str, str] = {}
+    for wish in wishes:
+        name, number = wish, 1
+        while name.casefold() in names:
+            number += 1
+            name = f"{wish} ({number})"
+        names[name.casefold()] = name
+    return list(names.values())

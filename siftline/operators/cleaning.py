@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from siftline.functions.numeric import clip
+from siftline.functions.numeric import clip, stack_numbers
 from siftline.functions.times import from_epoch_seconds, to_epoch_seconds
 from siftline.operators.joins import Lookup
 from siftline.operators.quantiles import (
@@ -18,12 +18,11 @@ from siftline.operators.quantiles import (
     OUTER_QUARTILES,
     Distribution,
     estimate_quantiles,
-    few_sketches,
 )
 
 FENCE_WIDTH = 1.5
 
-Quartiles = Mapping[str, Sequence[float]]
+Quartiles = Mapping[str, Sequence[float] | Sequence[Column]]
 
 
 @dataclass(frozen=True)
@@ -40,10 +39,19 @@ class NumericCleaner:
     distribution: Distribution
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> NumericCleaner:
-        """Scan ``columns``, which hold numbers or zone-less timestamps, grouped by ``by``."""
+    def of(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        by: Sequence[str] = (),
+        weight: str | None = None,
+    ) -> NumericCleaner:
+        """Scan ``columns``, which hold numbers or zone-less timestamps, grouped by ``by``.
+
+        A row stands for as many as its column ``weight`` says, by default for one.
+        """
         seconds = {name: to_epoch_seconds(F.col(name)) for name in columns if _is_time(rows, name)}
-        return cls(rows, Distribution.of(rows.withColumns(seconds), columns, by))
+        return cls(rows, Distribution.of(rows.withColumns(seconds), columns, by, weight))
 
     def fill_group_medians(self, columns: Sequence[str] | None = None) -> NumericCleaner:
         """Fill missing values with their group's median. A null key belongs to no group."""
@@ -73,6 +81,18 @@ class NumericCleaner:
         chosen = {name: quartiles[name] for name in columns or quartiles if name in quartiles}
         return clip_to_fences(self.rows, chosen, width)
 
+    def winsorize_within(self, by: Sequence[str], width: float = FENCE_WIDTH) -> DataFrame:
+        """Like ``winsorize``, with fences for each group of some of the grouping columns."""
+        aliases = {name: f"_quartiles_{name}" for name in self.distribution.columns}
+        per_column = (
+            F.max(F.when(F.col("column_name") == name, F.col("quantiles"))).alias(alias)
+            for name, alias in aliases.items()
+        )
+        table = self.distribution.pooled(by).quantiles(OUTER_QUARTILES).groupBy(by).agg(*per_column)
+        quartiles = {name: (F.col(alias)[0], F.col(alias)[1]) for name, alias in aliases.items()}
+        rows = Lookup(table, by).attach(self.rows)
+        return clip_to_fences(rows, quartiles, width).drop(*aliases.values())
+
 
 def impute_medians(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Fill missing values with their group's median, and the rest with the filled column's."""
@@ -98,12 +118,10 @@ def winsorize(rows: DataFrame, columns: Sequence[str], width: float = FENCE_WIDT
 def estimate_outer_quartiles(
     rows: DataFrame, columns: Sequence[str], rank_error: float = DEFAULT_RANK_ERROR
 ) -> Quartiles:
-    """Estimate the first and third quartile of each column that has values, without a shuffle."""
-    sketches = (
-        estimate_quantiles(name, OUTER_QUARTILES, rank_error).alias(name) for name in columns
-    )
-    estimates = few_sketches(rows).agg(*sketches).first().asDict()
-    return {name: pair for name, pair in estimates.items() if pair}
+    """Estimate the first and third quartile of each column that has values, in one pass."""
+    values = rows.select(stack_numbers(columns).alias("column_name", "value"))
+    estimates = estimate_quantiles(values, "value", OUTER_QUARTILES, ["column_name"], rank_error)
+    return dict(estimates.select("column_name", "quantiles").collect())
 
 
 def clip_to_fences(rows: DataFrame, quartiles: Quartiles, width: float = FENCE_WIDTH) -> DataFrame:

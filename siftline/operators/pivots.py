@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siftline.errors import TooManyValuesError
+from siftline.functions.text import distinct_names
 from siftline.operators.joins import Lookup
 from siftline.operators.ranking import number_rows
-from siftline.workspace import checkpoint
+from siftline.workspace import checkpoint, shuffle_partitions
 
 MAX_HEADINGS_SETTING = "spark.sql.pivotMaxValues"
 
@@ -42,6 +42,7 @@ class CrossTab:
         blank = (
             self.sums.select(self.row_key)
             .distinct()
+            .repartition(shuffle_partitions(self.sums.sparkSession), self.row_key)
             .withColumn("_column_no", F.explode(column_numbers))
         )
         keys = [self.row_key, self.column_key]
@@ -55,32 +56,29 @@ class CrossTab:
     def wide(self) -> DataFrame:
         """Return one row per row key and one column per heading.
 
-        As with Spark's ``pivot``, more than ``spark.sql.pivotMaxValues`` headings are an error.
         Column names ignore case, so a heading that would clash with an earlier one gets a number:
         ``Toys``, ``toys (2)``.
         """
-        limit = int(self.sums.sparkSession.conf.get(MAX_HEADINGS_SETTING))
-        headings = sorted(self.headings.select("_column_no", self.column_key).take(limit + 1))
-        if len(headings) > limit:
-            raise TooManyValuesError(
-                f"{self.column_key} has more than {limit} values; raise {MAX_HEADINGS_SETTING}"
-            )
+        return self._columns(1, self.headings.count())
+
+    def wide_blocks(self) -> Iterator[DataFrame]:
+        """Yield the wide form in blocks of at most ``spark.sql.pivotMaxValues`` headings.
+
+        Every block has all row keys, so together they are whole however many headings there are.
+        """
+        width = int(self.sums.sparkSession.conf.get(MAX_HEADINGS_SETTING))
+        for first in range(1, max(self.headings.count(), 1) + 1, width):
+            yield self._columns(first, first + width - 1)
+
+    def _columns(self, first: int, last: int) -> DataFrame:
+        in_block = F.col("_column_no").between(first, last)
+        chosen = Lookup(self.headings.where(in_block), [self.column_key])
+        headings = sorted(chosen.table.select("_column_no", self.column_key).collect())
         matrix = (
-            self.sums.join(F.broadcast(self.headings), self.column_key)
+            chosen.attach(self.sums)
             .groupBy(self.row_key)
             .pivot("_column_no", [number for number, _ in headings])
             .agg(F.first("_sum"))
         )
-        names = _distinct_names([self.row_key, *(str(heading) for _, heading in headings)])
+        names = distinct_names([self.row_key, *(str(heading) for _, heading in headings)])
         return matrix.fillna(0, matrix.columns[1:]).toDF(*names)
-
-
-def _distinct_names(wishes: Iterable[str]) -> list[str]:
-    names: dict[str, str] = {}
-    for wish in wishes:
-        name, number = wish, 1
-        while name.casefold() in names:
-            number += 1
-            name = f"{wish} ({number})"
-        names[name.casefold()] = name
-    return list(names.values())

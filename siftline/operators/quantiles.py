@@ -9,6 +9,7 @@ more than a bounded number of rows for one group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from siftline.functions.numeric import magnitude_bucket, stack_numbers
 from siftline.operators.joins import Lookup
-from siftline.workspace import scratch_table, shuffle_partitions
+from siftline.workspace import scratch_table
 
 MEDIAN = (0.5,)
 OUTER_QUARTILES = (0.25, 0.75)
@@ -28,6 +29,7 @@ DEFAULT_RANK_ERROR = 0.0005
 
 # Each narrowing splits a bucket 65,536 ways; after the last, one holds a few thousand doubles.
 _BUCKET_BITS = (8, 24, 40)
+_SKETCH_SHARDS = 256
 
 
 @dataclass(frozen=True)
@@ -44,12 +46,20 @@ class Distribution:
     max_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Distribution:
-        """Count the values of ``columns`` in one scan. NaN counts as missing."""
+    def of(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        by: Sequence[str] = (),
+        weight: str | None = None,
+    ) -> Distribution:
+        """Count ``columns`` in one scan, each row ``weight`` times. NaN counts as missing."""
+        times = F.lit(1) if weight is None else F.col(weight)
+        values = stack_numbers(columns).alias("column_name", "value")
         counts = scratch_table(
-            rows.select(*by, stack_numbers(columns).alias("column_name", "value"))
+            rows.select(*by, times.alias("weight"), values)
             .groupBy(*by, "column_name", "value")
-            .agg(F.count("*").alias("weight"))
+            .agg(F.sum("weight").alias("weight"))
         )
         return cls(counts, tuple(columns), tuple(by), counts.count())
 
@@ -60,9 +70,9 @@ class Distribution:
         counts = counts.withColumn("value", F.coalesce("value", *fills))
         return replace(self, counts=counts.select(self.counts.columns))
 
-    def pooled(self) -> Distribution:
-        """Forget the groups."""
-        return replace(self, counts=self.counts.drop(*self.by), by=())
+    def pooled(self, by: Sequence[str] = ()) -> Distribution:
+        """Forget the groups, except for those of the columns ``by``."""
+        return replace(self, counts=self.counts.drop(*set(self.by) - set(by)), by=tuple(by))
 
     def quantiles(self, probabilities: Sequence[float]) -> DataFrame:
         """Return the array ``quantiles`` for each group and column that has values."""
@@ -93,22 +103,43 @@ class Distribution:
 
 
 def estimate_quantiles(
-    column: Column | str, probabilities: Sequence[float], rank_error: float = DEFAULT_RANK_ERROR
-) -> Column:
-    """Aggregate to an array of values whose ranks are off by at most ``rank_error`` of the rows."""
-    if not 0 < rank_error < 1:
-        raise ValueError(f"rank_error must lie between 0 and 1, not {rank_error}")
-    return F.percentile_approx(column, list(probabilities), round(1 / rank_error))
-
-
-def few_sketches(rows: DataFrame) -> DataFrame:
-    """Prepare rows for ``estimate_quantiles`` by joining their partitions, without a shuffle.
+    rows: DataFrame,
+    column: str,
+    probabilities: Sequence[float],
+    by: Sequence[str],
+    rank_error: float = DEFAULT_RANK_ERROR,
+) -> DataFrame:
+    """Return the array ``quantiles`` of each group with values, off by at most ``rank_error``.
 
-    Every task makes a sketch per group, and one task merges them. This way their number follows
-    the size of the cluster and not that of the data.
+    ``cnt``, ``min_value`` and ``max_value`` are exact. The scan keeps its own tasks. Their sketches
+    are merged in a fixed number of shards, each of which stands for its rows by evenly spaced
+    quantiles. Half of the error goes to the sketches and half to that spacing.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    if not 0 < rank_error < 1:
+        raise ValueError(f"rank_error must lie between 0 and 1, not {rank_error}")
+    points = math.ceil(1 / rank_error)
+    grid = F.from_json(F.lit(str([(n + 0.5) / points for n in range(points)])), "array<double>")
+    shards = (
+        rows.where(F.col(column).isNotNull())
+        .withColumn("_shard", F.spark_partition_id() % _SKETCH_SHARDS)
+        .groupBy(*by, "_shard")
+        .agg(
+            F.count("*").alias("cnt"),
+            F.min(column).alias("min_value"),
+            F.max(column).alias("max_value"),
+            F.percentile_approx(column, grid, 2 * points).alias("_points"),
+        )
+    )
+    return (
+        shards.select("*", F.posexplode("_points").alias("_number", "_point"))
+        .groupBy(*by)
+        .agg(
+            F.sum(F.when(F.col("_number") == 0, F.col("cnt"))).alias("cnt"),
+            F.min("min_value").alias("min_value"),
+            F.max("max_value").alias("max_value"),
+            F.percentile("_point", list(probabilities), F.col("cnt")).alias("quantiles"),
+        )
+    )
 
 
 def _so_far(keys: Sequence[str]) -> WindowSpec:

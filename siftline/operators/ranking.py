@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siftline.errors import require_at_least_one
-from siftline.workspace import checkpoint
+from siftline.workspace import checkpoint, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -54,15 +54,27 @@ def top_rows(rows: DataFrame, order: Order, top_n: int) -> DataFrame:
 def top_rows_per_group(rows: DataFrame, by: Sequence[str], order: Order, top_n: int) -> DataFrame:
     """Return each group's first ``top_n`` rows with their ``place`` from 1.
 
-    Spark applies a limit of up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000)
-    before the shuffle, so the size of a group does not matter.
+    The size of a group does not matter. Spark applies a limit of up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` before the shuffle. For a larger one, each
+    group is first salted over all tasks, and only their best rows meet.
     """
     require_at_least_one(top_n=top_n)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= top_n)
+
+    def best(contenders: DataFrame, *salt: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*by, *salt).orderBy(*order))
+        return contenders.withColumn("place", place).where(F.col("place") <= top_n)
+
+    spark = rows.sparkSession
+    if top_n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(shuffle_partitions(spark)))
+        rows = best(rows.withColumn("_salt", salt), "_salt").drop("_salt", "place")
+    return best(rows)
 
 
 def best_by(label: str, measure: str) -> Column:
-    """Aggregate to the non-null label with the largest measure; the smallest label wins a tie."""
-    entry = F.struct(F.col(measure).isNull(), -F.col(measure), F.col(label).alias("label"))
-    return F.min(F.when(F.col(label).isNotNull(), entry))["label"]
+    """Aggregate to the label with the largest measure, of the rows that have both, or to null.
+
+    The smallest label wins a tie.
+    """
+    entry = F.struct(-F.col(measure), F.col(label).alias("label"))
+    return F.min(F.when(F.col(label).isNotNull() & F.col(measure).isNotNull(), entry))["label"]

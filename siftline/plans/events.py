@@ -13,17 +13,15 @@ from siftline.operators.cleaning import clip_to_fences, estimate_outer_quartiles
 from siftline.operators.groups import with_group_median
 from siftline.operators.invariants import count_violations, enforce
 from siftline.operators.profiling import describe_groups
-from siftline.operators.quantiles import (
-    DEFAULT_RANK_ERROR,
-    QUARTILES,
-    estimate_quantiles,
-    few_sketches,
-)
+from siftline.operators.quantiles import DEFAULT_RANK_ERROR, QUARTILES, estimate_quantiles
 from siftline.operators.ranking import number_rows, top_rows, with_place
 from siftline.operators.reconciliation import MATCH, reconcile
-from siftline.sources.csv_files import CsvLayout, read_typed_csv
+from siftline.sources.csv_files import read_typed_csv
 from siftline.sources.sinks import save_parquet
 from siftline.sources.tables import SHOP_EVENTS
+from siftline.workspace import scratch_table
+
+SUMMARY_SCHEMA = "event_type string, amount double"
 
 # summarize_amounts by event type, for those who work in Spark SQL.
 SUMMARY_QUERY = """
@@ -35,9 +33,9 @@ ORDER BY cnt DESC, event_type NULLS LAST
 """
 
 
-def read_events(spark: SparkSession, event_dir: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
+def read_events(spark: SparkSession, event_dir: str) -> DataFrame:
     """Read CSV events with typed columns."""
-    return read_typed_csv(spark, event_dir, SHOP_EVENTS.schema, layout)
+    return read_typed_csv(spark, event_dir, SHOP_EVENTS.schema)
 
 
 def money_events(events: DataFrame) -> DataFrame:
@@ -62,15 +60,14 @@ def rank_event_types(events: DataFrame) -> DataFrame:
     return with_place(summarize_amounts(events, "event_type"), order)
 
 
-def run_event_summary(
-    spark: SparkSession, event_dir: str, verify: bool = True, layout: CsvLayout = CsvLayout()
-) -> DataFrame:
-    """Summarise a folder of CSV events per event type.
+def run_event_summary(spark: SparkSession, event_dir: str, verify: bool = True) -> DataFrame:
+    """Summarise a folder of CSV events per event type, parsing them once.
 
-    ``verify`` also runs ``SUMMARY_QUERY``, at the price of a second scan, and fails unless the two
-    forms agree.
+    ``verify`` stores the two columns that matter, runs ``SUMMARY_QUERY`` on them as well, and fails
+    unless both forms agree.
     """
-    events = read_events(spark, event_dir, layout)
+    events = read_typed_csv(spark, event_dir, SUMMARY_SCHEMA)
+    events = scratch_table(events) if verify else events
     summary = rank_event_types(events)
     if verify:
         by_sql = spark.sql(SUMMARY_QUERY, events=events)
@@ -79,11 +76,9 @@ def run_event_summary(
     return summary
 
 
-def convert_events(
-    spark: SparkSession, event_dir: str, output_dir: str, layout: CsvLayout = CsvLayout()
-) -> DataFrame:
+def convert_events(spark: SparkSession, event_dir: str, output_dir: str) -> DataFrame:
     """Convert CSV events into the typed Parquet table ``events`` and return what it holds."""
-    return save_parquet(read_events(spark, event_dir, layout), f"{output_dir}/events")
+    return save_parquet(read_events(spark, event_dir), f"{output_dir}/events")
 
 
 def event_summary_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,17 +114,10 @@ def approx_event_quartiles(
     spark: SparkSession, data_dir: str, rank_error: float = DEFAULT_RANK_ERROR
 ) -> DataFrame:
     """Give each event type's five-number summary in a single pass, with estimated quartiles."""
-    quartiles = estimate_quantiles("amount", QUARTILES, rank_error)
-    return (
-        few_sketches(money_events(SHOP_EVENTS.load(spark, data_dir)))
-        .groupBy("event_type")
-        .agg(
-            F.count("*").alias("cnt"),
-            F.min("amount").alias("min_value"),
-            *(quartiles[index].alias(f"q{index + 1}") for index in range(3)),
-            F.max("amount").alias("max_value"),
-        )
-    )
+    events = money_events(SHOP_EVENTS.load(spark, data_dir))
+    estimates = estimate_quantiles(events, "amount", QUARTILES, ["event_type"], rank_error)
+    quartiles = (F.col("quantiles")[index].alias(f"q{index + 1}") for index in range(3))
+    return estimates.select("event_type", "cnt", "min_value", *quartiles, "max_value")
 
 
 def winsorize_event_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,24 +13,27 @@ from siftline.functions.times import iso_day, iso_hour
 from siftline.operators.counting import TOTAL, count_dimensions, ensure_total, heavy_hitters
 from siftline.operators.groups import fill_with_median, transform_by_group
 from siftline.operators.ranking import top_rows_per_group
-from siftline.sources.csv_files import CsvLayout, read_text_csv, read_typed_csv, write_csv
+from siftline.sources.csv_files import parse_lines, read_typed_csv, write_csv
+from siftline.sources.csv_records import read_lines
 from siftline.sources.tables import ACCESS_LOGS
 from siftline.workspace import checkpoint, scratch_path
 
+REQUIRED_COLUMNS = ("ip", "ts", "path", "status")
+ALIASES = {"ts": "timestamp"}
+
 DIMENSIONS = ("status", "path", "hour", "ip")
 LEADER_DIMENSIONS = ("path", "ip")
 TOP_N = 5
 HEAVY_SHARE = 0.002
 
 
-def read_logs(
-    spark: SparkSession, log_dir: str, time_column: str = "ts", layout: CsvLayout = CsvLayout()
-) -> DataFrame:
+def read_logs(spark: SparkSession, log_dir: str, time_column: str = "ts") -> DataFrame:
     """Read CSV logs. Without a ``line_no`` column, lines are numbered in the order read."""
-    logs = read_text_csv(spark, log_dir, ["ip", "path", "status", time_column], layout)
-    numbered = "line_no" in logs.columns
-    line_no = F.col("line_no").try_cast("bigint") if numbered else F.monotonically_increasing_id()
-    return logs.withColumns({"line_no": line_no, "ts": F.col(time_column)})
+    required = [time_column if name == "ts" else name for name in REQUIRED_COLUMNS]
+    aliases = ALIASES if time_column == "ts" else None
+    logs = parse_lines(read_lines(spark, log_dir), required, ["line_no"], aliases, "line_no")
+    logs = logs.toDF(*REQUIRED_COLUMNS, "line_no")
+    return logs.withColumn("line_no", F.col("line_no").try_cast("bigint"))
 
 
 def log_keys(logs: DataFrame) -> DataFrame:
@@ -97,14 +100,10 @@ def summarize_logs(logs: DataFrame, top_n: int = TOP_N) -> DataFrame:
 
 
 def run_log_report(
-    spark: SparkSession,
-    log_dir: str,
-    top_n: int = TOP_N,
-    time_column: str = "ts",
-    layout: CsvLayout = CsvLayout(),
+    spark: SparkSession, log_dir: str, top_n: int = TOP_N, time_column: str = "ts"
 ) -> DataFrame:
     """Summarise a folder of CSV logs: totals, 5xx rate, hours and the busiest paths and clients."""
-    return summarize_logs(read_logs(spark, log_dir, time_column, layout), top_n)
+    return summarize_logs(read_logs(spark, log_dir, time_column), top_n)
 
 
 def _leaders(counts: DataFrame, within: list[str], top_n: int) -> DataFrame:

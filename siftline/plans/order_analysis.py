@@ -1,35 +1,32 @@
 """Analysing the cleaned order export by category, region and manager."""
 
-import logging
 from collections.abc import Iterable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siftline.errors import TooManyValuesError
+from siftline.errors import InvariantError
 from siftline.functions.numeric import percent, round_half_even
 from siftline.functions.parsing import empty_to_null, parse_decimal
 from siftline.operators.invariants import count_violations, enforce
 from siftline.operators.joins import lookup_join
 from siftline.operators.pivots import CrossTab
-from siftline.operators.profiling import describe_groups, profile_table
+from siftline.operators.profiling import profile_table
+from siftline.operators.quantiles import MEDIAN, Distribution
 from siftline.operators.ranking import best_by, first_rows, with_place
 from siftline.operators.reconciliation import reconcile
 from siftline.plans.order_cleaning import (
     ORDER_COLUMNS,
-    check_orders,
     clean_orders,
     fill_region,
     normalize_types,
+    survey_orders,
     type_orders,
 )
-from siftline.sources.csv_files import CsvLayout, read_text_csv
-from siftline.sources.sinks import save_parquet, save_tables
+from siftline.sources.csv_files import read_text_csv
+from siftline.sources.sinks import save_column_blocks, save_parquet, save_tables
 from siftline.sources.tables import ORDER_EXPORT, ORDER_FEED, REGION_MANAGERS
-from siftline.workspace import run_together, scratch_path, scratch_table
-
-logger = logging.getLogger(__name__)
+from siftline.workspace import checkpoint, run_together, scratch_path, scratch_table
 
 HIGH_VALUE_AMOUNT = 1_000_000
 
@@ -48,29 +45,54 @@ def attach_managers(orders: DataFrame, managers: Managers) -> DataFrame:
     return lookup_join(orders, managers.select(REGION_MANAGERS.columns), ["region"])
 
 
-def audit_cleaning(typed: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """Compare missing regions and prices, and the largest values, before and after cleaning."""
+def tally_amounts(cleaned: DataFrame, *by: str) -> DataFrame:
+    """Count the cleaned orders by region, category and amount. Every summary follows from that."""
+    price = F.col("unit_price")
+    return cleaned.groupBy("region", "category", "amount", *by).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(price.isNull()).alias("n_without_price"),
+        F.count_if(price < 0).alias("n_negative_prices"),
+        F.max(price).alias("max_unit_price"),
+        F.max("quantity").alias("max_quantity"),
+    )
 
-    def figures(stage: str, orders: DataFrame) -> DataFrame:
-        return orders.agg(
-            F.lit(stage).alias("stage"),
-            F.count("*").alias("n_rows"),
-            _count_missing().alias("n_missing"),
-            F.max("unit_price").alias("max_unit_price"),
-            F.max("quantity").alias("max_quantity"),
-        )
 
-    return figures("before", typed).union(figures("after", cleaned))
+def audit_cleaning(profile: DataFrame, tally: DataFrame) -> DataFrame:
+    """Compare missing regions and prices, and the largest values, before and after cleaning.
 
+    It takes the ``profile_table`` of the typed orders and the ``tally_amounts`` of the cleaned
+    ones.
+    """
+
+    def of_columns(figure: str, *names: str) -> Column:
+        return F.sum(F.when(F.col("column_name").isin(*names), F.col(figure)))
+
+    before = profile.agg(
+        F.lit("before").alias("stage"),
+        F.max("n_rows").alias("n_rows"),
+        of_columns("n_missing", "region", "unit_price").alias("n_missing"),
+        of_columns("max_value", "unit_price").alias("max_unit_price"),
+        of_columns("max_value", "quantity").alias("max_quantity"),
+    )
+    largest = (F.max("max_unit_price"), F.max("max_quantity"))
+    return before.union(tally.agg(F.lit("after"), _count_orders(), _count_missing(), *largest))
 
-def summarize_categories(cleaned: DataFrame) -> DataFrame:
+
+def summarize_categories(tally: DataFrame) -> DataFrame:
     """Give count, mean, median and total of the amounts per category, the largest total first."""
-    summary = describe_groups(cleaned.dropna(subset="category"), "amount", ["category"]).select(
-        "category",
-        "cnt",
-        round_half_even(F.col("mean"), 1).alias("avg_amount"),
-        round_half_even(F.col("q2"), 1).alias("median_amount"),
-        round_half_even(F.zeroifnull("total"), 1).alias("total_amount"),
+    tally = tally.dropna(subset="category")
+    medians = Distribution.of(tally, ["amount"], ["category"], weight="n_rows").quantiles(MEDIAN)
+    summary = (
+        tally.groupBy("category")
+        .agg(_count_orders(F.col("amount").isNotNull()).alias("cnt"), _total().alias("total"))
+        .join(medians, "category", "left")
+        .select(
+            "category",
+            "cnt",
+            round_half_even(F.try_divide("total", "cnt"), 1).alias("avg_amount"),
+            round_half_even(F.col("quantiles")[0], 1).alias("median_amount"),
+            round_half_even(F.zeroifnull("total"), 1).alias("total_amount"),
+        )
     )
     return with_place(summary, [F.desc("total_amount"), "category"])
 
@@ -81,78 +103,109 @@ def cross_tabulate(cleaned: DataFrame) -> CrossTab:
 
 
 def save_cross_tab(cleaned: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Write the matrix as ``region_category`` and, if it can be, as ``region_category_wide``."""
-    cross_tab = cross_tabulate(cleaned)
-    forms = {"region_category": cross_tab.long("total_amount")}
-    try:
-        forms["region_category_wide"] = cross_tab.wide()
-    except TooManyValuesError as reason:
-        logger.warning("only the long form of the matrix is written: %s", reason)
-    return save_tables(forms, output_dir)
-
-
-def control_figures(typed: DataFrame, orders: DataFrame) -> DataFrame:
-    """Return the one row by which a reader can tell that an analysis is whole."""
-    categories = orders.groupBy("category").agg(
-        F.count("*").alias("n_rows"),
+    """Replace both forms of the matrix, ``region_category`` and ``region_category_wide``."""
+    cross_tab, path = cross_tabulate(cleaned), f"{output_dir}/region_category"
+    long, wide = run_together(
+        cleaned.sparkSession,
+        [
+            lambda: save_parquet(cross_tab.long("total_amount"), path),
+            lambda: save_column_blocks(cross_tab.wide_blocks(), f"{path}_wide"),
+        ],
+    )
+    return {"region_category": long, "region_category_wide": wide}
+
+
+def verify_cleaning(tally: DataFrame, rows_in: int) -> None:
+    """Raise ``InvariantError`` for missing regions or prices, negative prices or lost rows."""
+    violations = tally.agg(
+        _count_orders(F.col("region").isNull()).alias("missing_region"),
+        F.sum("n_without_price").alias("missing_unit_price"),
+        F.sum("n_negative_prices").alias("negative_price"),
+        F.abs(_count_orders() - rows_in).alias("row_count"),
+    ).first()
+    if failed := {f"cleaned.{name}": count for name, count in violations.asDict().items() if count}:
+        raise InvariantError(failed)
+
+
+def control_figures(rows_in: int, missing_before: int, tally: DataFrame) -> DataFrame:
+    """Return the one row by which a reader can tell that an analysis is whole.
+
+    The tally needs the ``manager`` and the ``flag`` of its orders.
+    """
+    categories = tally.groupBy("category").agg(
+        _count_orders().alias("n_orders"),
         _count_missing().alias("n_missing"),
-        F.sum("amount").alias("amount"),
-        F.count_if(F.col("manager").isNull()).alias("unassigned"),
-        F.count("flag").alias("high_value"),
+        _total().alias("total"),
+        _count_orders(F.col("manager").isNull()).alias("unassigned"),
+        _count_orders(F.col("flag").isNotNull()).alias("high_value"),
     )
-    after = categories.agg(
-        F.zeroifnull(F.sum("n_rows")).alias("rows_out"),
+    return categories.agg(
+        F.lit(rows_in).cast("bigint").alias("rows_in"),
+        F.zeroifnull(F.sum("n_orders")).alias("rows_out"),
+        F.lit(missing_before).cast("bigint").alias("missing_before"),
         F.zeroifnull(F.sum("n_missing")).alias("missing_after"),
         F.count("category").alias("n_categories"),
-        best_by("category", "amount").alias("top_category"),
-        F.sum("amount").alias("total_amount"),
+        best_by("category", "total").alias("top_category"),
+        F.sum("total").alias("total_amount"),
         F.zeroifnull(F.sum("unassigned")).alias("unassigned_rows"),
         F.zeroifnull(F.sum("high_value")).alias("high_value_rows"),
     )
-    return after.select(
-        typed.agg(F.count("*")).scalar().alias("rows_in"),
-        "rows_out",
-        typed.agg(_count_missing()).scalar().alias("missing_before"),
-        *after.columns[1:],
-    )
 
 
 def run_sales_analysis(
-    spark: SparkSession,
-    input_dir: str,
-    managers: Managers,
-    output_dir: str,
-    layout: CsvLayout = CsvLayout(),
+    spark: SparkSession, input_dir: str, managers: Managers, output_dir: str
 ) -> dict[str, DataFrame]:
     """Diagnose, clean and summarise a CSV export, and return the stored tables by name.
 
     They are ``orders``, ``profile``, ``cleaning_audit``, ``category_summary``,
     ``region_category``, ``region_category_wide`` and ``control``. Nothing is written unless the
     cleaned orders are complete, free of negative prices and as many as the export's.
+
+    There are five passes over the rows: to parse them, to count their values, to profile them, to
+    tally the cleaned orders for the checks and all summaries, and to write those orders.
     """
-    typed = scratch_table(type_orders(read_text_csv(spark, input_dir, ORDER_COLUMNS, layout)))
-    orders = attach_managers(with_high_value_flag(clean_orders(typed)), managers)
-    enforce(check_orders(orders, "cleaned", typed, complete=["region", "unit_price"]))
-    orders = save_parquet(orders, f"{output_dir}/orders")
-    profile, categories, matrix_forms = run_together(
+    typed = scratch_table(type_orders(read_text_csv(spark, input_dir, ORDER_COLUMNS)))
+    survey = survey_orders(typed)
+
+    def clean() -> tuple[DataFrame, DataFrame]:
+        orders = attach_managers(with_high_value_flag(clean_orders(typed, survey)), managers)
+        return orders, checkpoint(tally_amounts(orders, "manager", "flag"))
+
+    def diagnose() -> DataFrame:
+        return checkpoint(profile_table(typed.select(*ORDER_COLUMNS), known=survey.distribution))
+
+    (orders, tally), profile = run_together(spark, [clean, diagnose])
+    audit = audit_cleaning(profile, tally)
+    before = audit.where(F.col("stage") == "before").first()
+    verify_cleaning(tally, before.n_rows)
+    tables = {
+        "orders": orders,
+        "profile": profile,
+        "cleaning_audit": audit,
+        "control": control_figures(before.n_rows, before.n_missing, tally),
+    }
+    cells = tally.withColumn("amount", F.col("amount") * F.col("n_rows"))
+    saved = run_together(
         spark,
         [
-            partial(profile_table, typed.select(*ORDER_COLUMNS)),
-            partial(summarize_categories, orders),
-            partial(save_cross_tab, orders, output_dir),
+            lambda: save_tables(tables, output_dir),
+            lambda: save_tables({"category_summary": summarize_categories(tally)}, output_dir),
+            lambda: save_cross_tab(cells, output_dir),
         ],
     )
-    summaries = {
-        "profile": profile,
-        "cleaning_audit": audit_cleaning(typed, orders),
-        "category_summary": categories,
-        "control": control_figures(typed, orders),
-    }
-    return {"orders": orders, **matrix_forms, **save_tables(summaries, output_dir)}
+    return {name: table for part in saved for name, table in part.items()}
+
+
+def _count_orders(condition: Column | bool = True) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.lit(condition), F.col("n_rows"))))
 
 
 def _count_missing() -> Column:
-    return F.count_if(F.col("region").isNull()) + F.count_if(F.col("unit_price").isNull())
+    return _count_orders(F.col("region").isNull()) + F.zeroifnull(F.sum("n_without_price"))
+
+
+def _total() -> Column:
+    return F.sum(F.col("amount") * F.col("n_rows"))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +224,15 @@ def order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what cleaning does to the missing and the largest values."""
-    return audit_cleaning(normalize_types(spark, data_dir), _cleaned(spark, data_dir))
+    typed = normalize_types(spark, data_dir).drop("row_no", "order_id", "order_date")
+    survey = survey_orders(typed)
+    profile = profile_table(typed, known=survey.distribution)
+    return audit_cleaning(profile, tally_amounts(clean_orders(typed, survey)))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the cleaned amounts per category."""
-    return summarize_categories(_cleaned(spark, data_dir))
+    return summarize_categories(checkpoint(tally_amounts(_cleaned(spark, data_dir))))
 
 
 def region_category_pivot(

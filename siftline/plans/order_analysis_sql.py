@@ -87,7 +87,7 @@ MANAGER_KPIS = f"""
 WITH {MANAGED_ORDERS}
 SELECT manager, count(*) AS order_count, sum(amount) AS total_amount, avg(amount) AS avg_amount,
     first(category ORDER BY category_amount DESC NULLS LAST, category)
-        FILTER (category IS NOT NULL) AS top_category
+        FILTER (category IS NOT NULL AND category_amount IS NOT NULL) AS top_category
 FROM (SELECT *, sum(amount) OVER (PARTITION BY manager, category) AS category_amount FROM managed)
 GROUP BY manager
 """

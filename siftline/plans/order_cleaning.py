@@ -28,7 +28,7 @@ from siftline.operators.validation import (
 )
 from siftline.sources.sinks import save_tables
 from siftline.sources.tables import ORDER_EXPORT
-from siftline.workspace import scratch_path
+from siftline.workspace import scratch_path, scratch_table
 
 ORDER_COLUMNS = (
     "order_id",
@@ -79,16 +79,22 @@ def net_amount() -> Column:
     return round_half_even(F.col("quantity") * F.col("unit_price") * (1 - F.col("discount")))
 
 
-def clean_orders(typed: DataFrame) -> DataFrame:
+def survey_orders(typed: DataFrame) -> NumericCleaner:
+    """Count the numbers and dates by category, in the one scan that cleaning learns from."""
+    dates = [name for name in typed.columns if name == "order_date"]
+    return NumericCleaner.of(fill_region(typed), [*NUMERIC_COLUMNS, *dates], by=["category"])
+
+
+def clean_orders(typed: DataFrame, survey: NumericCleaner | None = None) -> DataFrame:
     """Fill what is missing, clip outliers and add the net ``amount``, keeping every row.
 
     Numbers take their category's median, or else the overall one. Negative prices count towards
     the medians and quartiles and are raised to zero only afterwards. Dates take the overall
-    median; a caller who has no use for them can leave that column out.
+    median; a caller who has no use for them can leave that column out. One who already has the
+    ``survey_orders`` of the rows can pass it on.
     """
-    dates = [name for name in typed.columns if name == "order_date"]
     return (
-        NumericCleaner.of(fill_region(typed), [*NUMERIC_COLUMNS, *dates], by=["category"])
+        (survey or survey_orders(typed))
         .fill_group_medians(NUMERIC_COLUMNS)
         .fill_overall_medians()
         .winsorize(CLIPPED_COLUMNS)
@@ -125,7 +131,7 @@ def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export, and fail if that changed the number of rows or left a negative price."""
     export = ORDER_EXPORT.load(spark, data_dir)
-    cleaned = clean_orders(type_orders(export))
+    cleaned = scratch_table(clean_orders(type_orders(export)))
     enforce(check_orders(cleaned, "cleaned", export))
     return cleaned
 

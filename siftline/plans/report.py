@@ -18,18 +18,13 @@ from siftline.functions.numeric import money_sum, nan_to_null, round_half_even
 from siftline.functions.parsing import empty_to_null, null_to_empty, parse_decimal
 from siftline.operators.cleaning import NumericCleaner, clip_to_fences, estimate_outer_quartiles
 from siftline.operators.joins import Lookup
-from siftline.operators.quantiles import (
-    DEFAULT_RANK_ERROR,
-    MEDIAN,
-    estimate_quantiles,
-    few_sketches,
-)
+from siftline.operators.quantiles import DEFAULT_RANK_ERROR, MEDIAN, estimate_quantiles
 from siftline.operators.ranking import top_rows
 from siftline.plans.order_cleaning import CLIPPED_COLUMNS, REQUIRED_COLUMNS
 from siftline.sources.batch_tables import BatchTable, batch_of_day
-from siftline.sources.csv_files import CsvLayout, read_text_csv
+from siftline.sources.csv_files import read_text_csv
 from siftline.sources.tables import ORDER_FEED
-from siftline.workspace import checkpoint, scratch_path
+from siftline.workspace import checkpoint, scratch_path, scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +43,9 @@ SNAPSHOT_SCHEMA = (
     "order_count_text string, avg_order_amount_text string"
 )
 
+TALLY_KEYS = ("category", "quantity", "unit_price")
+TALLY_SCHEMA = "category string, quantity double, unit_price double, n_orders bigint"
+
 # How a run's time is written in its stamp and for readers, and the decimals that figures show.
 STAMP_FORMAT = "%Y%m%d_%H%M%S_%f"
 RUN_TIME_FORMAT = "%Y-%m-%d %H:%M:%S"
@@ -58,6 +56,8 @@ DISPLAY_DECIMALS = {
     "avg_order_amount": 1,
 }
 
+_LAST_DATED_RUN = batch_of_day(date.max)
+
 
 def utc_now() -> datetime:
     """Tell the time by a clock that never goes back for daylight saving."""
@@ -95,30 +95,46 @@ def gross_amount() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
 
-def prepare_orders(orders: DataFrame) -> DataFrame:
-    """Fill prices from their category, clip prices and quantities, and add the gross ``amount``."""
+def prepare_orders(orders: DataFrame, weight: str | None = None) -> DataFrame:
+    """Fill prices from their category, clip prices and quantities, and add the gross ``amount``.
+
+    The orders are typed, and each stands for as many as its column ``weight`` says.
+    """
     return (
-        NumericCleaner.of(type_report_rows(orders), CLIPPED_COLUMNS, by=["category"])
+        NumericCleaner.of(orders, CLIPPED_COLUMNS, ["category"], weight)
         .fill_group_medians(["unit_price"])
         .winsorize()
         .withColumn("amount", gross_amount())
     )
 
 
+def tally_orders(orders: DataFrame, *by: str) -> DataFrame:
+    """Count raw orders by category, quantity and price, which is all that a report needs."""
+    return type_report_rows(orders).groupBy(*by, *TALLY_KEYS).agg(F.count("*").alias("n_orders"))
+
+
+def add_up_tallies(tallies: DataFrame) -> DataFrame:
+    """Merge the rows of several results of ``tally_orders``."""
+    return tallies.groupBy(*TALLY_KEYS).agg(F.sum("n_orders").alias("n_orders"))
+
+
 def build_report(orders: DataFrame, top_n: int = 10) -> DataFrame:
     """Return the ``top_n`` categories, each row repeating the KPIs of all orders.
 
-    Raises ``ReportRefusedError`` if there are no orders, or some lack a category or an amount.
+    ``orders`` are raw rows, or their tally. Raises ``ReportRefusedError`` if there are none, or
+    some lack a category or an amount.
     """
     require_at_least_one(top_n=top_n)
+    is_tally = orders.columns == [*TALLY_KEYS, "n_orders"]
+    tally, times = orders if is_tally else checkpoint(tally_orders(orders)), F.col("n_orders")
     incomplete = F.col("category").isNull() | F.col("amount").isNull()
     categories = checkpoint(
-        prepare_orders(orders)
+        prepare_orders(tally, weight="n_orders")
         .groupBy("category")
         .agg(
-            money_sum(F.col("amount")).alias("category_amount"),
-            F.count("*").alias("n_rows"),
-            F.count_if(incomplete).alias("n_incomplete"),
+            money_sum(F.col("amount"), times).alias("category_amount"),
+            F.sum(times).alias("n_rows"),
+            F.sum(F.when(incomplete, times)).alias("n_incomplete"),
         )
     )
     total, n_rows, n_incomplete = categories.agg(
@@ -152,25 +168,33 @@ def publish_report(
     """Add one snapshot beside the earlier ones and return its stored rows.
 
     A ``run_no`` that already has a snapshot leaves it as it is, which makes a repeated run
-    harmless. By default the run gets the next free number.
+    harmless. By default the run gets the next number beyond those that dates and the batches of a
+    stream can take, so it never stands in for one of them.
     """
     snapshots = snapshot_table(orders.sparkSession, output_dir)
     published = snapshots.batches()
-    run_no = max(published, default=0) + 1 if run_no is None else run_no
+    run_no = max([_LAST_DATED_RUN, *published]) + 1 if run_no is None else run_no
     if run_no not in published:
-        now = settings.clock()
-        labels = {
-            "title": F.lit(settings.title),
-            "run_stamp": F.lit(now.strftime(STAMP_FORMAT)),
-            "run_time_text": F.lit(now.strftime(RUN_TIME_FORMAT)),
-            "as_of": F.lit(as_of).cast("date"),
-        }
-        for name, decimals in DISPLAY_DECIMALS.items():
-            labels[f"{name}_text"] = F.format_number(name, decimals)
-        snapshots.write(run_no, build_report(orders, settings.top_n).withColumns(labels))
+        snapshots.write(run_no, as_snapshot(build_report(orders, settings.top_n), settings, as_of))
     return snapshots.read([run_no])
 
 
+def as_snapshot(
+    figures: DataFrame, settings: ReportSettings, as_of: date | None = None
+) -> DataFrame:
+    """Add the title, the time of this run and the figures' display texts."""
+    now = settings.clock()
+    labels = {
+        "title": F.lit(settings.title),
+        "run_stamp": F.lit(now.strftime(STAMP_FORMAT)),
+        "run_time_text": F.lit(now.strftime(RUN_TIME_FORMAT)),
+        "as_of": F.lit(as_of).cast("date"),
+    }
+    for name, decimals in DISPLAY_DECIMALS.items():
+        labels[f"{name}_text"] = F.format_number(name, decimals)
+    return figures.withColumns(labels)
+
+
 def try_publish_report(
     orders: DataFrame,
     output_dir: str,
@@ -191,28 +215,42 @@ def run_sales_report(
     input_dir: str,
     output_dir: str,
     settings: ReportSettings = ReportSettings(),
-    layout: CsvLayout = CsvLayout(),
 ) -> DataFrame:
     """Publish a snapshot of the orders in a folder of CSV files."""
-    orders = read_text_csv(spark, input_dir, REQUIRED_COLUMNS, layout)
+    orders = read_text_csv(spark, input_dir, REQUIRED_COLUMNS, optional=())
     return publish_report(orders, output_dir, settings)
 
 
 def publish_after_each_delivery(
     feed: DataFrame, output_dir: str, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:
-    """Publish the report as of each ``delivered_on`` that has no snapshot yet; return them all."""
+    """Publish the report as of each ``delivered_on`` that has no snapshot yet; return them all.
+
+    The feed is read once. Each run adds only the deliveries since the one before to the tally.
+    """
+    snapshots = snapshot_table(feed.sparkSession, output_dir)
+    published = snapshots.batches()
+    waiting = scratch_table(tally_orders(feed, "delivered_on").sortWithinPartitions("delivered_on"))
     # One row per calendar day, however many orders there are.
-    for (day,) in sorted(feed.select("delivered_on").distinct().collect()):
-        delivered = feed.where(F.col("delivered_on") <= day)
-        try_publish_report(delivered, output_dir, settings, batch_of_day(day), as_of=day)
-    return snapshot_table(feed.sparkSession, output_dir).read()
+    days = sorted(day for (day,) in waiting.select("delivered_on").distinct().collect())
+    tally, is_new = waiting.drop("delivered_on").limit(0), F.lit(True)
+    for day in days:
+        if batch_of_day(day) not in published:
+            delivered = waiting.where(is_new & (F.col("delivered_on") <= day)).drop("delivered_on")
+            tally = checkpoint(add_up_tallies(tally.unionByName(delivered)))
+            is_new = F.col("delivered_on") > day
+            try_publish_report(tally, output_dir, settings, batch_of_day(day), as_of=day)
+    return snapshots.read()
+
+
+def _valued_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare_orders(type_report_rows(ORDER_FEED.load(spark, data_dir)))
 
 
 def prepare_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the orders as the report values them, so that its figures can be traced."""
     return (
-        prepare_orders(ORDER_FEED.load(spark, data_dir))
+        _valued_feed(spark, data_dir)
         .withColumn("category", null_to_empty(F.col("category")))
         .select("order_id", "delivered_on", "category", "quantity", "unit_price", "amount")
     )
@@ -221,7 +259,7 @@ def prepare_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the report's KPIs down by the day of the order, whenever it was delivered."""
     return (
-        prepare_orders(ORDER_FEED.load(spark, data_dir))
+        _valued_feed(spark, data_dir)
         .groupBy("order_date")
         .agg(
             F.count("*").alias("order_count"),
@@ -254,11 +292,9 @@ def approx_sales_report(
 ) -> DataFrame:
     """Total the report's amounts per category from estimated quantiles, and show the estimates."""
     orders = type_report_rows(ORDER_FEED.load(spark, data_dir))
-    medians = (
-        few_sketches(orders.dropna(subset="category"))
-        .groupBy("category")
-        .agg(estimate_quantiles("unit_price", MEDIAN, rank_error)[0].alias("fill_price"))
-    )
+    medians = estimate_quantiles(
+        orders.dropna(subset="category"), "unit_price", MEDIAN, ["category"], rank_error
+    ).select("category", F.col("quantiles")[0].alias("fill_price"))
     filled = (
         Lookup(medians, ["category"])
         .attach(orders)

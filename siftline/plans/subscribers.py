@@ -9,7 +9,7 @@ from siftline.ml.features import FeatureSet
 from siftline.ml.splits import CLASSES, labelled_rows
 from siftline.operators.profiling import FIVE_NUMBERS, describe_groups, profile_table
 from siftline.operators.significance import chi_square_tests, contingency, welch_tests
-from siftline.sources.csv_files import CsvLayout, read_text_csv
+from siftline.sources.csv_files import read_text_csv
 from siftline.sources.tables import NEW_SUBSCRIBERS, SUBSCRIBERS
 from siftline.workspace import checkpoint
 
@@ -40,12 +40,10 @@ def type_subscribers(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_subscribers(
-    spark: SparkSession, input_dir: str, labelled: bool = True, layout: CsvLayout = CsvLayout()
-) -> DataFrame:
+def read_subscribers(spark: SparkSession, input_dir: str, labelled: bool = True) -> DataFrame:
     """Read subscriber CSV files as a typed table, with or without the ``churn`` label."""
     columns = (SUBSCRIBERS if labelled else NEW_SUBSCRIBERS).columns
-    return type_subscribers(read_text_csv(spark, input_dir, columns, layout).select(columns))
+    return type_subscribers(read_text_csv(spark, input_dir, columns, optional=()))
 
 
 def known_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:

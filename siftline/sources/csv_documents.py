@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import MissingColumnsError
+from siftline.functions.csv_text import FIELD, Aliases, header_names, split_fields
 from siftline.functions.parsing import empty_to_null, parse_date, parse_decimal, parse_integer
 from siftline.operators.evaluation import with_column_once
 from siftline.sources.documents import read_documents
 
-_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_RECORD = rf"{_BYTE_ORDER_MARK}(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"{_BYTE_ORDER_MARK}(?:\r?\n)*+({FIELD}(?:,{FIELD})*+)"
 
 
 def read_csv_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,16 +39,27 @@ def require_header_columns(documents: DataFrame, required: Sequence[str]) -> Non
         raise MissingColumnsError(names)
 
 
-def read_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+def read_records(
+    documents: DataFrame,
+    columns: Sequence[str],
+    required: Sequence[str] = (),
+    aliases: Aliases | None = None,
+) -> DataFrame:
     """Return ``file_id``, ``record_no`` from 1 and the named columns as untrimmed text.
 
-    A value is null if the header lacks its column or the record ends before it.
+    A value is null if the header lacks its column or the record ends before it. A header that lacks
+    a ``required`` column fails the task that meets it, so this also works on streams.
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
     values = (
         F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(columns)
     )
-    headed = documents.withColumn("header", _header()).withColumn("positions", positions)
+    if required:
+        absent = F.array_join(F.array_except(F.lit(sorted(required)), "header"), ", ")
+        complaint = F.raise_error(F.concat(F.lit("required columns are absent: "), absent))
+        positions = F.when((absent == "") | (_first_record() == ""), positions).otherwise(complaint)
+    header = header_names(_first_record(), aliases) if aliases else _header()
+    headed = documents.withColumn("header", header).withColumn("positions", positions)
     return (
         _split_records(headed, "positions")
         .where(F.col("record_no") > 0)
@@ -87,9 +98,12 @@ def infer_column_types(documents: DataFrame) -> DataFrame:
     )
 
 
+def _first_record() -> Column:
+    return F.regexp_extract("csv_text", _RECORD, 1)
+
+
 def _header() -> Column:
-    first_record = F.regexp_extract("csv_text", _RECORD, 1)
-    return F.when(first_record != "", _fields(first_record)).otherwise(F.array())
+    return F.when(_first_record() != "", split_fields(_first_record())).otherwise(F.array())
 
 
 def _split_records(documents: DataFrame, keep: str) -> DataFrame:
@@ -99,19 +113,6 @@ def _split_records(documents: DataFrame, keep: str) -> DataFrame:
     return (
         documents.select("file_id", keep, F.posexplode(records).alias("record_no", "record"))
         .where(F.col("record") != "")
-        .withColumn("fields", _fields(F.col("record")))
+        .withColumn("fields", split_fields(F.col("record")))
         .drop("record")
     )
-
-
-def _fields(record: Column) -> Column:
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"')
-    return F.when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

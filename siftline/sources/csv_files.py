@@ -1,25 +1,28 @@
-"""Headed UTF-8 CSV files, read by column name and written so that they read back unchanged."""
+"""Headed UTF-8 CSV files, read by column name and written so that they read back unchanged.
+
+Every file is read by its own header, and by the same rules whatever its size.
+"""
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from siftline.errors import require_columns
+from siftline.functions.csv_text import Aliases, header_names, split_fields
 from siftline.functions.numeric import nan_to_null
+from siftline.functions.parsing import empty_to_null, parse_date, parse_decimal, parse_integer
+from siftline.functions.text import distinct_names
+from siftline.operators.evaluation import with_column_once
+from siftline.sources.csv_records import Records, read_lines
 
 # RFC 4180: a quote inside quotes is doubled, and neither a backslash nor a NUL escapes anything.
-_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
-
-# Without enforceSchema=false, Spark would bind a file with another header by position.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false"}
-
 WRITE_OPTIONS = {
-    **_DIALECT,
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "encoding": "UTF-8",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -27,66 +30,82 @@ WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-MIN_BYTES_WORTH_SPLITTING = 16 * 1024 * 1024
-
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
+def parse_lines(
+    lines: DataFrame,
+    required: Sequence[str] = (),
+    optional: Sequence[str] | None = None,
+    aliases: Aliases | None = None,
+    numbered: str | None = None,
+) -> DataFrame:
+    """Turn ``located_lines`` into one row per record, with every field as exact text.
 
-@dataclass(frozen=True)
-class CsvLayout:
-    """What the caller knows about a set of CSV files.
-
-    ``mixed_headers`` accepts files whose columns differ in order or number, at the price of an
-    extra pass; without it, such a file fails the job.
-
-    Spark can split a file over many tasks only if no value holds a line break. If one file is big
-    enough to hold up the job, a quick pass finds that out; ``single_line`` promises it instead.
+    The columns are the ``required`` ones, which every header must have, and then the ``optional``
+    ones, by default all that occur. A value is null only if its file's header lacks the column; in
+    the column ``numbered``, it is then the record's position in the order read. A column without a
+    name, or with one that is taken, gets a number.
     """
+    records = Records(lines)
+    names = header_names(F.col("header"), aliases)
+    header_list = records.headers().select(names.alias("names"))
+    if required:
+        absent = header_list.select(F.explode(F.array_except(F.lit(list(required)), "names")))
+        require_columns((), absent.agg(F.collect_set("col")).first()[0])
+    if optional is None:
+        found = header_list.select(F.posexplode("names")).groupBy("col").min("pos").collect()
+        optional = [name for name, _ in sorted(found, key=lambda row: row[::-1])]
+    wanted = list(dict.fromkeys([*required, *optional]))
+    places = F.transform(
+        F.lit(wanted).cast("array<string>"), lambda name: F.array_position(names, name).cast("int")
+    )
+
+    def value(number: int) -> Column:
+        place = F.col("layout")[number]
+        text = F.when(place > 0, F.coalesce(F.get("fields", place - 1), F.lit("")))
+        is_numbered = wanted[number] == numbered
+        return text.otherwise(F.col("position").cast("string")) if is_numbered else text
 
-    single_line: bool = False
-    mixed_headers: bool = False
+    rows = with_column_once(records.below_headers(places), "fields", split_fields(F.col("record")))
+    return rows.select(*map(value, range(len(wanted)))).toDF(*distinct_names(wanted))
 
 
 def read_text_csv(
-    spark: SparkSession, path: str, required: Sequence[str] = (), layout: CsvLayout = CsvLayout()
+    spark: SparkSession,
+    path: str,
+    required: Sequence[str] = (),
+    optional: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Read a file or folder with every field as text. An empty field is null.
+    """Read a file or folder as ``parse_lines`` does, but with null for an empty field.
 
     A missing path or an absent ``required`` column fails before any record is processed.
     """
-    options = _read_options(spark, path, layout.single_line)
-    header = _header(spark, path)
-    if not layout.mixed_headers and not _may_be_renamed(header):
-        require_columns(header.names, required)
-        return spark.read.schema(header).options(**options).csv(path)
-
-    parts = []
-    for files in _files_by_header(spark, path):
-        header = _header(spark, files)
-        require_columns(header.names, required)
-        parts.append(spark.read.schema(header).options(**options).csv(files, enforceSchema=True))
-    return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
-
-
-def read_typed_csv(
-    spark: SparkSession, path: str, schema: str, layout: CsvLayout = CsvLayout()
-) -> DataFrame:
-    """Read the columns of ``schema`` by name. NaN and values of the wrong type become null."""
-    fields = StructType.fromDDL(schema)
+    texts = parse_lines(read_lines(spark, path), required, optional)
+    return texts.select(*map(empty_to_null, _columns(texts))).toDF(*texts.columns)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the columns of ``schema`` by name, and convert them with ``with_types``."""
+    names = StructType.fromDDL(schema).names
+    return with_types(parse_lines(read_lines(spark, path), names, ()), schema)
+
+
+def with_types(texts: DataFrame, schema: str) -> DataFrame:
+    """Convert columns of text. Empty text, NaN and values of the wrong type become null."""
     columns = []
-    for field in fields:
-        value = F.col(field.name).try_cast(field.dataType)
+    for field in StructType.fromDDL(schema):
+        value = empty_to_null(F.col(field.name)).try_cast(field.dataType)
         value = nan_to_null(value) if isinstance(field.dataType, DoubleType) else value
         columns.append(value.alias(field.name))
-    return read_text_csv(spark, path, fields.names, layout).select(columns)
+    return texts.select(columns)
 
 
 def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read files of unknown schema, with types that Spark infers in an extra pass."""
-    options = {**_read_options(spark, path), "inferSchema": True}
-    if _may_be_renamed(_header(spark, path)) and len(_files_by_header(spark, path)) == 1:
-        options["enforceSchema"] = True
-    return spark.read.options(**options).csv(path)
+    """Read files of unknown schema. An extra pass finds the narrowest type for each column."""
+    texts = read_text_csv(spark, path)
+    readings = [_readings(text) for text in _columns(texts)]
+    counts = texts.agg(F.array(*(F.array(*map(F.count, each)) for each in readings))).first()[0]
+    typed = (each[readable.index(readable[-1])] for each, readable in zip(readings, counts))
+    return texts.select(*typed).toDF(*texts.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -94,47 +113,22 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def _header(spark: SparkSession, files: str | list[str]) -> StructType:
-    return spark.read.options(**_DIALECT).csv(files).schema
-
-
-def _may_be_renamed(header: StructType) -> bool:
-    """Spark appends their position to empty and repeated names, which then fail its own check."""
-    return any(name.endswith(str(position)) for position, name in enumerate(header.names))
-
-
-def _read_options(spark: SparkSession, path: str, single_line: bool = False) -> dict:
-    split = single_line or (_has_outsized_file(spark, path) and not _has_open_quote(spark, path))
-    return {**READ_OPTIONS, "multiLine": not split}
-
-
-def _has_outsized_file(spark: SparkSession, path: str) -> bool:
-    """Tell, from the listing alone, whether one file is over twice a core's share of the input."""
-    files = spark.read.format("binaryFile").load(path)
-    largest, total = files.agg(F.zeroifnull(F.max("length")), F.zeroifnull(F.sum("length"))).first()
-    fair_share = total / spark.sparkContext.defaultParallelism
-    return largest > max(2 * fair_share, MIN_BYTES_WORTH_SPLITTING)
-
-
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    """Tell whether some line ends inside a quoted field."""
-    closed_field = r'(?:"[^"]*+")*+(?!")[^,]*+'
-    ends_open = F.col("value").rlike(rf'\A(?:{closed_field},)*+(?:"[^"]*+")*+"[^"]*+\z')
-    return not spark.read.text(path).where(F.col("value").contains('"') & ends_open).isEmpty()
-
-
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Group the files by their first line. Only file names are collected, as in Spark's listing."""
-    file_name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    layouts = (
-        spark.read.text(path)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(file_name.alias("file"), "value", F.monotonically_increasing_id().alias("line"))
-        .where(F.col("value") != "")
-        .groupBy("file")
-        .agg(F.min_by(F.xxhash64("value"), "line").alias("header"))
-    )
-    groups: dict[int, list[str]] = {}
-    for file, header in sorted(layouts.collect()):
-        groups.setdefault(header, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", file))
-    return list(groups.values()) or [[path]]
+def _columns(rows: DataFrame) -> list[Column]:
+    """Refer to every column, whatever dots and backticks its name holds."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
+
+
+def _readings(text: Column) -> list[Column]:
+    """List the ways to read text, narrowest first. The first fits a column without any values."""
+    whole = parse_integer(text)
+    is_special = text.rlike(r"\A(?:NaN|[+-]?Inf(?:inity)?)\z")
+    return [
+        F.lit(None).cast("string"),
+        whole.try_cast("int"),
+        whole,
+        F.when(is_special, text.try_cast("double")).otherwise(parse_decimal(text)),
+        F.when(F.lower(text).isin("true", "false"), text.try_cast("boolean")),
+        parse_date(text),
+        F.when(parse_date(text.substr(1, 10)).isNotNull(), text.try_cast("timestamp")),
+        text,
+    ]

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from siftline.operators.counting import count_dimensions, ensure_total
-from siftline.plans.events import summarize_amounts
-from siftline.plans.logs import DIMENSIONS, error_rates, log_keys
+from siftline.plans.events import SUMMARY_SCHEMA, summarize_amounts
+from siftline.plans.logs import ALIASES, DIMENSIONS, REQUIRED_COLUMNS, error_rates, log_keys
 from siftline.sources.batch_tables import KeyedTable
-from siftline.sources.tables import ACCESS_LOGS, SHOP_EVENTS
+from siftline.sources.tables import ACCESS_LOGS
 from siftline.streaming.arrivals import Arrivals
 
 
@@ -19,7 +19,7 @@ def log_counts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def track_log_counts(spark: SparkSession, logs: Arrivals, output_dir: str) -> StreamingQuery:
     """Keep the numbers of requests in total and by status, path, hour and address."""
-    counts = count_dimensions(log_keys(logs.read(spark, ACCESS_LOGS.schema)), DIMENSIONS)
+    counts = count_dimensions(log_keys(_log_lines(spark, logs)), DIMENSIONS)
     return logs.keep_current(counts, output_dir, log_counts_table(spark, output_dir))
 
 
@@ -36,7 +36,7 @@ def hourly_errors_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def track_hourly_errors(spark: SparkSession, logs: Arrivals, output_dir: str) -> StreamingQuery:
     """Keep requests and the 5xx rate per clock hour; a late line corrects its own hour."""
-    hours = error_rates(logs.read(spark, ACCESS_LOGS.schema), "log_day", "hour")
+    hours = error_rates(_log_lines(spark, logs), "log_day", "hour")
     hours = hours.withColumnRenamed("hour", "log_hour")
     return logs.keep_current(hours, output_dir, hourly_errors_table(spark, output_dir))
 
@@ -49,5 +49,10 @@ def event_summary_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def track_event_summary(spark: SparkSession, events: Arrivals, output_dir: str) -> StreamingQuery:
     """Keep the count and mean of the positive amounts per event type."""
-    summary = summarize_amounts(events.read(spark, SHOP_EVENTS.schema), "event_type")
+    rows = events.read(spark, SUMMARY_SCHEMA, required=["event_type", "amount"])
+    summary = summarize_amounts(rows, "event_type")
     return events.keep_current(summary, output_dir, event_summary_table(spark, output_dir))
+
+
+def _log_lines(spark: SparkSession, logs: Arrivals) -> DataFrame:
+    return logs.read(spark, ACCESS_LOGS.schema, REQUIRED_COLUMNS, ALIASES)

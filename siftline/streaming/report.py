@@ -1,21 +1,35 @@
 """Refreshing the sales report whenever orders arrive.
 
 New orders move the medians and fences by which the earlier ones were valued, so the report cannot
-be updated in place. Each batch is landed in a table, and the report is made anew from that table.
+be updated in place. It follows exactly from how often each category, quantity and price occur
+together, though. Each batch is read once and added to that tally, and the report is made from
+there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from siftline.plans.report import ReportSettings, snapshot_table, try_publish_report
-from siftline.sources.batch_tables import BatchTable
+from siftline.plans.order_cleaning import REQUIRED_COLUMNS
+from siftline.plans.report import (
+    TALLY_KEYS,
+    TALLY_SCHEMA,
+    ReportSettings,
+    add_up_tallies,
+    snapshot_table,
+    tally_orders,
+    try_publish_report,
+)
+from siftline.sources.batch_tables import KeyedTable
 from siftline.sources.tables import ORDER_FEED
 from siftline.streaming.arrivals import Arrivals
+from siftline.workspace import checkpoint
 
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in REQUIRED_COLUMNS)
 
-def landed_orders(spark: SparkSession, output_dir: str) -> BatchTable:
-    """Open the table of all orders received so far."""
-    return BatchTable(spark, f"{output_dir}/orders", ORDER_FEED.schema)
+
+def order_tally(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """Open the tally of all orders received so far."""
+    return KeyedTable(spark, f"{output_dir}/order_tally", TALLY_SCHEMA, TALLY_KEYS)
 
 
 def refresh_report(
@@ -24,18 +38,23 @@ def refresh_report(
     output_dir: str,
     settings: ReportSettings = ReportSettings(),
 ) -> StreamingQuery:
-    """Add a snapshot after each batch. A refused report is logged, and the stream goes on."""
-    landed = landed_orders(spark, output_dir)
+    """Add a snapshot after each batch. A refused report is logged, and the stream goes on.
+
+    Numbers in CSV and JSON files are read as text and parsed as the batch job parses them.
+    """
+    table = order_tally(spark, output_dir)
 
     def refresh(batch: int, rows: DataFrame) -> None:
-        landed.write(batch, rows)
-        try_publish_report(landed.read(), output_dir, settings, run_no=batch)
+        new = checkpoint(tally_orders(rows))
+        table.upsert(batch, add_up_tallies(new.unionByName(table.current(new, before=batch))))
+        try_publish_report(table.current(), output_dir, settings, run_no=batch)
 
-    return orders.consume(orders.read(spark, ORDER_FEED.schema), output_dir, refresh)
+    schema = ORDER_FEED.schema if orders.file_format == "parquet" else _TEXT_SCHEMA
+    return orders.each_batch(spark, schema, output_dir, refresh)
 
 
 def current_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """Return the snapshot of all orders received, or no rows if that report was refused."""
     snapshots = snapshot_table(spark, output_dir)
-    last_batch = landed_orders(spark, output_dir).batches()[-1:]
+    last_batch = order_tally(spark, output_dir).batches()[-1:]
     return snapshots.read([batch for batch in snapshots.batches() if batch in last_batch])

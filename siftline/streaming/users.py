@@ -29,7 +29,7 @@ def validate_arriving_users(
         parts = vars(sort_out_pages(rows))
         run_together(spark, [partial(tables[name].write, batch, parts[name]) for name in tables])
 
-    return pages.consume(pages.read(spark, USER_PAGES.schema), output_dir, store)
+    return pages.each_batch(spark, USER_PAGES.schema, output_dir, store, ["page_id", "body"])
 
 
 def users_so_far(spark: SparkSession, output_dir: str) -> ValidatedUsers:

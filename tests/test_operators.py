@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from siftline.errors import DuplicateKeyError, InvariantError, TooManyValuesError
+from siftline.errors import DuplicateKeyError, InvariantError
 from siftline.operators import joins
 from siftline.operators.counting import count_dimensions
 from siftline.operators.invariants import count_violations, enforce
@@ -12,6 +12,7 @@ from siftline.operators.pivots import MAX_HEADINGS_SETTING, CrossTab
 from siftline.operators.profiling import profile_table
 from siftline.operators.ranking import best_by, number_rows, top_rows, top_rows_per_group
 from siftline.operators.reconciliation import reconcile
+from siftline.sources.sinks import save_column_blocks
 from tests.helpers import column, physical_plan, tuples
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -100,13 +101,24 @@ def test_wide_cross_tab_keeps_headings_apart_that_differ_in_case(spark, out):
     assert tuples(wide) == [("n", 0.0, 1.0, 0.0, 2.0), ("s", 0.0, 0.0, 3.0, 0.0)]
 
 
-def test_only_the_wide_cross_tab_is_limited_in_its_headings(spark, set_conf):
+def test_a_cross_tab_with_many_headings_is_whole_and_never_stale(spark, set_conf, out):
     set_conf({MAX_HEADINGS_SETTING: "2"})
     table = spark.range(3).selectExpr("id % 2 AS row", "string(id) AS col", "1.0D AS x")
     cross_tab = CrossTab.of(table, "row", "col", "x")
     assert [cell for *_, cell in tuples(cross_tab.long("x"))] == [1.0, 0.0, 1.0, 0.0, 1.0, 0.0]
-    with pytest.raises(TooManyValuesError):
-        cross_tab.wide()
+    whole = [(0, 1.0, 0.0, 1.0), (1, 0.0, 1.0, 0.0)]
+    assert tuples(cross_tab.wide()) == whole
+    save_column_blocks([spark.range(1).toDF("stale")], out)
+    stored = save_column_blocks(cross_tab.wide_blocks(), out)
+    assert stored.columns == ["row", "0", "1", "2", "column_block"]
+    assert tuples(stored.groupBy("row").sum("0", "1", "2")) == whole
+
+
+def test_a_long_top_list_is_salted_before_its_groups_meet(spark):
+    rows = spark.range(50_000).withColumn("group", F.col("id") % 2)
+    best = top_rows_per_group(rows, ["group"], [F.desc("id")], 2000)
+    assert tuples(best) == [(n, n % 2, (50_001 - n) // 2) for n in range(46_000, 50_000)]
+    assert "_salt" in physical_plan(best)
 
 
 def test_reconciliation_names_what_differs(spark):

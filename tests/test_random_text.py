@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from siftline.functions.json_values import parse_strictly
 from siftline.functions.parsing import parse_decimal
-from siftline.sources import csv_files
 from siftline.sources.csv_documents import read_records
 from siftline.sources.csv_files import read_typed_csv, write_csv
 from tests.helpers import assert_same_rows
@@ -67,8 +66,8 @@ def test_documents_written_by_python_are_read_back(spark):
 
 
 @pytest.mark.parametrize("line_breaks", ["", "\r\n"])
-def test_any_text_survives_a_csv_file(spark, out, monkeypatch, line_breaks):
-    monkeypatch.setattr(csv_files, "MIN_BYTES_WORTH_SPLITTING", 0)
+def test_any_text_survives_a_csv_file(spark, out, set_conf, line_breaks):
+    set_conf({"spark.sql.files.maxPartitionBytes": "20k"})
     texts = random_texts('"",\\ \ta#\x00\x1f\ufeff\u2028' + line_breaks, 20_000, 5)
     rows = [(text, no, other) for no, (text, other) in enumerate(zip(texts, reversed(texts)))]
     schema = "first string, no bigint, last string"

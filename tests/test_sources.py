@@ -6,47 +6,39 @@ from pyspark.errors import AnalysisException
 
 from siftline.errors import MissingColumnsError
 from siftline.plans.diagnosis import run_csv_profile
-from siftline.sources import batch_tables, csv_files
+from siftline.sources import batch_tables
 from siftline.sources.batch_tables import BatchTable, KeyedTable
-from siftline.sources.csv_files import CsvLayout, read_text_csv, read_typed_csv, write_csv
+from siftline.sources.csv_files import read_text_csv, read_typed_csv, write_csv
 from siftline.sources.documents import read_documents
 from siftline.sources.sinks import save_parquet
 from tests.helpers import tuples, write_files
 
 
-@pytest.mark.parametrize("single_line", [False, True])
-def test_csv_is_read_by_name_with_byte_order_mark_and_either_line_end(spark, tmp_path, single_line):
+def test_csv_is_read_by_name_with_byte_order_mark_and_either_line_end(spark, tmp_path):
     folder = write_files(tmp_path, a='\ufeffb,a\r\n" x ",1\r\n\r\n', b='b,a\n"q""\\",\n')
-    rows = read_text_csv(spark, folder, ["a", "b"], CsvLayout(single_line))
+    rows = read_text_csv(spark, folder, ["a", "b"])
     assert tuples(rows.select("a", "b")) == [(None, 'q"\\'), ("1", " x ")]
 
 
 def test_files_with_differing_headers_are_never_bound_by_position(spark, tmp_path):
     files = {"one": "a,b\n1,2\n", "two + [2].csv": "b,a\n4,3\n", "three": "c,b,a\nx,6,5\n"}
     folder = write_files(tmp_path, **files)
-    with pytest.raises(Exception, match="CSV header"):
-        read_text_csv(spark, folder).collect()
-    layout = CsvLayout(mixed_headers=True)
-    mixed = read_text_csv(spark, folder, ["a", "b"], layout).select("a", "b", "c")
+    mixed = read_text_csv(spark, folder, ["a", "b"]).select("a", "b", "c")
     assert tuples(mixed) == [("1", "2", None), ("3", "4", None), ("5", "6", "x")]
 
 
 @pytest.mark.parametrize(
-    ("last_line", "last_row", "is_split"),
+    ("last_line", "last_row"),
     [
-        ('5" disk,"a,""b"""', ('5" disk', 'a,"b"'), True),
-        ('"two\nlines",x', ("two\nlines", "x"), False),
-        ('5" disk,"a""\n"', ('5" disk', 'a"\n'), False),
+        ('5" disk,"a,""b"""', ('5" disk', 'a,"b"')),
+        ('"two\nlines",x', ("two\nlines", "x")),
+        ('5" disk,"a""\n"', ('5" disk', 'a"\n')),
     ],
 )
-def test_a_big_file_is_split_unless_a_value_spans_lines(
-    spark, tmp_path, monkeypatch, set_conf, last_line, last_row, is_split
-):
-    monkeypatch.setattr(csv_files, "MIN_BYTES_WORTH_SPLITTING", 0)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+def test_a_big_file_is_split_whatever_it_holds(spark, tmp_path, set_conf, last_line, last_row):
     set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
     rows = read_text_csv(spark, write_files(tmp_path, big="a,b\n" + "1,2\n" * 999 + last_line))
-    assert (rows.rdd.getNumPartitions() > 1) == is_split
+    assert rows.rdd.getNumPartitions() > 3
     assert tuples(rows) == [("1", "2")] * 999 + [last_row]
 
 

@@ -1,5 +1,7 @@
 """Control over where expensive expressions are evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for all its uses in ``body``, which Spark does not do in lambdas."""
+    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Give every core a share of a few, heavy rows. Input that is split enough is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -88,7 +88,7 @@ def _without_cr(line: Column) -> Column:
 
 
 def _with_quote_effect(lines: DataFrame) -> DataFrame:
-    """Add whether a line ends inside quotes if it starts outside (``opens``) or inside (``keeps``)."""
+    """Add whether a line ends in quotes if it starts outside (``opens``) or inside (``keeps``)."""
     effects = {"opens": False, "keeps": True}
     return lines.withColumns({n: ends_inside_quotes(F.col("line"), s) for n, s in effects.items()})
 

@@ -18,7 +18,7 @@ from siftline.functions.json_values import (
     parse_strictly,
     within_parser_limits,
 )
-from siftline.operators.evaluation import with_column_once
+from siftline.operators.evaluation import let, with_column_once
 from siftline.sources.documents import read_documents
 
 RECORDS_KEY = "results"
@@ -111,15 +111,16 @@ def _open_envelopes(pages: DataFrame) -> DataFrame:
 def _parse_page(body: Column) -> Column:
     """Return the ``document``, and its ``rewritten`` text if only that gets past the parser."""
 
-    def second_try(rewritten: Column) -> Column:
-        return F.struct(parse_strictly(rewritten).alias("document"), rewritten.alias("rewritten"))
+    def try_once(so_far: Column, again: Column) -> Column:
+        def parse(text: Column) -> Column:
+            rewritten = F.when(again, text).alias("rewritten")
+            return F.struct(parse_strictly(text).alias("document"), rewritten)
 
-    def unless_refused(document: Column) -> Column:
-        as_it_is = F.struct(document.alias("document"), F.lit(None).alias("rewritten"))
-        again = F.transform(F.array(within_parser_limits(body)), second_try)[0]
-        return F.when(document.isNotNull(), as_it_is).otherwise(again)
+        text = F.when(again, within_parser_limits(body)).otherwise(body)
+        return F.when(so_far["document"].isNull(), let(text, parse)).otherwise(so_far)
 
-    return F.transform(F.array(parse_strictly(body)), unless_refused)[0]
+    nothing = F.lit(None).cast("struct<document: variant, rewritten: string>")
+    return F.aggregate(F.lit([False, True]), nothing, try_once)
 
 
 def _shield_numbers(body: Column) -> Column:

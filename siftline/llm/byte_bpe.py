@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siftline.llm.arrays import as_lists, as_objects, list_sizes, offsets_of
+from siftline.llm.arrays import as_lists, as_objects, list_sizes, offsets_of, slices_by_size
+from siftline.operators.evaluation import let
 
 # The split pattern that goes with the common byte-level rank files.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The fold takes time in the square of a word's length. Longer words are merged with a heap.
 MAX_FOLDED_BYTES = 512
+BLOCK_WORDS = 4_000_000
 
 Ranks = Mapping[bytes, int]
 
@@ -65,7 +67,7 @@ def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
 
         return F.transform("documents", with_ids)
 
-    return blocks.select(F.inline(_let(ids_of_words, assemble)))
+    return blocks.select(F.inline(let(ids_of_words, assemble)))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -87,11 +89,6 @@ def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``, which Spark does not do in lambdas."""
-    return F.aggregate(F.array(), value, lambda kept, _: kept, body)
-
-
 def _word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
     """Make the function that folds the merges over a word, given as its pairs of adjacent bytes.
 
@@ -122,7 +119,7 @@ def _word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
             )
             return F.when(best < _UNRANKED, merged).otherwise(pieces)
 
-        return _let(F.array_position(pieces, F.array_min(pieces)).cast("int"), merge_with_previous)
+        return let(F.array_position(pieces, F.array_min(pieces)).cast("int"), merge_with_previous)
 
     def ids(pieces: Column) -> Column:
         real = F.slice(pieces, 2, F.size(pieces))
@@ -150,14 +147,21 @@ def _rank_map(merges: Mapping[int, int]) -> Callable[[Column], Column]:
 
 
 def _gather_blocks(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each Arrow batch, which Spark bounds in rows and bytes, into one row."""
+    """Cut each batch of documents into even blocks, and turn every block into one row."""
     for batch in batches:
-        words = batch["words"].flatten().dictionary_encode()
-        places = as_lists(words.indices, offsets_of(list_sizes(batch["words"])))
-        documents = pa.StructArray.from_arrays([batch["doc_id"], places], ["doc_id", "places"])
-        pairs = _adjacent_pairs(as_objects(words.dictionary.cast(pa.binary())), ranks)
-        block = [as_lists(values, [0, len(values)]) for values in (documents, pairs)]
-        yield pa.record_batch(block, names=["documents", "words"])
+        sizes = list_sizes(batch["words"])
+        blocks = sizes.sum() // BLOCK_WORDS + 1
+        for part in slices_by_size(sizes, sizes.sum() // blocks + 1):
+            yield _as_block(batch[part], ranks)
+
+
+def _as_block(batch: pa.RecordBatch, ranks: Ranks) -> pa.RecordBatch:
+    words = batch["words"].flatten().dictionary_encode()
+    places = as_lists(words.indices, offsets_of(list_sizes(batch["words"])))
+    documents = pa.StructArray.from_arrays([batch["doc_id"], places], ["doc_id", "places"])
+    pairs = _adjacent_pairs(as_objects(words.dictionary.cast(pa.binary())), ranks)
+    block = [as_lists(values, [0, len(values)]) for values in (documents, pairs)]
+    return pa.record_batch(block, names=["documents", "words"])
 
 
 def _adjacent_pairs(words: list[bytes], ranks: Ranks) -> pa.ListArray:

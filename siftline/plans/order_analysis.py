@@ -20,7 +20,7 @@ from siftline.plans.order_cleaning import (
     clean_orders,
     fill_region,
     normalize_types,
-    survey_orders,
+    order_cleaner,
     type_orders,
 )
 from siftline.sources.csv_files import read_text_csv
@@ -165,14 +165,14 @@ def run_sales_analysis(
     tally the cleaned orders for the checks and all summaries, and to write those orders.
     """
     typed = scratch_table(type_orders(read_text_csv(spark, input_dir, ORDER_COLUMNS)))
-    survey = survey_orders(typed)
+    cleaner = order_cleaner(typed)
 
     def clean() -> tuple[DataFrame, DataFrame]:
-        orders = attach_managers(with_high_value_flag(clean_orders(typed, survey)), managers)
+        orders = attach_managers(with_high_value_flag(clean_orders(typed, cleaner)), managers)
         return orders, checkpoint(tally_amounts(orders, "manager", "flag"))
 
     def diagnose() -> DataFrame:
-        return checkpoint(profile_table(typed.select(*ORDER_COLUMNS), known=survey.distribution))
+        return checkpoint(profile_table(typed.select(*ORDER_COLUMNS), known=cleaner.distribution))
 
     (orders, tally), profile = run_together(spark, [clean, diagnose])
     audit = audit_cleaning(profile, tally)
@@ -225,9 +225,9 @@ def order_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what cleaning does to the missing and the largest values."""
     typed = normalize_types(spark, data_dir).drop("row_no", "order_id", "order_date")
-    survey = survey_orders(typed)
-    profile = profile_table(typed, known=survey.distribution)
-    return audit_cleaning(profile, tally_amounts(clean_orders(typed, survey)))
+    cleaner = order_cleaner(typed)
+    profile = profile_table(typed, known=cleaner.distribution)
+    return audit_cleaning(profile, tally_amounts(clean_orders(typed, cleaner)))
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,22 +79,22 @@ def net_amount() -> Column:
     return round_half_even(F.col("quantity") * F.col("unit_price") * (1 - F.col("discount")))
 
 
-def survey_orders(typed: DataFrame) -> NumericCleaner:
+def order_cleaner(typed: DataFrame) -> NumericCleaner:
     """Count the numbers and dates by category, in the one scan that cleaning learns from."""
     dates = [name for name in typed.columns if name == "order_date"]
     return NumericCleaner.of(fill_region(typed), [*NUMERIC_COLUMNS, *dates], by=["category"])
 
 
-def clean_orders(typed: DataFrame, survey: NumericCleaner | None = None) -> DataFrame:
+def clean_orders(typed: DataFrame, cleaner: NumericCleaner | None = None) -> DataFrame:
     """Fill what is missing, clip outliers and add the net ``amount``, keeping every row.
 
     Numbers take their category's median, or else the overall one. Negative prices count towards
     the medians and quartiles and are raised to zero only afterwards. Dates take the overall
     median; a caller who has no use for them can leave that column out. One who already has the
-    ``survey_orders`` of the rows can pass it on.
+    ``order_cleaner`` of the rows can pass it on.
     """
     return (
-        (survey or survey_orders(typed))
+        (cleaner or order_cleaner(typed))
         .fill_group_medians(NUMERIC_COLUMNS)
         .fill_overall_medians()
         .winsorize(CLIPPED_COLUMNS)

@@ -39,7 +39,7 @@ def located_lines(text: DataFrame) -> DataFrame:
 
 
 class Records:
-    """The surveyed blocks of some ``located_lines``."""
+    """The headers and records of some ``located_lines``. Making one takes the first pass."""
 
     def __init__(self, lines: DataFrame):
         self._lines = lines.withColumns(
@@ -48,7 +48,7 @@ class Records:
                 "position": F.monotonically_increasing_id(),
             }
         )
-        self._blocks = checkpoint(_survey(self._lines))
+        self._blocks = checkpoint(_describe_blocks(self._lines))
         self._kinds, has_broken_header = self._blocks.agg(
             F.collect_set("has_breaks"), F.bool_or(ends_inside_quotes(F.col("header"), False))
         ).first()
@@ -93,7 +93,7 @@ def _with_quote_effect(lines: DataFrame) -> DataFrame:
     return lines.withColumns({n: ends_inside_quotes(F.col("line"), s) for n, s in effects.items()})
 
 
-def _survey(lines: DataFrame) -> DataFrame:
+def _describe_blocks(lines: DataFrame) -> DataFrame:
     """Describe each block: whether it ``enters`` and ``leaves`` inside quotes, and its header."""
     opens, keeps, position = F.col("opens"), F.col("keeps"), F.col("position")
     filled = ~F.col("line").isin("", "\r")

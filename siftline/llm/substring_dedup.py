@@ -11,7 +11,7 @@ meet those of other batches. A passage that millions of documents share thus cro
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -41,7 +41,7 @@ PERFECT_COVERS = {
     91: (0, 1, 3, 9, 27, 49, 56, 61, 77, 81),
 }
 
-_OCCURRENCE = "doc_id bigint, text_crc32 bigint, position int, settled boolean, digest bigint"
+_OCCURRENCE = "doc_id bigint, text_crc32 bigint, position int, settled boolean"
 
 # For some runs of words in a batch: their rows, their positions, and 64-bit columns of their hash.
 Hashed = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -83,15 +83,14 @@ def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     cover = Cover(window_words)
     texts = documents.where(F.col("doc_id").isNotNull()).select(*document_key(), "text")
 
-    anchors = texts.mapInArrow(partial(_occurrences, partial(_hash_anchors, cover)), _OCCURRENCE)
+    anchors = _occurrences(texts, partial(_hash_anchors, cover), "digest")
     in_several = F.min("doc_id").over(_alike("digest")) < F.max("doc_id").over(_alike("digest"))
     shared = anchors.withColumn("shared", F.col("settled").isNotNull() | in_several).where("shared")
     window_starts = _spans_around(shared, before=cover.period - 1, after=1)
 
     extended = with_findings(texts, window_starts).where(F.col("spans").isNotNull())
-    windows = extended.select(*DOCUMENT_KEY, "document.text", "spans").mapInArrow(
-        partial(_occurrences, partial(_hash_windows, cover)), f"{_OCCURRENCE}, digest_rest bigint"
-    )
+    extended = extended.select(*DOCUMENT_KEY, "document.text", "spans")
+    windows = _occurrences(extended, partial(_hash_windows, cover), "digest", "digest_rest")
     is_later = F.col("doc_id") > F.min("doc_id").over(_alike("digest", "digest_rest"))
     repeats = windows.withColumn("repeated", F.col("settled") | is_later).where("repeated")
     return _spans_around(repeats, before=0, after=window_words)
@@ -144,18 +143,19 @@ def _spans_around(occurrences: DataFrame, before: int, after: int) -> DataFrame:
 
 
 def _occurrences(
-    hash_runs: Callable[[pa.RecordBatch], Hashed], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    texts: DataFrame, hash_runs: Callable[[pa.RecordBatch], Hashed], *digest: str
+) -> DataFrame:
     """List hashed runs of words with what their own batch knows about them.
 
     ``settled`` is true if a smaller id in the batch has the run, false if only larger ones do, and
-    null if no other document of the batch has it.
+    null if no other document of the batch does.
     """
-    for batch in batches:
+
+    def settle(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = [(part.start, *hash_runs(batch[part])) for part in text_slices(batch["text"])]
         rows = np.concatenate([first_row + rows for first_row, rows, _, _ in parts])
         positions, digests = (np.concatenate([part[n] for part in parts]) for n in (2, 3))
-        del parts
+        parts.clear()
         doc_ids = batch["doc_id"].to_numpy()[rows]
         smallest, largest = _id_range_of_equals(digests, doc_ids)
         columns = {
@@ -164,7 +164,12 @@ def _occurrences(
             "position": positions.astype(np.int32),
             "settled": pa.array(doc_ids > smallest, mask=smallest == largest),
         }
-        yield pa.record_batch(columns | dict(zip(("digest", "digest_rest"), digests.T)))
+        return pa.record_batch(columns | dict(zip(digest, digests.T)))
+
+    # Where a row is sent depends on its batch, so a task that is run again must form the same ones.
+    ordered = texts.sortWithinPartitions(*DOCUMENT_KEY)
+    schema = ", ".join([_OCCURRENCE, *(f"{name} bigint" for name in digest)])
+    return ordered.mapInArrow(lambda batches: map(settle, batches), schema)
 
 
 def _id_range_of_equals(digests: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,20 +17,23 @@ from siftline.llm.toxicity import drop_toxic
 from siftline.operators.evaluation import spread
 from siftline.workspace import scratch_table
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 1024 * 1024
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose score reaches their language's threshold."""
-    return drop_toxic(spread(docs, "doc_id"), training_labels(spark, sf_dir))
+    return drop_toxic(_portioned(docs), training_labels(spark, sf_dir))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of fingerprints that link within four bits."""
-    return drop_near_duplicates(spread(docs, "doc_id"), shingle_words=4, max_distance=4)
+    return drop_near_duplicates(_portioned(docs), shingle_words=4, max_distance=4)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages and correct ``n_chars``. A text that loses every word stays, empty."""
-    cleaned = remove_repeated_passages(spread(docs, "doc_id"))
+    cleaned = remove_repeated_passages(_portioned(docs))
     new_length = F.when(F.col("n_removed") > 0, F.length("kept_text"))
     document = (
         F.col("document")
@@ -42,7 +45,19 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every piece of every document with its token ids and its place in a sequence."""
-    return pack_documents(spread(docs, "doc_id"), tokenizer_file(PACKING_TOKENIZER))
+    return pack_documents(_portioned(docs), tokenizer_file(PACKING_TOKENIZER))
+
+
+def _portioned(docs: DataFrame) -> DataFrame:
+    """Give every core a share, in small batches unless the session has chosen their size.
+
+    The same Python workers serve all stages, and they and the JVM's direct buffers stay as large as
+    the largest batch made them.
+    """
+    settings = docs.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return spread(docs, "doc_id")
 
 
 STAGES = [

@@ -1,7 +1,8 @@
 """Byte-level BPE as Spark expressions: ranked merges folded over the bytes of distinct words.
 
-Nothing is shuffled. Each task gathers its documents into blocks, lists every block's distinct words
-once, merges those, and puts the documents' ids together from the results.
+No text is shuffled. Each task gathers its documents into blocks, lists every block's distinct words
+once, merges those, and puts the documents' ids together from the results. The words that most
+blocks would share are merged once beforehand, into a dictionary of bounded size.
 """
 
 import base64
@@ -12,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 MAX_FOLDED_BYTES = 512
 BLOCK_WORDS = 4_000_000
 
+# The dictionary holds the commonest short words of a sample. It saves time and changes no result.
+SAMPLE_DOCUMENTS = 25_000
+DICTIONARY_WORDS = 750_000
+DICTIONARY_WORD_BYTES = 24
+
 Ranks = Mapping[bytes, int]
 
 # A pair of ids is one number, with the left id in the low bits. The largest id marks a word's ends.
@@ -33,8 +40,11 @@ _EDGE = 2**_ID_BITS - 1
 _UNRANKED = 2 ** (2 * _ID_BITS)
 
 _PAIRS_PER_BUCKET = 4
+_DICTIONARY_TASKS = 12
+_DICTIONARY_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
 _BLOCK_SCHEMA = (
-    "documents array<struct<doc_id: bigint, places: array<int>>>, words array<array<bigint>>"
+    "documents array<struct<doc_id: bigint, places: array<int>>>, "
+    "words array<array<bigint>>, known_ids array<array<int>>"
 )
 
 
@@ -57,8 +67,13 @@ def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
         raise ValueError(f"a vocabulary must rank each of the 256 bytes, and stay below {_EDGE}")
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){pattern}"), 0)
     split = documents.select(F.col("doc_id").cast("bigint"), words.alias("words"))
-    blocks = split.mapInArrow(partial(_gather_blocks, dict(ranks)), _BLOCK_SCHEMA)
-    ids_of_words = F.transform("words", _word_encoder(ranks))
+    ranks, fold = dict(ranks), _word_encoder(ranks)
+    dictionary = _DICTIONARY_SCHEMA.empty_table()
+    if (count := documents.count()) > 2 * SAMPLE_DOCUMENTS:
+        sampled = documents.select("text").sample(SAMPLE_DOCUMENTS / count, seed=0)
+        dictionary = _dictionary(sampled.select(F.explode(words).alias("word")), ranks, fold)
+    blocks = split.mapInArrow(partial(_gather_blocks, ranks, dictionary), _BLOCK_SCHEMA)
+    ids_of_words = F.zip_with("known_ids", "words", lambda ids, word: F.coalesce(ids, fold(word)))
 
     def assemble(word_ids: Column) -> Column:
         def with_ids(document: Column) -> Column:
@@ -104,22 +119,24 @@ def _word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
                 merges[right << _ID_BITS | left] = rank << _ID_BITS | left
     rank_bytes, rank_longer = _rank_map(of_bytes), _rank_map(of_longer)
 
-    def merge_best(pieces: Column, _: Column) -> Column:
-        def merge_with_previous(second: Column) -> Column:
-            before, best = pieces[second - 2], pieces[second - 1]
+    def merge(pieces: Column, best: Column) -> Column:
+        def with_previous(second: Column) -> Column:
             after = F.coalesce(F.get(pieces, second + 1), F.lit(_EDGE))
             new_pairs = F.array(
-                best.bitwiseAND(~_EDGE).bitwiseOR(before.bitwiseAND(_EDGE)),
+                best.bitwiseAND(~_EDGE).bitwiseOR(pieces[second - 2].bitwiseAND(_EDGE)),
                 F.shiftleft(after.bitwiseAND(_EDGE), _ID_BITS) + F.shiftright(best, _ID_BITS),
             )
-            merged = F.concat(
+            return F.concat(
                 F.slice(pieces, 1, second - 2),
                 F.transform(new_pairs, rank_longer),
                 F.slice(pieces, second + 2, MAX_FOLDED_BYTES),
             )
-            return F.when(best < _UNRANKED, merged).otherwise(pieces)
 
-        return let(F.array_position(pieces, F.array_min(pieces)).cast("int"), merge_with_previous)
+        merged = let(F.array_position(pieces, best).cast("int"), with_previous)
+        return F.when(best < _UNRANKED, merged).otherwise(pieces)
+
+    def merge_best(pieces: Column, _: Column) -> Column:
+        return let(F.array_min(pieces), lambda best: merge(pieces, best))
 
     def ids(pieces: Column) -> Column:
         real = F.slice(pieces, 2, F.size(pieces))
@@ -146,29 +163,57 @@ def _rank_map(merges: Mapping[int, int]) -> Callable[[Column], Column]:
     return lambda pair: F.coalesce(table[pair % len(buckets)][pair], pair.bitwiseOR(_UNRANKED))
 
 
-def _gather_blocks(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dictionary(words: DataFrame, ranks: Ranks, fold: Callable[[Column], Column]) -> pa.Table:
+    """Return the commonest short words with their ids."""
+
+    def with_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("pairs", _adjacent_pairs(batch["word"], ranks))
+
+    return (
+        words.where(F.octet_length("word") <= DICTIONARY_WORD_BYTES)
+        .groupBy("word")
+        .count()
+        .orderBy(F.desc("count"))
+        .limit(DICTIONARY_WORDS)
+        .select("word")
+        .repartition(_DICTIONARY_TASKS, "word")
+        .mapInArrow(with_pairs, "word string, pairs array<bigint>")
+        .select("word", fold(F.col("pairs")).alias("ids"))
+        .toArrow()
+        .cast(_DICTIONARY_SCHEMA)
+        .combine_chunks()
+    )
+
+
+def _gather_blocks(
+    ranks: Ranks, dictionary: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut each batch of documents into even blocks, and turn every block into one row."""
     for batch in batches:
         sizes = list_sizes(batch["words"])
         blocks = sizes.sum() // BLOCK_WORDS + 1
         for part in slices_by_size(sizes, sizes.sum() // blocks + 1):
-            yield _as_block(batch[part], ranks)
+            yield _as_block(batch[part], ranks, dictionary)
 
 
-def _as_block(batch: pa.RecordBatch, ranks: Ranks) -> pa.RecordBatch:
+def _as_block(batch: pa.RecordBatch, ranks: Ranks, dictionary: pa.Table) -> pa.RecordBatch:
     words = batch["words"].flatten().dictionary_encode()
     places = as_lists(words.indices, offsets_of(list_sizes(batch["words"])))
     documents = pa.StructArray.from_arrays([batch["doc_id"], places], ["doc_id", "places"])
-    pairs = _adjacent_pairs(as_objects(words.dictionary.cast(pa.binary())), ranks)
-    block = [as_lists(values, [0, len(values)]) for values in (documents, pairs)]
-    return pa.record_batch(block, names=["documents", "words"])
+    entries = pc.index_in(words.dictionary, dictionary["word"])
+    pairs = _adjacent_pairs(pc.if_else(entries.is_null(), words.dictionary, ""), ranks)
+    known_ids = dictionary["ids"].combine_chunks().take(entries)
+    block = [as_lists(values, [0, len(values)]) for values in (documents, pairs, known_ids)]
+    return pa.record_batch(block, names=["documents", "words", "known_ids"])
 
 
-def _adjacent_pairs(words: list[bytes], ranks: Ranks) -> pa.ListArray:
+def _adjacent_pairs(texts: pa.Array, ranks: Ranks) -> pa.ListArray:
     """Spell each word in the ids of its bytes, between two edges, and pair the neighbours.
 
     A word that is a token, or too long to fold, is spelled in its final ids instead.
     """
+    words = as_objects(texts.cast(pa.binary()))
     finished = {
         number: [ranks[word]] if word in ranks else _long_word_ids(word, ranks)
         for number, word in enumerate(words)

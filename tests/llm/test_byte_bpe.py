@@ -45,6 +45,13 @@ def test_odd_rows_and_random_characters_match_the_library(spark, ranks):
     assert_round_trip(spark, [*odd_rows(), *enumerate(texts), (1, "ha" * 50_000)], ranks)
 
 
+def test_the_dictionary_of_common_words_changes_no_result(spark, ranks, sample_texts, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SAMPLE_DOCUMENTS", 15)
+    monkeypatch.setattr(byte_bpe, "DICTIONARY_WORDS", 1000)
+    monkeypatch.setattr(byte_bpe, "BLOCK_WORDS", 2000)
+    assert_round_trip(spark, [*sample_texts[:30], *odd_rows()[:9]], ranks)
+
+
 def test_ranks_that_no_training_would_give_follow_the_same_rule(spark):
     tokens = [b"aba", b"bab", b"ab", b"aaa", b"ba", b"aa", b"bbbb"]
     ranks = {token: rank for rank, token in enumerate(tokens + [bytes([n]) for n in range(256)])}

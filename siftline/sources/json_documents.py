@@ -24,6 +24,9 @@ from siftline.sources.documents import read_documents
 RECORDS_KEY = "results"
 USABLE = "ok"
 
+# The most that Spark can hold as one parsed JSON value.
+MAX_PAGE_BYTES = 128 * 1024 * 1024
+
 _BEYOND_A_DOUBLE = r"[0-9](?:[0-9.]{16}|[eE][-+]?[0-9]{3})"
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([-+.0-9eE]++)'
 _SHIELD = f"number-{uuid.uuid4().hex}:"
@@ -51,7 +54,8 @@ def unpack_pages(pages: DataFrame, with_text: bool = False) -> DataFrame:
 
     The columns are ``page_id``, the page's ``verdict``, ``idx`` from 0, the variant ``element``,
     and ``unusable_page``, a struct of the input row unless the verdict is ``ok``. The other
-    verdicts are ``not_json``, ``not_object`` and ``no_results``.
+    verdicts are ``not_json``, ``not_object`` and ``no_results``, and ``too_large`` for a page above
+    ``MAX_PAGE_BYTES`` that could not be parsed, which may well be valid.
 
     ``with_text`` adds ``record_json``. That takes a second parse, because a variant would print
     ``1.0`` as ``1`` and so hide the very reason for which a record is rejected.
@@ -95,7 +99,8 @@ def require_usable(pages: DataFrame) -> DataFrame:
 def _open_envelopes(pages: DataFrame) -> DataFrame:
     document = F.col("_parsed.document")
     verdict = (
-        F.when(document.isNull(), "not_json")
+        F.when(document.isNull() & (F.octet_length("body") > MAX_PAGE_BYTES), "too_large")
+        .when(document.isNull(), "not_json")
         .when(~is_object(document), "not_object")
         .when(F.col("elements").isNull(), "no_results")
         .otherwise(USABLE)

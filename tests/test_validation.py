@@ -190,3 +190,12 @@ def test_one_outsized_value_does_not_cost_a_page_its_records(spark, outsized):
     first, second, broken = found.select("verdict", "record_json").collect()
     assert json.loads(first.record_json)["id"] == 1
     assert (second, broken) == (("ok", '{"id":2.0,"s":"[\\""}'), ("not_json", None))
+
+
+def test_a_page_too_large_to_parse_has_a_verdict_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr("siftline.sources.json_documents.MAX_PAGE_BYTES", 12)
+    # Made up for the test: the page that is cut short stands for one that the parser gives up on.
+    bodies = ['{"results": [1]}', '{"results": [1', "{", None]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "page_id bigint, body string")
+    verdicts = [row.verdict for row in unpack_pages(pages).orderBy("page_id").collect()]
+    assert verdicts == ["ok", "too_large", "not_json", "not_json"]

@@ -28,11 +28,16 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = checkpoint(table)
-        self.size_bytes = _measure_bytes(self.table)
+        self.row_count, self.size_bytes = _measure(self.table)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table can be attached without shuffling the other side."""
+        return self.size_bytes <= MAX_BROADCAST_BYTES
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's other columns to ``rows``; they are null where no key matches."""
-        if self.size_bytes <= MAX_BROADCAST_BYTES:
+        if self.fits_broadcast:
             return left_join(rows, F.broadcast(self.table), self.keys)
         return self._attach_salted(rows)
 
@@ -64,9 +69,9 @@ def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
-def _measure_bytes(table: DataFrame) -> int:
+def _measure(table: DataFrame) -> tuple[int, int]:
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1))
     for field in table.schema:
         if not isinstance(field.dataType, NumericType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return tuple(table.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first())

@@ -9,7 +9,7 @@ import base64
 import heapq
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ _ID_BITS = 24
 _EDGE = 2**_ID_BITS - 1
 _UNRANKED = 2 ** (2 * _ID_BITS)
 
+# Unicode has letters and numbers only in its first four planes, and none among the surrogates.
+_SCRIPT_CODES = ((0, 0xD800), (0xE000, 0x40000))
+
 _PAIRS_PER_BUCKET = 4
 _DICTIONARY_TASKS = 12
 _DICTIONARY_SCHEMA = pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())})
@@ -58,14 +61,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Return ``doc_id`` and the token ``ids`` of every row's whole ``text``.
 
-    Each match of ``pattern`` is a word, by the Unicode tables of the JVM. A word that is a token
-    stays whole. In any other, the adjacent pair with the lowest rank is merged, the leftmost of
-    equals first, until no pair has a rank. There are no special tokens. A null or empty text has no
-    ids, null and repeated ids pass through, and other columns are ignored.
+    Each match of ``pattern`` is a word. A word that is a token stays whole. In any other, the
+    adjacent pair with the lowest rank is merged, the leftmost of equals first, until no pair has a
+    rank. There are no special tokens. A null or empty text has no ids, null and repeated ids pass
+    through, and other columns are ignored.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _EDGE:
         raise ValueError(f"a vocabulary must rank each of the 256 bytes, and stay below {_EDGE}")
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"(?U){pattern}"), 0)
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_for_the_jvm(pattern)), 0)
     split = documents.select(F.col("doc_id").cast("bigint"), words.alias("words"))
     ranks, fold = dict(ranks), _word_encoder(ranks)
     dictionary = _DICTIONARY_SCHEMA.empty_table()
@@ -104,6 +107,20 @@ def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
 
 
+@cache
+def _for_the_jvm(pattern: str) -> str:
+    """Extend a pattern's letters and numbers by those that Arrow knows and the JVM does not yet."""
+    codes = np.concatenate([np.arange(*ends, dtype=np.uint32) for ends in _SCRIPT_CODES])
+    characters = pa.array(codes.view("U1"))
+    for category, is_member in ((r"\p{L}", pc.utf8_is_alpha), (r"\p{N}", pc.utf8_is_numeric)):
+        members = codes[is_member(characters).to_numpy(zero_copy_only=False)]
+        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+        ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+        # Only a character that the JVM takes for unassigned is compared with the long list.
+        pattern = pattern.replace(category, rf"[{category}[\p{{Cn}}&&[{ranges}]]]")
+    return f"(?U){pattern}"
+
+
 def _word_encoder(ranks: Ranks) -> Callable[[Column], Column]:
     """Make the function that folds the merges over a word, given as its pairs of adjacent bytes.
 

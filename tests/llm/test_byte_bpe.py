@@ -60,6 +60,14 @@ def test_ranks_that_no_training_would_give_follow_the_same_rule(spark):
     assert_round_trip(spark, list(enumerate([*texts, "bbbb", "bbbbb"])), ranks)
 
 
+def test_letters_and_numbers_of_recent_unicode_versions_split_as_in_the_library(spark):
+    # These two tokens can form only if a four-byte character shares a word with what precedes it.
+    tokens = [b"a\xf0", b"1\xf0", *(bytes([n]) for n in range(256))]
+    letters, digits = "\U00010570\U00031350\U000105c0", "\U00016ac0\U00011f50\U00010d40"
+    texts = [f"a{new} 1{new}" for new in f"{letters}{digits}\U0001fae8\U0003fffd"]
+    assert_round_trip(spark, list(enumerate(texts)), {token: n for n, token in enumerate(tokens)})
+
+
 def test_an_empty_table_and_unknown_ids(spark):
     ranks = {bytes([n]): n for n in range(256)}
     assert byte_bpe.encode(documents(spark, []), ranks).count() == 0

@@ -113,6 +113,19 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     )
 
 
+def without_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Return every row with its own columns, but the text that ``remove_repeated_passages`` keeps.
+
+    A text that loses every word stays, empty. If there is an ``n_chars``, it follows a cut text.
+    """
+    document = F.col("document").withField("text", F.col("kept_text"))
+    if "n_chars" in documents.columns:
+        new_length = F.when(F.col("n_removed") > 0, F.length("kept_text"))
+        document = document.withField("n_chars", F.coalesce(new_length, "document.n_chars"))
+    cleaned = remove_repeated_passages(documents, window_words)
+    return cleaned.select(document.alias("document")).select("document.*")
+
+
 def _alike(*digest: str) -> WindowSpec:
     """Group equal digests, but scatter the occurrences that a batch has already found later."""
     return Window.partitionBy(*digest, F.when(F.col("settled"), F.col("doc_id")))

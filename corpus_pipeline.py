@@ -12,7 +12,7 @@ from siftline.llm.corpus import DOCUMENTS, tokenizer_file
 from siftline.llm.packing import pack_documents
 from siftline.llm.queries import PACKING_TOKENIZER, training_labels
 from siftline.llm.simhash import drop_near_duplicates
-from siftline.llm.substring_dedup import remove_repeated_passages
+from siftline.llm.substring_dedup import without_repeated_passages
 from siftline.llm.toxicity import drop_toxic
 from siftline.operators.evaluation import spread
 from siftline.workspace import scratch_table
@@ -33,14 +33,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated passages and correct ``n_chars``. A text that loses every word stays, empty."""
-    cleaned = remove_repeated_passages(_portioned(docs))
-    new_length = F.when(F.col("n_removed") > 0, F.length("kept_text"))
-    document = (
-        F.col("document")
-        .withField("text", F.col("kept_text"))
-        .withField("n_chars", F.coalesce(new_length, "document.n_chars"))
-    )
-    return cleaned.select(document.alias("document")).select("document.*")
+    return without_repeated_passages(_portioned(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 A word's vector is the sum of hashed embeddings of the word and of its stems, which are its first
 letters. So there is no vocabulary, and unseen forms share something with known ones. Each embedding
 is the element-wise minimum of two hashed rows, so colliding with a telling word in one of them
-lends nothing. Filters of several widths slide over the whole text, each keeps its largest response,
-and a logistic unit weighs those.
+lends nothing. Filters of several widths slide over the whole text, and a logistic unit weighs what
+max pooling keeps of them: each one's two largest responses, which tell one stray word from several.
 """
 
 from collections.abc import Sequence
@@ -66,13 +66,13 @@ class TextCnn:
         starts = words.bounds[:-1] + self.span * np.arange(len(texts))
         windows = np.lib.stride_tricks.sliding_window_view(places, self.span)[:-1]
 
-        pooled = np.full((len(texts), len(self.filters)), -np.inf, np.float32)
+        pooled = np.full((len(texts), 2, len(self.filters)), -np.inf, np.float32)
         for at in range(0, len(windows), _WINDOWS_AT_ONCE):
             some = windows[at : at + _WINDOWS_AT_ONCE]
             responses = self.filters @ vectors.take(some, 0).reshape(len(some), -1).T
             first, stop = starts.searchsorted(at, "right") - 1, starts.searchsorted(at + len(some))
-            peaks = np.maximum.reduceat(responses, np.maximum(starts[first:stop] - at, 0), axis=1)
-            np.maximum(pooled[first:stop], peaks.T, out=pooled[first:stop])
+            peaks = _two_largest(responses, np.maximum(starts[first:stop] - at, 0))
+            pooled[first:stop] = -np.sort(-np.hstack([pooled[first:stop], peaks]), axis=1)[:, :2]
         return pa.array(self._head(pooled)[1])
 
     def gradients(
@@ -91,19 +91,26 @@ class TextCnn:
             vectors = self._embed(rows)
             count = len(rows) - self.span + 1
             windows = np.hstack([vectors[shift : shift + count] for shift in range(self.span)])
-            peaks = (self.filters @ windows.T).argmax(axis=1)
-            peak_rows.append(rows[peaks[:, None] + np.arange(self.span)])
+            responses = self.filters @ windows.T
+            largest = responses.argmax(axis=1)
+            responses[np.arange(len(largest)), largest] = -np.inf
+            peaks = np.stack([largest, responses.argmax(axis=1)])
+            peak_rows.append(rows[peaks[..., None] + np.arange(self.span)])
         peak_rows = np.stack(peak_rows)
-        peak_windows = self._embed(peak_rows).reshape(len(texts), *self.filters.shape)
+        peak_windows = self._embed(peak_rows).reshape(len(texts), 2, *self.filters.shape)
 
-        hidden, scores = self._head((peak_windows * self.filters).sum(axis=2))
+        hidden, scores = self._head((peak_windows * self.filters).sum(axis=-1))
         chances = label_noise + (1 - 2 * label_noise) * np.where(labels, scores, 1 - scores)
         slopes = (1 - 2 * label_noise) * scores * (1 - scores) * np.where(labels, -1, 1)
         at_output = slopes / np.maximum(chances, 1e-12) / len(labels)
-        at_peaks = np.outer(at_output, self.output) * (hidden > 0)
-        at_filters = np.einsum("tf,tfw->fw", at_peaks, peak_windows)
-        dense = [at_filters, at_peaks.sum(axis=0), at_output @ hidden, at_output.sum(keepdims=True)]
-        at_words = (at_peaks[:, :, None] * self.filters).reshape(-1, self.table.shape[1])
+        at_peaks = np.multiply.outer(at_output, self.output) * (hidden > 0)
+        dense = [
+            np.einsum("tpf,tpfw->fw", at_peaks, peak_windows),
+            at_peaks.sum(axis=(0, 1)),
+            np.tensordot(at_output, hidden, 1),
+            at_output.sum(keepdims=True),
+        ]
+        at_words = (at_peaks[..., None] * self.filters).reshape(-1, self.table.shape[1])
         return dense, peak_rows.ravel(), np.repeat(at_words, _ROWS_PER_WORD, axis=0)
 
     def _embed(self, rows: np.ndarray) -> np.ndarray:
@@ -112,7 +119,8 @@ class TextCnn:
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.filter_bias, 0).astype(np.float64)
-        return hidden, np.exp(-np.logaddexp(0, -(hidden @ self.output + self.output_bias)))
+        odds = np.tensordot(hidden, self.output, 2) + self.output_bias
+        return hidden, np.exp(-np.logaddexp(0, -odds))
 
 
 def train(
@@ -129,7 +137,7 @@ def train(
         table=np.zeros((settings.table_rows + 1, settings.dimensions), np.float32),
         filters=(rng.normal(0, 0.3, in_use.shape) * in_use).astype(np.float32),
         filter_bias=np.full(len(widths), 0.1, np.float32),
-        output=np.zeros(len(widths)),
+        output=np.zeros((2, len(widths))),
         output_bias=np.zeros(1),
     )
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
@@ -143,7 +151,7 @@ def train(
     # From noise alone, max pooling would memorise each text's rare words. So the first dimension
     # starts as the evidence that a row carries, and half of the filters start by looking for it.
     model.table[:-1, 0] = _evidence(encoded, classes, settings.table_rows)
-    model.filters[::2, 0], model.output[::2] = 1.0, 0.5
+    model.filters[::2, 0], model.output[:, ::2] = 1.0, 0.3
 
     weights = [model.filters, model.filter_bias, model.output, model.output_bias]
     moments = [np.zeros((2, *weight.shape)) for weight in weights]
@@ -160,6 +168,18 @@ def train(
     return model
 
 
+def _two_largest(responses: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Pool each filter's row over the runs from ``starts``, into runs by 2 by filters."""
+    largest = np.maximum.reduceat(responses, starts, axis=1)
+    sizes = np.diff(starts, append=responses.shape[1])
+    places = np.flatnonzero(responses == np.repeat(largest, sizes, axis=1))
+    filters, windows = np.divmod(places, responses.shape[1])
+    runs = filters * len(starts) + starts.searchsorted(windows, "right")
+    # Only the first of equal peaks is struck out, so that a repeated word counts twice.
+    responses.flat[places[np.diff(runs, prepend=-1) > 0]] = -np.inf
+    return np.stack([largest.T, np.maximum.reduceat(responses, starts, axis=1).T], axis=1)
+
+
 def _split(texts: pa.Array) -> Words:
     return Words.of(texts, NON_ALPHANUMERIC, lower=True)
 

@@ -56,7 +56,7 @@ def test_few_labels_suffice_to_find_most_toxic_documents(sample_rates):
 
 @pytest.mark.xfail(
     raises=AssertionError,
-    reason="2 of 95 clean texts hold one word with a toxic stem, and max pooling cannot count",
+    reason="2 of 95 clean texts hold words with a toxic stem, which so few labels cannot excuse",
 )
 def test_few_labels_suffice_to_spare_clean_documents(sample_rates):
     assert sample_rates[1] <= 0.02
@@ -77,6 +77,13 @@ def test_a_whole_text_is_scored_whatever_stands_beside_it():
     assert min(together[[0, -1]]) > 0.7 > max(together[1:-3])
 
 
+def test_pooling_keeps_the_two_largest_responses_also_if_they_tie():
+    responses = np.random.default_rng(0).integers(0, 4, (5, 30)).astype(np.float32)
+    starts = np.array([0, 2, 9, 12])
+    expected = [np.sort(run)[:, :-3:-1].T for run in np.split(responses, starts[1:], axis=1)]
+    assert np.array_equal(text_cnn._two_largest(responses, starts), expected)
+
+
 def test_wider_filters_learn_word_order():
     def examples(seed):
         for number in range(300):

@@ -1,5 +1,6 @@
 """The corpus tables, and the way in which decisions about documents get back to their rows."""
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from siftline.operators.evaluation import spread
 from siftline.operators.joins import Lookup
 from siftline.sources.tables import Table
+from siftline.workspace import checkpoint
 
 DOCUMENTS = Table(
     "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -18,6 +20,12 @@ LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 # The checksum keeps different texts apart even where their id is null or repeated.
 DOCUMENT_KEY = ("doc_id", "text_crc32")
 
+# A sieve has at most this many of Spark's 4 KB bitmaps, which is 32 MB.
+MAX_SIEVE_BITMAPS = 8192
+
+_BITMAP_BITS = 32_768
+_SIEVE_BITS_PER_FINDING = 64
+
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the documents, with a share for every core even if they lie in one small file."""
@@ -42,14 +50,36 @@ def document_key() -> list[Column]:
 def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
     """Attach a table with at most one row per ``DOCUMENT_KEY``.
 
-    The original row comes back as the struct ``document``, so none of its names can clash. The
-    texts are shuffled only if the findings are measured as too large to broadcast.
+    The original row comes back as the struct ``document``, so none of its names can clash. No text
+    is shuffled if the findings are measured as small enough to broadcast. Otherwise a sieve lets
+    the texts that surely have no finding bypass the join, until it has fewer bits than findings.
     """
     keyed = documents.select(*document_key(), F.struct("*").alias("document"))
-    return Lookup(findings, DOCUMENT_KEY).attach(keyed)
+    lookup = Lookup(findings, DOCUMENT_KEY)
+    if lookup.fits_broadcast or lookup.row_count > MAX_SIEVE_BITMAPS * _BITMAP_BITS:
+        return lookup.attach(keyed)
+    suspects, others = _sieve(keyed, lookup)
+    return lookup.attach(suspects).unionByName(others, allowMissingColumns=True)
 
 
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Return the rows, unchanged, whose ``DOCUMENT_KEY`` is not in ``unwanted``."""
     marks = unwanted.select(*DOCUMENT_KEY, F.lit(True).alias("unwanted")).distinct()
     return with_findings(documents, marks).where(F.col("unwanted").isNull()).select("document.*")
+
+
+def _sieve(keyed: DataFrame, findings: Lookup) -> tuple[DataFrame, DataFrame]:
+    """Split rows by whether their key hashes to the same bit as that of some finding."""
+    wanted = math.ceil(findings.row_count * _SIEVE_BITS_PER_FINDING / _BITMAP_BITS)
+    place = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.lit(min(wanted, MAX_SIEVE_BITMAPS) * _BITMAP_BITS))
+    number, bit = F.floor(place / _BITMAP_BITS), place % _BITMAP_BITS
+    bitmaps = checkpoint(
+        findings.table.select(number.alias("number"), bit.alias("bit"))
+        .repartition("number")
+        .groupBy("number")
+        .agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    )
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8) + 1, 1)), 16, 10).cast("int")
+    is_set = F.bit_get(byte, bit % 8).eqNullSafe(1)
+    sieved = keyed.join(F.broadcast(bitmaps), number == F.col("number"), "left")
+    return sieved.where(is_set).select(keyed.columns), sieved.where(~is_set).select(keyed.columns)

@@ -52,15 +52,20 @@ def is_server_error(status: Column) -> Column:
     return status.startswith("5")
 
 
-def error_rates(logs: DataFrame, *by: str) -> DataFrame:
-    """Count requests and server errors per group of ``log_keys``. Works on streams too."""
+def error_counts(logs: DataFrame, *by: str) -> DataFrame:
+    """Count requests and server errors per group of ``log_keys``."""
     errors = F.count_if(is_server_error(F.col("status")))
-    return (
-        log_keys(logs)
-        .groupBy(*by)
-        .agg(F.count("*").alias("cnt"), errors.alias("errors_5xx"))
-        .withColumn("error_pct", percent(F.col("errors_5xx"), F.col("cnt")))
-    )
+    return log_keys(logs).groupBy(*by).agg(F.count("*").alias("cnt"), errors.alias("errors_5xx"))
+
+
+def with_error_rate(counts: DataFrame) -> DataFrame:
+    """Add ``error_pct`` to ``error_counts``, or to sums of them."""
+    return counts.withColumn("error_pct", percent(F.col("errors_5xx"), F.col("cnt")))
+
+
+def error_rates(logs: DataFrame, *by: str) -> DataFrame:
+    """Return requests, server errors and their percentage per group of ``log_keys``."""
+    return with_error_rate(error_counts(logs, *by))
 
 
 def summarize_logs(logs: DataFrame, top_n: int = TOP_N) -> DataFrame:

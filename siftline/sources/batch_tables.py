@@ -103,6 +103,9 @@ class KeyedTable:
         if wanted is not None:
             keys = wanted.select(F.struct(*self.keys).alias("_wanted")).distinct()
             versions = versions.join(keys, F.struct(*self.keys) == F.col("_wanted"), "left_semi")
+        return self._one_per_key(versions)
+
+    def _one_per_key(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).drop("_age", BATCH)
 
@@ -110,3 +113,14 @@ class KeyedTable:
         last_copy = [no for no in self._merged.batches() if no < before][-1:]
         copied = max(last_copy, default=-math.inf)
         return last_copy, [no for no in self.batches() if copied < no < before]
+
+
+class SummedTable(KeyedTable):
+    """A table of counters, in which a batch's row is added to the earlier ones of its key.
+
+    Applying a batch needs no earlier value, so its cost does not grow with the table.
+    """
+
+    def _one_per_key(self, versions: DataFrame) -> DataFrame:
+        counters = (name for name in versions.columns if name not in (*self.keys, BATCH))
+        return versions.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counters))

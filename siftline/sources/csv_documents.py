@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siftline.errors import MissingColumnsError
-from siftline.functions.csv_text import FIELD, Aliases, header_names, split_fields
+from siftline.functions.csv_text import FIELD, split_fields
 from siftline.functions.parsing import empty_to_null, parse_date, parse_decimal, parse_integer
 from siftline.operators.evaluation import with_column_once
 from siftline.sources.documents import read_documents
@@ -39,27 +39,16 @@ def require_header_columns(documents: DataFrame, required: Sequence[str]) -> Non
         raise MissingColumnsError(names)
 
 
-def read_records(
-    documents: DataFrame,
-    columns: Sequence[str],
-    required: Sequence[str] = (),
-    aliases: Aliases | None = None,
-) -> DataFrame:
+def read_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return ``file_id``, ``record_no`` from 1 and the named columns as untrimmed text.
 
-    A value is null if the header lacks its column or the record ends before it. A header that lacks
-    a ``required`` column fails the task that meets it, so this also works on streams.
+    A value is null if the header lacks its column or the record ends before it.
     """
     positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
     values = (
         F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(columns)
     )
-    if required:
-        absent = F.array_join(F.array_except(F.lit(sorted(required)), "header"), ", ")
-        complaint = F.raise_error(F.concat(F.lit("required columns are absent: "), absent))
-        positions = F.when((absent == "") | (_first_record() == ""), positions).otherwise(complaint)
-    header = header_names(_first_record(), aliases) if aliases else _header()
-    headed = documents.withColumn("header", header).withColumn("positions", positions)
+    headed = documents.withColumn("header", _header()).withColumn("positions", positions)
     return (
         _split_records(headed, "positions")
         .where(F.col("record_no") > 0)

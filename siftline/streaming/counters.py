@@ -1,26 +1,45 @@
-"""Log and event aggregates that stay current as files arrive."""
+"""Log and event aggregates that stay current as files arrive.
+
+Each batch is counted alone, as the batch job would count it, and added to a ``SummedTable``. So a
+file of any size is split over many tasks, and no executor holds counters between batches.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from siftline.operators.counting import count_dimensions, ensure_total
-from siftline.plans.events import SUMMARY_SCHEMA, summarize_amounts
-from siftline.plans.logs import ALIASES, DIMENSIONS, REQUIRED_COLUMNS, error_rates, log_keys
-from siftline.sources.batch_tables import KeyedTable
-from siftline.sources.tables import ACCESS_LOGS
+from siftline.plans.events import SUMMARY_SCHEMA, money_events
+from siftline.plans.logs import (
+    ALIASES,
+    DIMENSIONS,
+    REQUIRED_COLUMNS,
+    error_counts,
+    log_keys,
+    with_error_rate,
+)
+from siftline.sources.batch_tables import SummedTable
 from siftline.streaming.arrivals import Arrivals
 
+_COUNTED_FIELDS = "line_no bigint, ip string, ts string, path string, status string"
 
-def log_counts_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+
+def log_counts_table(spark: SparkSession, output_dir: str) -> SummedTable:
     """Open the table that ``track_log_counts`` keeps."""
     schema = "dimension string, item string, cnt bigint"
-    return KeyedTable(spark, f"{output_dir}/log_counts", schema, ["dimension", "item"])
+    return SummedTable(spark, f"{output_dir}/log_counts", schema, ["dimension", "item"])
 
 
 def track_log_counts(spark: SparkSession, logs: Arrivals, output_dir: str) -> StreamingQuery:
     """Keep the numbers of requests in total and by status, path, hour and address."""
-    counts = count_dimensions(log_keys(_log_lines(spark, logs)), DIMENSIONS)
-    return logs.keep_current(counts, output_dir, log_counts_table(spark, output_dir))
+    table = log_counts_table(spark, output_dir)
+
+    def add(batch: int, lines: DataFrame) -> None:
+        table.upsert(batch, count_dimensions(log_keys(lines), DIMENSIONS))
+
+    return _each_log_batch(spark, logs, output_dir, add)
 
 
 def current_log_counts(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -28,31 +47,52 @@ def current_log_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return ensure_total(log_counts_table(spark, output_dir).current())
 
 
-def hourly_errors_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def hourly_errors_table(spark: SparkSession, output_dir: str) -> SummedTable:
     """Open the table that ``track_hourly_errors`` keeps."""
-    schema = "log_day string, log_hour string, cnt bigint, errors_5xx bigint, error_pct double"
-    return KeyedTable(spark, f"{output_dir}/hourly_errors", schema, ["log_day", "log_hour"])
+    schema = "log_day string, log_hour string, cnt bigint, errors_5xx bigint"
+    return SummedTable(spark, f"{output_dir}/hourly_errors", schema, ["log_day", "log_hour"])
 
 
 def track_hourly_errors(spark: SparkSession, logs: Arrivals, output_dir: str) -> StreamingQuery:
-    """Keep requests and the 5xx rate per clock hour; a late line corrects its own hour."""
-    hours = error_rates(_log_lines(spark, logs), "log_day", "hour")
-    hours = hours.withColumnRenamed("hour", "log_hour")
-    return logs.keep_current(hours, output_dir, hourly_errors_table(spark, output_dir))
+    """Keep requests and server errors per clock hour; a late line corrects its own hour."""
+    table = hourly_errors_table(spark, output_dir)
+
+    def add(batch: int, lines: DataFrame) -> None:
+        hours = error_counts(lines, "log_day", "hour")
+        table.upsert(batch, hours.withColumnRenamed("hour", "log_hour"))
+
+    return _each_log_batch(spark, logs, output_dir, add)
 
 
-def event_summary_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def current_hourly_errors(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Return the stored hours, each with its 5xx rate."""
+    return with_error_rate(hourly_errors_table(spark, output_dir).current())
+
+
+def event_summary_table(spark: SparkSession, output_dir: str) -> SummedTable:
     """Open the table that ``track_event_summary`` keeps."""
-    schema = "event_type string, cnt bigint, avg_amount double"
-    return KeyedTable(spark, f"{output_dir}/event_summary", schema, ["event_type"])
+    schema = "event_type string, cnt bigint, total_amount double"
+    return SummedTable(spark, f"{output_dir}/event_summary", schema, ["event_type"])
 
 
 def track_event_summary(spark: SparkSession, events: Arrivals, output_dir: str) -> StreamingQuery:
-    """Keep the count and mean of the positive amounts per event type."""
-    rows = events.read(spark, SUMMARY_SCHEMA, required=["event_type", "amount"])
-    summary = summarize_amounts(rows, "event_type")
-    return events.keep_current(summary, output_dir, event_summary_table(spark, output_dir))
+    """Keep the count and sum of the positive amounts per event type."""
+    table = event_summary_table(spark, output_dir)
+
+    def add(batch: int, rows: DataFrame) -> None:
+        sums = (F.count("*").alias("cnt"), F.sum("amount").alias("total_amount"))
+        table.upsert(batch, money_events(rows).groupBy("event_type").agg(*sums))
+
+    return events.each_batch(spark, SUMMARY_SCHEMA, output_dir, add)
+
+
+def current_event_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Return the count and mean of the positive amounts so far, per event type."""
+    mean = (F.col("total_amount") / F.col("cnt")).alias("avg_amount")
+    return event_summary_table(spark, output_dir).current().select("event_type", "cnt", mean)
 
 
-def _log_lines(spark: SparkSession, logs: Arrivals) -> DataFrame:
-    return logs.read(spark, ACCESS_LOGS.schema, REQUIRED_COLUMNS, ALIASES)
+def _each_log_batch(
+    spark: SparkSession, logs: Arrivals, output_dir: str, store: Callable[[int, DataFrame], None]
+) -> StreamingQuery:
+    return logs.each_batch(spark, _COUNTED_FIELDS, output_dir, store, REQUIRED_COLUMNS, ALIASES)

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from siftline.operators.counting import count_dimensions
 from siftline.plans import logs, report
 from siftline.sources.batch_tables import BatchTable
-from siftline.sources.csv_files import read_inferred_csv, read_text_csv
+from siftline.sources.csv_files import parse_lines, read_inferred_csv, read_text_csv
 from siftline.streaming import counters
 from siftline.streaming.arrivals import Arrivals
 from siftline.streaming.log_archive import archive_logs, archived_requests, read_requests
@@ -96,6 +97,23 @@ def test_streamed_counters_read_each_file_by_its_own_header(spark, tmp_path, out
         counters.track_log_counts(spark, Arrivals(folder), out)
 
 
+def test_streamed_counters_split_one_file_over_many_tasks(
+    spark, tmp_path, out, set_conf, monkeypatch
+):
+    set_conf({"spark.sql.files.maxPartitionBytes": "700"})
+    text, tasks = messy_text(LOG_HEADERS[1], 200, 0), []
+
+    def counting_tasks(lines, *names):
+        tasks.append(lines.rdd.getNumPartitions())
+        return parse_lines(lines, *names)
+
+    monkeypatch.setattr("siftline.streaming.arrivals.parse_lines", counting_tasks)
+    counters.track_log_counts(spark, Arrivals(write_files(tmp_path / "in", log=text)), out)
+    paths = counters.current_log_counts(spark, out).where("dimension = 'path'").drop("dimension")
+    assert dict(paths.collect()) == Counter(row["path"] for row in python_rows(text))
+    assert tasks[0] > 5
+
+
 def test_the_streamed_report_reads_numbers_as_the_batch_report_does(spark, tmp_path, out):
     texts = {
         "minimal": "quantity,unit_price,category,order_id\r\n2.0,5,Food,A\n3,,Food,B\n",

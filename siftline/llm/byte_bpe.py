@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from siftline.llm.arrays import as_lists, as_objects, list_sizes, offsets_of, slices_by_size
 from siftline.operators.evaluation import let
 
-# The split pattern that goes with the common byte-level rank files.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The split pattern that goes with the common byte-level rank files. The commonest case is tried
+# first, which is faster and changes no match, since letters and contractions start differently.
+SPLIT_PATTERN = r" ?\p{L}+|'(?:s|t|re|ve|m|ll|d)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # The fold takes time in the square of a word's length. Longer words are merged with a heap.
 MAX_FOLDED_BYTES = 512

@@ -11,6 +11,8 @@ from siftline.llm.corpus import tokenizer_file
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows
 
+PUBLISHED_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -18,7 +20,7 @@ def ranks():
 
 
 def library_encoder(ranks):
-    settings = {"pat_str": byte_bpe.SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    settings = {"pat_str": PUBLISHED_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
     return tiktoken.Encoding("test", **settings).encode_ordinary
 
 

@@ -7,7 +7,8 @@ all positions, and no repeated window is missed. Anchors that occur again are ex
 windows around them, and only those are compared.
 
 A task settles the repeats within each of its batches, and lets only the batch's earliest occurrence
-meet those of other batches. A passage that millions of documents share thus crowds no task.
+meet those of other batches. A passage that millions of documents share thus crowds no task, and of
+its settled occurrences only enough are shuffled to outline the spans.
 """
 
 import math
@@ -83,15 +84,16 @@ def repeated_spans(documents: DataFrame, window_words: int = WINDOW_WORDS) -> Da
     cover = Cover(window_words)
     texts = documents.where(F.col("doc_id").isNotNull()).select(*document_key(), "text")
 
-    anchors = _occurrences(texts, partial(_hash_anchors, cover), "digest")
+    anchors = _occurrences(texts, partial(_hash_anchors, cover), cover.period, "digest")
     in_several = F.min("doc_id").over(_alike("digest")) < F.max("doc_id").over(_alike("digest"))
     shared = anchors.withColumn("shared", F.col("settled").isNotNull() | in_several).where("shared")
     window_starts = _spans_around(shared, before=cover.period - 1, after=1)
 
     extended = with_findings(texts, window_starts).where(F.col("spans").isNotNull())
     extended = extended.select(*DOCUMENT_KEY, "document.text", "spans")
-    windows = _occurrences(extended, partial(_hash_windows, cover), "digest", "digest_rest")
-    is_later = F.col("doc_id") > F.min("doc_id").over(_alike("digest", "digest_rest"))
+    long_digest = ("digest", "digest_rest")
+    windows = _occurrences(extended, partial(_hash_windows, cover), window_words, *long_digest)
+    is_later = F.col("doc_id") > F.min("doc_id").over(_alike(*long_digest))
     repeats = windows.withColumn("repeated", F.col("settled") | is_later).where("repeated")
     return _spans_around(repeats, before=0, after=window_words)
 
@@ -156,12 +158,13 @@ def _spans_around(occurrences: DataFrame, before: int, after: int) -> DataFrame:
 
 
 def _occurrences(
-    texts: DataFrame, hash_runs: Callable[[pa.RecordBatch], Hashed], *digest: str
+    texts: DataFrame, hash_runs: Callable[[pa.RecordBatch], Hashed], reach: int, *digest: str
 ) -> DataFrame:
     """List hashed runs of words with what their own batch knows about them.
 
     ``settled`` is true if a smaller id in the batch has the run, false if only larger ones do, and
-    null if no other document of the batch does.
+    null if no other document of the batch does. Each occurrence stands for a range of ``reach``
+    words, and a settled one is left out if its neighbours' ranges cover its own.
     """
 
     def settle(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -171,13 +174,16 @@ def _occurrences(
         parts.clear()
         doc_ids = batch["doc_id"].to_numpy()[rows]
         smallest, largest = _id_range_of_equals(digests, doc_ids)
+        settled = doc_ids > smallest
         columns = {
             "doc_id": doc_ids,
             "text_crc32": batch["text_crc32"].take(rows),
             "position": positions.astype(np.int32),
-            "settled": pa.array(doc_ids > smallest, mask=smallest == largest),
+            "settled": pa.array(settled, mask=smallest == largest),
         }
-        return pa.record_batch(columns | dict(zip(digest, digests.T)))
+        needed = ~settled
+        needed[settled] = _first_or_last_of_stretch(rows[settled], positions[settled] // reach)
+        return pa.record_batch(columns | dict(zip(digest, digests.T))).filter(needed)
 
     # Where a row is sent depends on its batch, so a task that is run again must form the same ones.
     ordered = texts.sortWithinPartitions(*DOCUMENT_KEY)
@@ -195,6 +201,12 @@ def _id_range_of_equals(digests: np.ndarray, doc_ids: np.ndarray) -> tuple[np.nd
     return np.minimum.reduceat(ordered, starts)[group], np.maximum.reduceat(ordered, starts)[group]
 
 
+def _first_or_last_of_stretch(rows: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    changes = np.ones(len(rows) + 1, bool)
+    changes[1:-1] = (rows[1:] != rows[:-1]) | (stretches[1:] != stretches[:-1])
+    return changes[:-1] | changes[1:]
+
+
 def _hash_anchors(cover: Cover, batch: pa.RecordBatch) -> Hashed:
     words = Words.of(batch["text"])
     rows, positions = cover.anchors(words.counts)

@@ -18,15 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siftline.errors import require_at_least_one
-from siftline.llm.arrays import as_binaries, as_lists, as_objects, offsets_of
+from siftline.llm.arrays import as_binaries, as_lists, as_objects, list_sizes, offsets_of
 from siftline.llm.components import Links, connected_components, spanning_links
-from siftline.llm.quantization import SUBSPACE_WIDTH, Quantizer
+from siftline.llm.quantization import SUBSPACE_WIDTH, TRIAL_PAIRS, Probes, Quantizer
 from siftline.llm.vectors import as_matrix, is_finite_vector, unit_rows
 from siftline.operators.joins import Lookup
 from siftline.workspace import scratch_table
 
 MIN_COSINE = 0.9
 
+_MIN_TRIAL_VECTORS = 1000
 _PAIRS_AT_ONCE = 250_000
 _ROUNDING_ALLOWANCE = 1e-4
 
@@ -37,7 +38,9 @@ class IndexSettings:
 
     The quantizer is fitted on the distinct vectors with the smallest hashes: 40 for each list, but
     at most ``max_sample_values`` numbers in all, which also bounds the quantizer's own size. The
-    probes are chosen to find the share ``recall`` of pairs that only just reach the cosine.
+    probes are chosen to find the share ``recall`` of pairs that only just reach the cosine. They
+    are tried on the next 4,000 vectors, which the fit never saw. A table that leaves fewer than
+    1,000 of those is too small to tell, and all its lists are probed.
     """
 
     recall: float = 0.99
@@ -138,27 +141,31 @@ def _search(classes: DataFrame, min_cosine: float, settings: IndexSettings) -> D
 
 def _fit(
     classes: DataFrame, count: int, width: int, min_cosine: float, settings: IndexSettings
-) -> tuple[Quantizer, int]:
-    """Return a quantizer and the number of lists that each vector has to ask."""
+) -> tuple[Quantizer, Probes]:
+    """Return a quantizer and the rule for which lists each vector has to ask."""
     most_rows = math.ceil(settings.max_sample_values / width)
     lists = max(1, min(math.isqrt(count), most_rows // 8))
     sampled = classes.orderBy(F.xxhash64(F.lit(settings.seed), "vector")).select("vector")
-    sample = sampled.limit(min(40 * lists, most_rows)).toArrow()["vector"]
+    fit_rows = min(40 * lists, most_rows)
+    sample = sampled.limit(fit_rows + TRIAL_PAIRS).toArrow()["vector"]
     sample, rng = unit_rows(as_matrix(sample, width)), np.random.default_rng(settings.seed)
-    quantizer = Quantizer.fit(sample, lists, rng)
-    return quantizer, quantizer.sufficient_probes(sample, min_cosine, settings.recall, rng)
+    quantizer, unseen = Quantizer.fit(sample[:fit_rows], lists, rng), sample[fit_rows:]
+    if len(unseen) < _MIN_TRIAL_VECTORS:
+        return quantizer, Probes(lists)
+    return quantizer, quantizer.sufficient_probes(unseen, min_cosine, settings.recall, rng)
 
 
 def _encode(
-    quantizer: Quantizer, probes: int, batches: Iterator[pa.RecordBatch]
+    quantizer: Quantizer, probes: Probes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = unit_rows(as_matrix(batch["vector"], quantizer.width))
-        lists = quantizer.nearest_lists(vectors, probes)
-        codes, errors = quantizer.encode(vectors, lists[:, 0])
+        lists, sizes = quantizer.probed_lists(vectors, probes)
+        starts = offsets_of(sizes)
+        codes, errors = quantizer.encode(vectors, lists[starts[:-1]])
         rows = np.arange(len(batch) + 1)
         added = [
-            as_lists(lists.ravel(), rows * lists.shape[1]),
+            as_lists(lists, starts),
             as_binaries(codes.tobytes(), rows * codes.shape[1]).cast(pa.binary()),
             pa.array(errors),
         ]
@@ -195,8 +202,21 @@ class _Side:
         self.nodes, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         self.vectors = as_matrix(rows["vector"], width)
         self.norms = np.linalg.norm(self.vectors, axis=1)
-        self.lists = rows["lists"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
         self.links = np.zeros(len(rows), np.int64)
+        lists = rows["lists"].combine_chunks()
+        numbers, sizes = lists.flatten().to_numpy().astype(np.int64), list_sizes(lists)
+        self.own_lists = numbers[offsets_of(sizes)[:-1]]
+        self._asked = np.sort(numbers * len(rows) + np.repeat(np.arange(len(rows)), sizes))
+
+    def asking(self, number: int) -> np.ndarray:
+        """Return the rows that ask one list."""
+        first, end = np.searchsorted(self._asked, np.array([number, number + 1]) * len(self.nodes))
+        return self._asked[first:end] % len(self.nodes)
+
+    def asks(self, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Tell whether each of the rows asks the list at the same place in ``numbers``."""
+        keys = numbers * len(self.nodes) + rows
+        return self._asked.take(np.searchsorted(self._asked, keys), mode="clip") == keys
 
 
 def _compare(quantizer: Quantizer, min_cosine: float, block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -207,7 +227,7 @@ def _compare(quantizer: Quantizer, min_cosine: float, block: pa.Table, shard: pa
         def counted_links() -> Iterator[Links]:
             for asker, member in _close_pairs(quantizer, min_cosine, askers, members, shard):
                 # A pair whose vectors ask each other's lists counts where the smaller id asks.
-                mutual = (members.lists[member] == askers.lists[asker, :1]).any(axis=1)
+                mutual = members.asks(member, askers.own_lists[asker])
                 counts_here = ~mutual | (askers.nodes[asker] < members.nodes[member])
                 asker, member = asker[counts_here], member[counts_here]
                 np.add.at(askers.links, asker, members.copies[member])
@@ -233,9 +253,8 @@ def _close_pairs(
     codes = np.frombuffer(codes, np.uint8).reshape(len(shard), -1)
     reach = math.sqrt(2 - 2 * min_cosine) + shard["error"].to_numpy()
     limits, directions = np.square(reach) + _ROUNDING_ALLOWANCE, unit_rows(askers.vectors)
-    for number in np.unique(members.lists[:, 0]):
-        listed = np.flatnonzero(members.lists[:, 0] == number)
-        asking = np.flatnonzero(askers.lists == number) // askers.lists.shape[1]
+    for number in np.unique(members.own_lists):
+        listed, asking = np.flatnonzero(members.own_lists == number), askers.asking(number)
         for some in np.array_split(asking, len(asking) * len(listed) // _PAIRS_AT_ONCE + 1):
             distances = quantizer.squared_distances(directions[some], number, codes[listed])
             near = distances <= limits[listed, None]

@@ -1,6 +1,7 @@
 """Product quantisation of unit vectors: coarse lists, and subspace codes of the residuals."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,10 +10,22 @@ from siftline.llm.vectors import unit_rows
 
 SUBSPACE_WIDTH = 4
 CODES_PER_SUBSPACE = 64
+TRIAL_PAIRS = 4000
 
 _ITERATIONS = 8
 _DISTANCES_AT_ONCE = 1_000_000
-_TRIAL_PAIRS = 4000
+
+
+@dataclass(frozen=True)
+class Probes:
+    """The lists that a vector asks: the ``count`` nearest, and all within ``slack`` of its own.
+
+    The slack is in half squared distance. It serves a crowd of similar vectors, which is spread
+    over more lists the larger it is, all of them about equally near.
+    """
+
+    count: int
+    slack: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -39,6 +52,17 @@ class Quantizer:
         """Return each vector's nearest lists. The first is the one that it belongs to."""
         return _nearest(vectors, self.centres, count)
 
+    def probed_lists(self, vectors: np.ndarray, probes: Probes) -> tuple[np.ndarray, np.ndarray]:
+        """Return the vectors' lists to ask, end to end and nearest first, and how many each has."""
+        lists, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for farness in _farness(vectors, self.centres):
+            by_count = np.partition(farness, probes.count - 1, axis=1)[:, probes.count - 1]
+            limits = np.maximum(by_count, farness.min(axis=1) + probes.slack)
+            rows, numbers = np.nonzero(farness <= limits[:, None])
+            lists.append(numbers[np.lexsort((farness[rows, numbers], rows))].astype(np.int32))
+            sizes.append(np.bincount(rows))
+        return np.concatenate(lists), np.concatenate(sizes)
+
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the codes of the vectors' residuals, and how far each decoded vector is off."""
         codes, squared_error = [], 0
@@ -62,14 +86,15 @@ class Quantizer:
         return distances
 
     def sufficient_probes(
-        self, sample: np.ndarray, cosine: float, recall: float, rng: np.random.Generator
-    ) -> int:
-        """Return how many lists to probe to find the share ``recall`` of the hardest pairs.
+        self, unseen: np.ndarray, cosine: float, recall: float, rng: np.random.Generator
+    ) -> Probes:
+        """Return a count and a slack that each find the share ``recall`` of the hardest pairs.
 
-        The trial pairs lie on both sides of sampled vectors, at exactly the given cosine. A pair is
-        found if either vector probes the other's list.
+        The trial pairs lie on both sides of the ``unseen`` vectors, at exactly the given cosine. A
+        pair is found if either vector probes the other's list. The vectors must not be those of the
+        fit: these drew the centres towards themselves, and need far fewer probes than all others.
         """
-        middles = sample[rng.integers(len(sample), size=_TRIAL_PAIRS)]
+        middles = unseen[np.arange(TRIAL_PAIRS) % len(unseen)]
         aside = rng.standard_normal(middles.shape)
         aside = unit_rows(aside - middles * (aside * middles).sum(axis=1, keepdims=True))
         half = math.acos(cosine) / 2
@@ -80,27 +105,40 @@ class Quantizer:
             meet = (one == other[:, :1]) | (other == one[:, :1])
             enough = np.logical_or.accumulate(meet, axis=1).mean(axis=0) >= recall
             if enough.any():
-                return int(enough.argmax()) + 1
+                break
             tried *= 4
+        homes = [self.centres[lists[:, 0]] for lists in (one, other)]
+        gaps = [
+            (np.square(end - far) - np.square(end - own)).sum(axis=1) / 2
+            for end, own, far in zip(ends, homes, homes[::-1])
+        ]
+        slack = np.quantile(np.minimum(*gaps), recall, method="higher")
+        return Probes(int(enough.argmax()) + 1, float(slack))
 
 
 def _subspaces(vectors: np.ndarray) -> list[np.ndarray]:
     return np.split(vectors, vectors.shape[1] // SUBSPACE_WIDTH, axis=1)
 
 
-def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    count, step = min(count, len(centres)), max(1, _DISTANCES_AT_ONCE // len(centres))
+def _farness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield half the squared distances to the centres, less a constant per point, in batches."""
+    step = max(1, _DISTANCES_AT_ONCE // len(centres))
     half_norms = np.square(centres).sum(axis=1) / 2
-    nearest = np.empty((len(points), count), np.int32)
     for start in range(0, len(points), step):
-        farness = half_norms - points[start : start + step] @ centres.T
+        yield half_norms - points[start : start + step] @ centres.T
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    count = min(count, len(centres))
+    nearest = [np.empty((0, count), np.int32)]
+    for farness in _farness(points, centres):
         if count == 1:
-            nearest[start : start + step, 0] = farness.argmin(axis=1)
+            nearest.append(farness.argmin(axis=1, keepdims=True))
         else:
             some = np.argpartition(farness, count - 1, axis=1)[:, :count]
             order = np.take_along_axis(farness, some, axis=1).argsort(axis=1)
-            nearest[start : start + step] = np.take_along_axis(some, order, axis=1)
-    return nearest
+            nearest.append(np.take_along_axis(some, order, axis=1))
+    return np.concatenate(nearest, dtype=np.int32)
 
 
 def _k_means(points: np.ndarray, count: int, rng: np.random.Generator) -> np.ndarray:

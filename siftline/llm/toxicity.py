@@ -1,7 +1,7 @@
 """Toxicity screening: a convolutional classifier, with a threshold for each language.
 
 The network is fitted on a bounded sample and has a fixed size, 16 MB by default. Every whole text
-is scored where it is read. The thresholds come from all labels of a fold that the fit never sees.
+is scored where it is read. The thresholds come from all labels that the fit did not use.
 """
 
 from dataclasses import dataclass
@@ -25,8 +25,8 @@ class ToxicitySettings:
 
     One label in ``calibration_folds`` is set aside for the thresholds. Of the rest, the fit takes
     the texts with the smallest hashes of their ids: per class at most ``max_rows_per_class`` and
-    ``max_bytes_per_class``. A language with fewer than ``min_calibration_rows`` set-aside texts of
-    either class keeps the ``default_threshold``.
+    ``max_bytes_per_class``. All that it leaves serve the thresholds too. A language with fewer than
+    ``min_calibration_rows`` texts of either class outside the fit keeps the ``default_threshold``.
     """
 
     max_rows_per_class: int = 5000
@@ -63,10 +63,15 @@ def screen_toxicity(
         .select("doc_id", F.col("share").cast("int").alias("toxic"))
     )
     set_aside = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(settings.calibration_folds)) == 0
-    model = fit_classifier(documents, labels.where(~set_aside), settings)
+    model, fitted_ids = _fit(documents, labels.where(~set_aside), settings)
     score = toxicity_score(F.col("text"), model).alias("score")
     scored = scratch_table(documents.select(*document_key(), "lang", score))
-    thresholds = calibrate_thresholds(scored.join(labels.where(set_aside), "doc_id"), settings)
+    labelled = (
+        scored.join(labels, "doc_id")
+        .join(F.broadcast(fitted_ids.withColumn("fitted", F.lit(True))), "doc_id", "left")
+        .withColumn("score", F.when(F.col("fitted").isNull(), F.col("score")))
+    )
+    thresholds = calibrate_thresholds(labelled, settings)
     threshold = F.coalesce("threshold", F.lit(settings.default_threshold))
     judged = Lookup(thresholds, ["lang"]).attach(scored).withColumn("threshold", threshold)
     rejected = (F.col("score") >= F.col("threshold")).alias("rejected")
@@ -90,6 +95,13 @@ def fit_classifier(
     documents: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> TextCnn:
     """Fit the network on a bounded, repeatable sample. ``labels`` holds one 0 or 1 per id."""
+    return _fit(documents, labels, settings)[0]
+
+
+def _fit(
+    documents: DataFrame, labels: DataFrame, settings: ToxicitySettings
+) -> tuple[TextCnn, DataFrame]:
+    """Return the network, and each ``doc_id`` that it learned from."""
     drawn = labels.join(documents.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", "toxic", F.xxhash64(F.lit(settings.network.seed), "doc_id").alias("draw")
     )
@@ -111,7 +123,8 @@ def fit_classifier(
     within = F.broadcast(sizes.where(F.col("so_far") <= settings.max_bytes_per_class))
     sample = candidates.join(within, list(order), "left_semi").dropDuplicates(list(order))
     sample = sample.toArrow().sort_by([(name, "ascending") for name in order])
-    return train(sample["text"], sample["toxic"].to_numpy(), settings.network)
+    fitted_ids = documents.sparkSession.createDataFrame(sample.select(["doc_id"])).distinct()
+    return train(sample["text"], sample["toxic"].to_numpy(), settings.network), fitted_ids
 
 
 def calibrate_thresholds(
@@ -120,30 +133,36 @@ def calibrate_thresholds(
     """Turn rows ``(lang, score, toxic)`` into the ``threshold`` with the best F1 for each language.
 
     Thresholds are tried in hundredths, and of equally good ones the nearest to the default wins.
-    The rows are first counted by score step, so a language is at most a hundred rows to one task.
+    The rows are first counted by score step, so a language is about a hundred rows to one task.
+
+    A null score marks a label that the fit used. The fit thins the rarer class most, and F1
+    depends on the balance, so the scored rows are weighted to stand for all rows of their class.
     """
     step = F.least(F.floor(F.col("score") * _SCORE_STEPS), F.lit(_SCORE_STEPS - 1))
+    classes, is_scored = ("toxic", "clean"), F.col("step").isNotNull()
     histograms = (
-        scored.groupBy("lang", step.alias("step"))
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows"))
+        scored.groupBy("lang", F.when(F.col("score").isNotNull(), step).alias("step"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
         .groupBy("lang")
         .agg(
-            F.collect_list(F.struct("step", "toxic", "rows")).alias("bars"),
-            F.sum("toxic").alias("all_toxic"),
-            F.sum(F.col("rows") - F.col("toxic")).alias("all_clean"),
+            F.collect_list(F.when(is_scored, F.struct("step", *classes))).alias("bars"),
+            *(F.sum(name).alias(f"all_{name}") for name in classes),
+            *(F.sum(F.col(name) * is_scored.cast("int")).alias(name) for name in classes),
         )
-        .where(F.least("all_toxic", "all_clean") >= settings.min_calibration_rows)
+        .where(F.least(*classes) >= settings.min_calibration_rows)
     )
 
     def merit(lowest_step: Column) -> Column:
         bars = F.filter("bars", lambda bar: bar["step"] >= lowest_step)
-        caught, rejected = (
+        caught, false_alarms = (
             F.aggregate(bars[name], F.lit(0.0), lambda total, count: total + count)
-            for name in ("toxic", "rows")
+            * F.col(f"all_{name}")
+            / F.col(name)
+            for name in classes
         )
         threshold = lowest_step / _SCORE_STEPS
         return F.struct(
-            (2 * caught / (rejected + F.col("all_toxic"))).alias("f1"),
+            F.round(2 * caught / (caught + false_alarms + F.col("all_toxic")), 12).alias("f1"),
             (-F.abs(threshold - settings.default_threshold)).alias("nearness"),
             threshold.alias("threshold"),
         )

@@ -132,3 +132,32 @@ def test_each_language_gets_its_own_threshold(spark):
     scored = spark.createDataFrame(rows, "lang string, score double, toxic int")
     found = dict(toxicity.calibrate_thresholds(scored).collect())
     assert found == {"shy": 0.3, "bold": 0.86, None: 0.7}
+
+
+def test_every_label_that_the_fit_leaves_serves_the_thresholds(spark, monkeypatch):
+    fitted, calibrated, calibrate = [], [], toxicity.calibrate_thresholds
+
+    def noting_scores(scored, settings):
+        calibrated.extend(row.doc_id for row in scored.collect() if row.score is not None)
+        return calibrate(scored, settings)
+
+    # Each text is its own id. The odd ones are toxic and score 0.305, the others 0.105.
+    monkeypatch.setattr(toxicity, "train", lambda texts, *_: fitted.extend(texts.to_pylist()))
+    monkeypatch.setattr(toxicity, "toxicity_score", lambda n, _: n.cast("int") % 2 * 0.2 + 0.105)
+    monkeypatch.setattr(toxicity, "calibrate_thresholds", noting_scores)
+    rows = frame(spark, [(n, str(n), "rare" if n < 40 else "en") for n in range(400)], TEXTS)
+    marks = frame(spark, [(n, n % 2) for n in range(400)], MARKS)
+    settings = ToxicitySettings(max_rows_per_class=20, max_bytes_per_class=40)
+    judged = toxicity.screen_toxicity(rows, marks, settings)
+    assert dict(judged.select("lang", "threshold").collect()) == {"en": 0.3, "rare": 0.3}
+    assert sorted([*map(int, fitted), *calibrated]) == list(range(400))
+
+
+def test_thresholds_allow_for_a_fit_that_took_more_of_one_class(spark):
+    clean = [(0.105, 0)] * 80 + [(0.405, 0)] * 20
+    toxic = [(0.405, 1), (0.905, 1)] * 5
+    rows = [("whole", *row) for row in clean + toxic * 10]
+    rows += [("thinned", *row) for row in clean + toxic + [(None, 1)] * 90]
+    rows += [("used up", *row) for row in clean + toxic[1:] + [(None, 1)] * 91]
+    scored = spark.createDataFrame(rows, "lang string, score double, toxic int")
+    assert dict(toxicity.calibrate_thresholds(scored).collect()) == {"whole": 0.4, "thinned": 0.4}

export_logs_csv: join multi-line CSV records in short runs

Symptom: Reading back CSV with quoted line breaks held more in each task as the files grew, until the tasks spilled.
Evidence: Every line was shuffled and sorted twice, whole blocks at a time, into a fixed number of tasks; on 1 M log lines that was 123 MB of shuffle and 134 MB in one task.
Fix: Cut blocks into short runs of whole records and deal them to four tasks per block, so one shuffle joins every record and the task count follows the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 459 -> 397 s, shuffle 1.24 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.90 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 1873 -> 1588 s, shuffle 7.46 -> 3.64 GB, spill 2.59 -> 0.00 GB, read 25.85 -> 17.57 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 872 -> 319 MB; with hot keys, at 1 GB of input CPU 470 -> 403 s, shuffle 1.21 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 2.88 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -3,8 +3,8 @@
 Spark's own CSV reader either splits a file and breaks quoted line breaks, or reads it in one task
 and takes its first kind of line end for the only one. So the files are read as plain lines. A first
 pass notes for each block its first line and what it does to an open quote; chaining those notes
-tells how every block starts. In most blocks each line is a record. Only the others are shuffled, to
-join the lines that belong together.
+tells how every block starts. In most blocks each line is a record. Only the others are shuffled, in
+short runs of whole records, to join the lines that belong together.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -19,6 +19,13 @@ LINE_OPTIONS = {"lineSep": "\n"}
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _RECORD_COLUMNS = ("position", "header_position", "layout", "line")
 
+# monotonically_increasing_id sets this many numbers aside for each task.
+_POSITIONS_PER_TASK = 2**33
+
+# Joining sorts the lines, so each block is shared by several tasks, unless it is small.
+_JOIN_TASKS_PER_BLOCK = 4
+_MIN_JOIN_TASK_BYTES = 2 * 1024 * 1024
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file or folder as ``located_lines``."""
@@ -47,10 +54,13 @@ class Records:
                 "block": F.xxhash64("file", "start", "length"),
                 "position": F.monotonically_increasing_id(),
             }
-        )
+        ).withColumn("piece", _piece(F.col("position")))
         self._blocks = checkpoint(_describe_blocks(self._lines))
-        self._kinds, has_broken_header = self._blocks.agg(
-            F.collect_set("has_breaks"), F.bool_or(ends_inside_quotes(F.col("header"), False))
+        tasks = F.least(F.col("length") / _MIN_JOIN_TASK_BYTES, F.lit(_JOIN_TASKS_PER_BLOCK))
+        self._kinds, self._join_tasks, has_broken_header = self._blocks.agg(
+            F.collect_set("has_breaks"),
+            F.ceil(F.sum(F.when(F.col("has_breaks"), tasks))),
+            F.bool_or(ends_inside_quotes(F.col("header"), False)),
         ).first()
         if has_broken_header:
             headers = self._all().where(F.col("position") == F.col("header_position"))
@@ -73,12 +83,12 @@ class Records:
 
     def _all(self, layout: Column | None = None) -> DataFrame:
         notes = self._blocks.withColumn("layout", F.lit(0) if layout is None else layout)
-        lines = Lookup(notes.drop("header"), ["block"]).attach(self._lines)
+        lines = Lookup(notes.drop("header", "length"), ["block"]).attach(self._lines)
         changed = F.raise_error("the CSV files or their splits changed while they were read")
         has_breaks = F.coalesce("has_breaks", changed)
         records = plain = lines.where(~has_breaks).select(*_RECORD_COLUMNS)
         if True in self._kinds:
-            joined = _join_lines(lines.where(has_breaks))
+            joined = _join_lines(lines.where(has_breaks), self._join_tasks)
             records = joined.union(plain) if False in self._kinds else joined
         return records.withColumn("record", _without_cr(F.col("line"))).drop("line")
 
@@ -93,76 +103,112 @@ def _with_quote_effect(lines: DataFrame) -> DataFrame:
     return lines.withColumns({n: ends_inside_quotes(F.col("line"), s) for n, s in effects.items()})
 
 
-def _describe_blocks(lines: DataFrame) -> DataFrame:
-    """Describe each block: whether it ``enters`` and ``leaves`` inside quotes, and its header."""
+def _piece(position: Column) -> Column:
+    """Number the pieces into which a task's lines are cut: 2,000 lines, then 6% more each time.
+
+    Growing pieces stay few however many lines a task reads. That matters to the first pass, whose
+    aggregation would start to sort the lines once a task had seen 128 groups.
+    """
+    return F.floor(16 * F.log1p(position % _POSITIONS_PER_TASK / 32_000))
+
+
+def _own_run() -> Column:
+    """Identify the run of a piece: the records that begin in it, wherever they end."""
+    return F.xxhash64("block", "piece")
+
+
+def _describe_pieces(lines: DataFrame) -> DataFrame:
+    """Describe each piece of a block: its first line, and what it does to an open quote."""
     opens, keeps, position = F.col("opens"), F.col("keeps"), F.col("position")
     filled = ~F.col("line").isin("", "\r")
-    blocks = (
+    pieces = (
         _with_quote_effect(lines)
-        .groupBy("file", "start", "block")
+        .groupBy("file", "start", "length", "block", "piece")
         .agg(
             F.min_by("line", F.when(filled, position)).alias("first_line"),
             F.min(F.when(filled, position)).alias("first_position"),
             F.max(F.when(opens == keeps, F.struct(position, opens))).alias("reset"),
             F.collect_list(F.when(opens & ~keeps, position)).alias("flips"),
             F.bool_or(opens).alias("may_open"),
-            F.bool_or(~keeps).alias("may_close"),
+            F.min(F.when(~keeps, position)).alias("first_close"),
         )
     )
-    # A block acts like one line: its last line that ends alike either way, then the flips after it.
+    # A piece acts like one line: its last line that ends alike either way, then the flips after it.
     reset_at = F.coalesce("reset.position", F.lit(-1))
     flipped = F.size(F.filter("flips", lambda flip: flip > reset_at)) % 2 == 1
     effects = {
         "opens": F.coalesce("reset.opens", F.lit(False)) != flipped,
         "keeps": F.coalesce("reset.opens", F.lit(True)) != flipped,
     }
-    in_file = Window.partitionBy("file").orderBy("start")
-    blocks = _with_quote_state(blocks.withColumns(effects).drop("flips"), in_file, F.lit(False))
+    return pieces.withColumns(effects).drop("flips")
+
+
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """Describe each block: its file's header, whether it ``has_breaks`` in values, and ``seams``.
+
+    There is a seam for each piece that starts inside quotes. It names the ``run`` of the record
+    that is still open, to which the lines up to the piece's ``first_close`` belong.
+    """
+    in_file = Window.partitionBy("file").orderBy("start", "piece")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ends_a_record = (~F.col("before") | F.col("may_close")).cast("bigint")
-    return blocks.select(
-        "block",
-        F.col("before").alias("enters"),
-        F.col("after").alias("leaves"),
-        (F.col("before") | F.col("may_open")).alias("has_breaks"),
-        # A record that crosses blocks is known by how many of them have ended a record before.
-        (F.sum(ends_a_record).over(in_file) - ends_a_record).alias("seam_before"),
-        F.sum(ends_a_record).over(in_file).alias("seam_after"),
-        _without_cr(F.first("first_line", ignorenulls=True).over(whole_file)).alias("header"),
-        F.first("first_position", ignorenulls=True).over(whole_file).alias("header_position"),
+    may_begin_a_record = ~F.col("before") | F.col("first_close").isNotNull()
+    pieces = _with_quote_state(_describe_pieces(lines), in_file)
+    pieces = pieces.withColumn("before", _starts_inside(in_file)).withColumns(
+        {
+            "run": F.last(F.when(may_begin_a_record, _own_run()), ignorenulls=True).over(earlier),
+            "header": _without_cr(F.first("first_line", ignorenulls=True).over(whole_file)),
+            "header_position": F.first("first_position", ignorenulls=True).over(whole_file),
+        }
+    )
+    seam = F.when(F.col("before"), F.struct("piece", F.struct("run", "first_close")))
+    return (
+        pieces.groupBy("file", "block", "length", "header", "header_position")
+        .agg(
+            F.bool_or(F.col("before") | F.col("may_open")).alias("has_breaks"),
+            F.map_from_entries(F.collect_list(seam)).alias("seams"),
+        )
+        .drop("file")
     )
 
 
-def _with_quote_state(steps: DataFrame, in_order: WindowSpec, initially: Column) -> DataFrame:
-    """Add whether a quote is open ``before`` and ``after`` each step, from their effects."""
+def _with_quote_state(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add whether a quote is open ``after`` each step, given that none is before the first."""
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     opens, keeps, flipped = F.col("opens"), F.col("keeps"), F.col("flipped")
     last_reset = F.last(F.when(opens == keeps, opens != flipped), ignorenulls=True).over(so_far)
-    return (
-        steps.withColumn("flipped", F.count_if(opens & ~keeps).over(so_far) % 2 == 1)
-        .withColumn("after", F.coalesce(last_reset, initially) != flipped)
-        .withColumn("before", F.coalesce(F.lag("after").over(in_order), initially))
-    )
+    steps = steps.withColumn("flipped", F.count_if(opens & ~keeps).over(so_far) % 2 == 1)
+    return steps.withColumn("after", F.coalesce(last_reset, F.lit(False)) != flipped)
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy("block").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    begins = F.max(F.when(~F.col("before"), F.col("position")))
-    lines = _with_quote_state(_with_quote_effect(lines), in_block, F.col("enters")).withColumns(
-        {"begun": begins.over(so_far), "last_begun": begins.over(whole_block)}
-    )
-    seam = F.when(F.col("begun").isNull(), F.col("seam_before")).when(
-        F.col("leaves") & (F.col("begun") == F.col("last_begun")), F.col("seam_after")
+def _starts_inside(in_order: WindowSpec) -> Column:
+    return F.lag("after", default=False).over(in_order)
+
+
+def _join_lines(lines: DataFrame, tasks: int) -> DataFrame:
+    """Deal the lines out by run, and append to each record's first line the ones that follow."""
+    seam = F.try_element_at("seams", "piece")
+    is_own = seam.isNull() | (F.col("position") > seam["first_close"])
+    lines = lines.withColumn("run", F.when(is_own, _own_run()).otherwise(seam["run"]))
+
+    in_run = Window.partitionBy("run").orderBy("start", "position")
+    before, after = F.col("before"), F.col("after")
+    record_no = F.count_if(~after).over(in_run.rowsBetween(Window.unboundedPreceding, -1))
+    lines = _with_quote_state(_with_quote_effect(lines.repartition(tasks, "run")), in_run)
+    lines = lines.withColumns({"before": _starts_inside(in_run), "record_no": record_no})
+
+    # The first line sorts last and alone sees the others. Handing them to every line would cost
+    # the square of a record's length.
+    further_lines = (
+        Window.partitionBy("run", "record_no")
+        .orderBy(F.when(before, 0).otherwise(1))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
-    parts = F.sort_array(F.collect_list(F.struct("start", "position", "line")))
-    is_part = F.col("before") | F.col("after")
-    joined = (
-        lines.where(is_part)
-        .groupBy("file", "header_position", "layout", seam, F.when(seam.isNull(), F.col("begun")))
-        .agg(parts.alias("parts"))
-        .withColumn("position", F.col("parts.position")[0])
-        .withColumn("line", F.array_join("parts.line", "\n"))
+    rest = F.collect_list(F.when(before, F.struct("start", "position", "line"))).over(further_lines)
+    joined = F.concat_ws("\n", "line", F.sort_array("rest")["line"])
+    return (
+        lines.withColumn("rest", rest)
+        .where(~before)
+        .withColumn("line", F.when(after, joined).otherwise(F.col("line")))
+        .select(*_RECORD_COLUMNS)
     )
-    return lines.where(~is_part).select(*_RECORD_COLUMNS).union(joined.select(*_RECORD_COLUMNS))

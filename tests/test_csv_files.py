@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from siftline.operators.counting import count_dimensions
 from siftline.plans import logs, report
@@ -62,6 +63,34 @@ def test_files_without_line_breaks_in_values_are_not_shuffled(spark, tmp_path):
     assert "hashpartitioning" not in physical_plan(rows)
 
 
+def test_a_block_with_line_breaks_is_shuffled_once_and_shared_by_tasks(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"})
+    text = 'a,b\n1,"two\nlines"\n' + f"2,{'x' * 70}\n" * 99_999
+    rows = read_text_csv(spark, write_files(tmp_path, big=text))
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 80_000
+    assert physical_plan(rows).count("hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("block_bytes", ["128m", "30k"])
+def test_odd_records_survive_the_cuts_within_a_block(spark, tmp_path, set_conf, block_bytes):
+    set_conf({"spark.sql.files.maxPartitionBytes": block_bytes})
+    set_conf({"spark.sql.files.minPartitionNum": "1"})
+    texts = {
+        "messy": messy_text("b,c,a", 6000, 1),
+        "repeated": "a,b\n" + '1,"x\ny"\n' * 5000 + ",\n" * 3 + '"",""\n\n2\n',
+        "long value": 'a,b\n1,"' + "".join(f'{no},""\n' for no in range(12_000)) + '"\n2,3\n',
+        "late header": "\n" * 5000 + '"two\nlines",b,a\n,"\n",\n',
+        "header only": "a,b\n",
+        "empty": "",
+    }
+    expected = [(r["a"] or None, r["b"] or None) for t in texts.values() for r in python_rows(t)]
+    # A quote that is never closed makes one record of the rest of its file.
+    folder = write_files(tmp_path, **texts, unclosed='a,b\n1,"' + "x\n" * 5000)
+    rows = read_text_csv(spark, folder, ["a", "b"], optional=())
+    assert_same_rows(rows.collect(), [*expected, ("1", '"x')])
+
+
 def test_each_column_gets_the_narrowest_type_that_fits(spark, tmp_path):
     text = "a,b,c,d,e,f\n1,true,2026-01-02,2026-01-02T03:04:05,,1\r\n"
     text += "4000000000,False,,2026-01-03,,x\n"

stream_log_archive: read plain and multi-line files in one scan

Symptom: A batch in which only some CSV files had quoted line breaks was scanned three times.
Evidence: After the first pass, the plain blocks and the others each scanned every file and threw the other kind away; on 1 M log lines that cost two scans and 667,082 rows.
Fix: Send the plain blocks through the same scan and shuffle unless they hold most of the bytes; mostly plain input still stays out of the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 536 -> 494 s, shuffle 1.24 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 2.38 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1912 -> 1876 s, shuffle 7.68 -> 5.94 GB, spill 0.00 -> 0.00 GB, read 26.68 -> 14.45 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 605 -> 506 s, shuffle 1.22 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -3,8 +3,9 @@
 Spark's own CSV reader either splits a file and breaks quoted line breaks, or reads it in one task
 and takes its first kind of line end for the only one. So the files are read as plain lines. A first
 pass notes for each block its first line and what it does to an open quote; chaining those notes
-tells how every block starts. In most blocks each line is a record. Only the others are shuffled, in
-short runs of whole records, to join the lines that belong together.
+tells how every block starts. In most blocks each line is a record. The others are shuffled, in short
+runs of whole records, to join the lines that belong together. Keeping the plain blocks out of that
+shuffle takes one more scan of all files, so it is done only where they hold most of the bytes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -56,13 +57,16 @@ class Records:
             }
         ).withColumn("piece", _piece(F.col("position")))
         self._blocks = checkpoint(_describe_blocks(self._lines))
-        tasks = F.least(F.col("length") / _MIN_JOIN_TASK_BYTES, F.lit(_JOIN_TASKS_PER_BLOCK))
-        self._kinds, self._join_tasks, has_broken_header = self._blocks.agg(
-            F.collect_set("has_breaks"),
-            F.ceil(F.sum(F.when(F.col("has_breaks"), tasks))),
-            F.bool_or(ends_inside_quotes(F.col("header"), False)),
+        has_breaks, length = F.col("has_breaks"), F.col("length")
+        tasks = F.least(length / _MIN_JOIN_TASK_BYTES, F.lit(_JOIN_TASKS_PER_BLOCK))
+        self._totals = self._blocks.agg(
+            _sum_where(has_breaks, length).alias("broken_bytes"),
+            _sum_where(~has_breaks, length).alias("plain_bytes"),
+            F.ceil(_sum_where(has_breaks, tasks)).alias("broken_tasks"),
+            F.ceil(F.sum(tasks)).alias("all_tasks"),
+            F.bool_or(ends_inside_quotes(F.col("header"), False)).alias("has_broken_header"),
         ).first()
-        if has_broken_header:
+        if self._totals.has_broken_header:
             headers = self._all().where(F.col("position") == F.col("header_position"))
             headers = headers.select("header_position", F.col("record").alias("header"))
             self._blocks = checkpoint(
@@ -86,13 +90,21 @@ class Records:
         lines = Lookup(notes.drop("header", "length"), ["block"]).attach(self._lines)
         changed = F.raise_error("the CSV files or their splits changed while they were read")
         has_breaks = F.coalesce("has_breaks", changed)
-        records = plain = lines.where(~has_breaks).select(*_RECORD_COLUMNS)
-        if True in self._kinds:
-            joined = _join_lines(lines.where(has_breaks), self._join_tasks)
-            records = joined.union(plain) if False in self._kinds else joined
+        plain, totals = lines.where(~has_breaks).select(*_RECORD_COLUMNS), self._totals
+        if totals.broken_bytes == 0:
+            records = plain
+        elif totals.broken_bytes < totals.plain_bytes:
+            records = _join_lines(lines.where(has_breaks), totals.broken_tasks).union(plain)
+        else:
+            # This filter keeps every line, but fails on one whose block the first pass did not see.
+            records = _join_lines(lines.where(has_breaks.isNotNull()), totals.all_tasks)
         return records.withColumn("record", _without_cr(F.col("line"))).drop("line")
 
 
+def _sum_where(condition: Column, value: Column) -> Column:
+    return F.zeroifnull(F.sum(F.when(condition, value)))
+
+
 def _without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
 

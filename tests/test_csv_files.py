@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from siftline.operators.counting import count_dimensions
@@ -113,6 +113,34 @@ def test_the_archive_alters_no_request_across_a_stop(spark, tmp_path, out, set_c
     assert_same_rows(read_requests(spark, arrivals.folder).collect(), expected)
 
 
+def test_a_few_plain_files_cost_the_archive_no_further_scan(spark, tmp_path, out):
+    texts = {
+        "breaks": "ip,ts,path,status,user_agent\n" + '1,t,/,200,"two\r\nlines"\r\n' * 20,
+        "plain": 'status,ts,ip,path\r\n,,,\n\n404\n404\n5" disk,t,2,"/a,b"\r\n',
+        "header only": "ip,ts,path,status\n",
+    }
+    stream = archive_logs(spark, Arrivals(write_files(tmp_path / "in", **texts)), out)
+    expected = [("1", "t", "/", "200", "two\r\nlines")] * 20 + [("", "", "", "404", None)] * 2
+    expected += [("", "", "", "", None), ("2", "t", "/a,b", '5" disk', None)]
+    assert_same_rows(archived_requests(spark, out).collect(), expected)
+    lines_read = sum(batch.numInputRows for batch in stream.recentProgress)
+    assert lines_read == 2 * sum(text.count("\n") for text in texts.values())
+
+
+def test_mostly_plain_files_stay_out_of_the_shuffle(spark, tmp_path):
+    folder = write_files(tmp_path, breaks='a,b\n1,"x\ny"\n', plain="b,a\n" + "2,\n" * 50)
+    rows = read_text_csv(spark, folder, ["a", "b"])
+    assert "Union" in physical_plan(rows)
+    assert tuples(rows) == [(None, "2")] * 50 + [("1", "x\ny")]
+
+
+def test_lines_are_not_joined_if_their_blocks_have_changed(spark, tmp_path, set_conf):
+    rows = read_text_csv(spark, write_files(tmp_path, one="a,b\n" + '1,"x\ny"\n' * 100))
+    set_conf({"spark.sql.files.maxPartitionBytes": "300"})
+    with pytest.raises(SparkRuntimeException, match="changed while they were read"):
+        rows.collect()
+
+
 def test_streamed_counters_read_each_file_by_its_own_header(spark, tmp_path, out, log_texts):
     for some in (["log0"], ["log1", "log2"]):
         folder = write_files(tmp_path / "in", **{name: log_texts[name] for name in some})

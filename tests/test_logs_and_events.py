@@ -37,6 +37,23 @@ def test_the_log_report_settles_ties_by_first_appearance(spark, tmp_path):
     ]
 
 
+def test_logs_with_line_breaks_in_values_are_counted_from_one_scan(spark, tmp_path):
+    # Made-up requests: a repeated one with a line break in its path, a blank line and empty fields.
+    text = "line_no,ip,ts,path,status\n" + '7,x,2025-03-01T09:00:00,"/a\nb",503\n' * 2
+    folder = write_files(tmp_path, log=text + "\n3,,,,\r\n,,,,\n")
+    assert tuples(logs.run_log_report(spark, folder)) == [
+        ("error_5xx", "", None, 2, 50.0),
+        ("hour", "", None, 2, None),
+        ("hour", "09", None, 2, None),
+        ("top_ip", "", 1, 2, None),
+        ("top_ip", "x", 2, 2, None),
+        ("top_path", "", 1, 2, None),
+        ("top_path", "/a\nb", 2, 2, None),
+        ("total", "", None, 4, None),
+    ]
+    assert physical_plan(logs.read_logs(spark, folder)).count("FileScan text") == 1
+
+
 def test_an_empty_log_still_has_a_total_and_an_error_rate(spark, tmp_path):
     report = logs.run_log_report(spark, write_files(tmp_path, log="ip,ts,path,status\n"))
     assert tuples(report) == [("error_5xx", "", None, 0, 0.0), ("total", "", None, 0, None)]
